@@ -118,3 +118,58 @@ def unregistered_equipment(readings: DataFrame, roster: DataFrame) -> DataFrame:
         F.max("event_time").alias("last_seen"),
     )
     return seen.join(roster.select("equipment_id"), "equipment_id", "left_anti")
+
+
+def robust_baseline(readings: DataFrame, k: float = 3.0, checkpoint_every: int = 1) -> DataFrame:
+    """Per key, the mean and population deviation left after repeatedly discarding values beyond ``k`` deviations.
+
+    Round r computes the mean m and population deviation s of the kept values
+    and keeps those with ``|v - m| <= k s``.  A value is therefore kept after
+    round r exactly when it passed the test of every round so far, so the
+    per-key state is just the list of past ``(m, s)`` pairs (one small row per
+    key) and each round is one filtered aggregate over the values: no value
+    is ever collected or sorted per key.  A key stops when a round keeps
+    every value; ``rounds`` counts the rounds computed.  The loop runs until
+    every key has stopped, checkpointing the per-key state to cut lineage.
+    """
+    values = readings.select(*KEY, "value")
+    stats = [F.count(F.lit(1)).alias("n2"), F.avg("value").alias("m2"), F.stddev_pop("value").alias("s2")]
+    state = values.groupBy(*KEY).agg(*stats).select(
+        *KEY,
+        F.col("n2").alias("n"),
+        F.col("m2").alias("m"),
+        F.col("s2").alias("s"),
+        F.lit(1).alias("rounds"),
+        F.array(F.struct(F.col("m2").alias("m"), F.col("s2").alias("s"))).alias("tests"),
+        F.lit(False).alias("done"),
+    )
+    state = state.checkpoint(eager=True)
+    i = 0
+    while state.where(~F.col("done")).limit(1).count() > 0:
+        i += 1
+        active = state.where(~F.col("done")).select(*[F.col(c).alias(f"_{c}") for c in KEY], "tests")
+        joined_values = values.join(active, [values[c] == active[f"_{c}"] for c in KEY])
+        passes = F.forall("tests", lambda t: F.abs(F.col("value") - t["m"]) <= F.lit(k) * t["s"])
+        nxt = joined_values.where(passes).groupBy(*KEY).agg(*stats)
+        joined = state.join(nxt, KEY, "left")
+        newly_done = ~F.col("done") & (F.coalesce(F.col("n2"), F.lit(0)) == F.col("n"))
+        go_on = ~F.col("done") & ~newly_done
+        new_test = F.array(F.struct(F.col("m2").alias("m"), F.col("s2").alias("s")))
+        state = joined.select(
+            *KEY,
+            F.when(go_on, F.col("n2")).otherwise(F.col("n")).alias("n"),
+            F.when(go_on, F.col("m2")).otherwise(F.col("m")).alias("m"),
+            F.when(go_on, F.col("s2")).otherwise(F.col("s")).alias("s"),
+            F.when(go_on, F.col("rounds") + 1).otherwise(F.col("rounds")).alias("rounds"),
+            F.when(go_on, F.concat("tests", new_test)).otherwise(F.col("tests")).alias("tests"),
+            (F.col("done") | newly_done).alias("done"),
+        )
+        if i % checkpoint_every == 0:
+            state = state.checkpoint(eager=True)
+    return state.select(
+        *KEY,
+        F.col("n").alias("kept_count"),
+        F.col("m").alias("baseline_mean"),
+        F.col("s").alias("baseline_stddev"),
+        F.col("rounds").cast("int").alias("rounds"),
+    )
