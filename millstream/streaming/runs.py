@@ -1,0 +1,99 @@
+"""Keyed activity runs on a stream with an event-time idle timeout.
+
+A run of a key continues while each reading follows the previous one by at
+most ``idle``.  Spark's ``session_window`` is refused in update mode and a
+plain aggregate never expires, so runs are kept with
+``applyInPandasWithState``: the state of a key is its list of open runs.
+New readings are merged into them (late readings can join or bridge open
+runs), and a run is final once the watermark has passed its end plus
+``idle``, when no allowed reading can extend it any more.
+
+The output is a changelog keyed by ``(equipment_id, sensor_type, run_start)``:
+every call emits the runs it changed; a run whose start moved earlier is
+re-emitted under its old start with ``deleted = true``.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from millstream.functions.numeric import truncated
+from millstream.schemas import KEY
+
+RUN_SCHEMA = (
+    "equipment_id string, sensor_type string, run_start timestamp, run_end timestamp, "
+    "total_count long, total_sum long, deleted boolean"
+)
+STATE_SCHEMA = "starts array<long>, ends array<long>, counts array<long>, sums array<long>"
+
+
+def _merge(runs: list[list[int]], times: list[int], sums: list[int], idle_us: int) -> list[list[int]]:
+    """Merge readings (epoch micros, truncated values) into runs ``[start, end, count, sum]``."""
+    items = [[s, e, c, v] for s, e, c, v in runs] + [[t, t, 1, v] for t, v in zip(times, sums)]
+    items.sort(key=lambda r: (r[0], r[1]))
+    merged: list[list[int]] = []
+    for it in items:
+        if merged and it[0] - merged[-1][1] <= idle_us:
+            last = merged[-1]
+            last[1] = max(last[1], it[1])
+            last[2] += it[2]
+            last[3] += it[3]
+        else:
+            merged.append(list(it))
+    return merged
+
+
+def _run_state_fn(idle_us: int):
+    def fn(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        eq, st = key
+        if state.exists:
+            starts, ends, counts, sums = state.get
+            old = [[int(a), int(b), int(c), int(d)] for a, b, c, d in zip(starts, ends, counts, sums)]
+        else:
+            old = []
+        times: list[int] = []
+        vals: list[int] = []
+        if not state.hasTimedOut:
+            for pdf in pdfs:
+                times.extend(int(x) for x in pdf["_t"].tolist())
+                vals.extend(int(x) for x in pdf["_v"].tolist())
+        runs = _merge(old, times, vals, idle_us) if times else old
+        wm = state.getCurrentWatermarkMs() * 1000
+        out = []
+        old_starts = {r[0] for r in old}
+        new_starts = {r[0] for r in runs}
+        for s in old_starts - new_starts:  # a run absorbed by an earlier one
+            out.append((eq, st, pd.Timestamp(s, unit="us", tz="UTC"), None, None, None, True))
+        keep = []
+        for r in runs:
+            changed = [r[0], r[1], r[2], r[3]] not in old
+            if changed:
+                out.append((eq, st, pd.Timestamp(r[0], unit="us", tz="UTC"), pd.Timestamp(r[1], unit="us", tz="UTC"), r[2], r[3], False))
+            if r[1] + idle_us >= wm:
+                keep.append(r)
+        if keep:
+            state.update(tuple(list(col) for col in zip(*keep)))
+            state.setTimeoutTimestamp(max(r[1] for r in keep) // 1000 + idle_us // 1000 + 1)
+        else:
+            state.remove()
+        yield pd.DataFrame(
+            out, columns=["equipment_id", "sensor_type", "run_start", "run_end", "total_count", "total_sum", "deleted"]
+        )
+
+    return fn
+
+
+def expiring_totals_stream(readings: DataFrame, idle: str = "1 hour", delay: str = "1 hour") -> DataFrame:
+    """Changelog of activity runs per key (see module docstring); readings need ``event_time`` and ``value``."""
+    idle_us = int(pd.Timedelta(idle).total_seconds() * 1_000_000)
+    rows = readings.withWatermark("event_time", delay).select(
+        *KEY, "event_time", F.unix_micros("event_time").alias("_t"), truncated("value").alias("_v")
+    )
+    return rows.groupBy(*KEY).applyInPandasWithState(
+        _run_state_fn(idle_us), RUN_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout
+    )
