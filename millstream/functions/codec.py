@@ -14,7 +14,7 @@ that applies and null reading columns; it never raises.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Reject reasons, in the order they are checked.
@@ -47,54 +47,74 @@ def _is_number(t: Column) -> Column:
     return t.isin(*_NUMERIC_TYPES) | t.startswith("DECIMAL")
 
 
-def decoded_columns(body: Column) -> dict[str, Column]:
-    """Column expressions that decode a message body (binary or string).
+DECODED_FIELDS = ["event_id", "equipment_id", "sensor_type", "event_time", "value", "reject_reason"]
 
-    Returns ``event_id, equipment_id, sensor_type, event_time, value,
-    reject_reason``; reading columns are null when ``reject_reason`` is set.
+
+def decode_frame(df: DataFrame, body: str, carry: list[str]) -> DataFrame:
+    """Add the decoded reading columns and ``reject_reason`` for the message body column ``body``.
+
+    The work is staged in projections so that every row's body is parsed
+    once and each field is looked up once: the parsed ``VARIANT`` and the
+    field values are columns of one projection and are only referenced by
+    the next, never re-evaluated inside each output expression.  ``carry``
+    names the columns to keep alongside.
     """
-    text = body.cast("string")
-    v = F.try_parse_json(text)
-    is_object = v.isNotNull() & text.rlike(r"^\s*\{")
-
-    eq_t = _json_type(v, "equipmentId")
-    st_t = _json_type(v, "sensorType")
-    keys_ok = (eq_t == "STRING") & (st_t == "STRING")
-
-    ts_t = _json_type(v, "timestamp")
-    ts_text = F.try_variant_get(v, "$.timestamp", "string")
-    ts_from_text = F.try_to_timestamp(F.concat(ts_text, F.lit("Z")), F.lit(WIRE_TIME_FORMAT + "X"))
-    ms = F.try_variant_get(v, "$.timestamp", "decimal(38,6)")
+    text = F.col(body).cast("string")
+    parsed = df.select(*carry, F.try_parse_json(text).alias("_v"), text.rlike(r"^\s*\{").alias("_brace"))
+    fields = parsed.select(
+        *carry,
+        (F.col("_v").isNotNull() & F.col("_brace")).alias("_object"),
+        _json_type(F.col("_v"), "equipmentId").alias("_eq_t"),
+        _json_type(F.col("_v"), "sensorType").alias("_st_t"),
+        _json_type(F.col("_v"), "timestamp").alias("_ts_t"),
+        _json_type(F.col("_v"), "value").alias("_val_t"),
+        _json_type(F.col("_v"), "eventId").alias("_id_t"),
+        F.try_variant_get("_v", "$.equipmentId", "string").alias("_eq"),
+        F.try_variant_get("_v", "$.sensorType", "string").alias("_st"),
+        F.try_variant_get("_v", "$.eventId", "string").alias("_id"),
+        F.try_variant_get("_v", "$.timestamp", "string").alias("_ts_text"),
+        F.try_variant_get("_v", "$.timestamp", "decimal(38,6)").alias("_ms"),
+        F.try_variant_get("_v", "$.value", "string").alias("_val_text"),
+        F.try_variant_get("_v", "$.value", "double").alias("_val_num"),
+    )
+    ts_t, ts_text, ms = F.col("_ts_t"), F.col("_ts_text"), F.col("_ms")
     ms_ok = ms.isNotNull() & (ms == F.floor(ms)) & ms.between(MIN_EPOCH_MILLIS, MAX_EPOCH_MILLIS)
     event_time = (
-        F.when((ts_t == "STRING") & ts_text.rlike(WIRE_TIME_PATTERN), ts_from_text)
+        F.when((ts_t == "STRING") & ts_text.rlike(WIRE_TIME_PATTERN),
+               F.try_to_timestamp(F.concat(ts_text, F.lit("Z")), F.lit(WIRE_TIME_FORMAT + "X")))
         .when(_is_number(ts_t) & ms_ok, F.timestamp_millis(ms.cast("long")))
     )
-
-    val_t = _json_type(v, "value")
-    val_text = F.try_variant_get(v, "$.value", "string")
+    val_t, val_text = F.col("_val_t"), F.col("_val_text")
     value = (
-        F.when(_is_number(val_t), F.try_variant_get(v, "$.value", "double"))
+        F.when(_is_number(val_t), F.col("_val_num"))
         .when((val_t == "STRING") & val_text.rlike(DECIMAL_TEXT_PATTERN), val_text.try_cast("double"))
     )
-    value_ok = value.isNotNull() & ~F.isnan(value) & (value >= F.lit(LONG_LOWER)) & (value < F.lit(LONG_UPPER))
-
+    typed = fields.select(
+        *carry, "_object", "_eq_t", "_st_t", "_id_t", "_eq", "_st", "_id",
+        event_time.alias("_time"), value.alias("_value"),
+    )
+    value_ok = (
+        F.col("_value").isNotNull() & ~F.isnan("_value")
+        & (F.col("_value") >= F.lit(LONG_LOWER)) & (F.col("_value") < F.lit(LONG_UPPER))
+    )
     reason = (
-        F.when(~F.coalesce(is_object, F.lit(False)), F.lit(MALFORMED))
-        .when(~F.coalesce(keys_ok, F.lit(False)), F.lit(MISSING_KEY))
-        .when(event_time.isNull(), F.lit(BAD_TIMESTAMP))
+        F.when(~F.col("_object"), F.lit(MALFORMED))
+        .when(~F.coalesce((F.col("_eq_t") == "STRING") & (F.col("_st_t") == "STRING"), F.lit(False)),
+              F.lit(MISSING_KEY))
+        .when(F.col("_time").isNull(), F.lit(BAD_TIMESTAMP))
         .when(~F.coalesce(value_ok, F.lit(False)), F.lit(BAD_VALUE))
     )
-    ok = reason.isNull()
-    ev_t = _json_type(v, "eventId")
-    return {
-        "event_id": F.when(ok & (ev_t == "STRING"), F.try_variant_get(v, "$.eventId", "string")),
-        "equipment_id": F.when(ok, F.try_variant_get(v, "$.equipmentId", "string")),
-        "sensor_type": F.when(ok, F.try_variant_get(v, "$.sensorType", "string")),
-        "event_time": F.when(ok, event_time),
-        "value": F.when(ok, value),
-        "reject_reason": reason,
-    }
+    judged = typed.select(*carry, "_id_t", "_eq", "_st", "_id", "_time", "_value", reason.alias("reject_reason"))
+    ok = F.col("reject_reason").isNull()
+    return judged.select(
+        *carry,
+        F.when(ok & (F.col("_id_t") == "STRING"), F.col("_id")).alias("event_id"),
+        F.when(ok, F.col("_eq")).alias("equipment_id"),
+        F.when(ok, F.col("_st")).alias("sensor_type"),
+        F.when(ok, F.col("_time")).alias("event_time"),
+        F.when(ok, F.col("_value")).alias("value"),
+        "reject_reason",
+    )
 
 
 def encoded_message(

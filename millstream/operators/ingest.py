@@ -8,10 +8,12 @@ are projections, so they work unchanged on streams.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millstream.functions.codec import decoded_columns, encoded_message
+from millstream.functions.codec import decode_frame, encoded_message
 from millstream.functions.time import iso_weekday
 from millstream.schemas import ARCHIVE_COLUMNS
 
@@ -19,22 +21,49 @@ ENVELOPE = ["topic", "kafka_partition", "kafka_offset"]
 DECODED_COLUMNS = ENVELOPE + ["event_id", "equipment_id", "sensor_type", "event_time", "value", "reject_reason"]
 
 
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Rebalance a batch input that has fewer partitions than the cluster has cores.
+
+    Decoding is CPU-bound, so an input read in a few large splits (a single
+    Parquet row group is one task) would run on a few cores.  Inputs that are
+    already wide, as any large table is, pass through without a shuffle.
+    """
+    if df.isStreaming:
+        return df
+    try:
+        n = df.rdd.getNumPartitions()
+        target = df.sparkSession.sparkContext.defaultParallelism
+    except Exception:  # sessions without RDD access (Spark Connect) keep the input as it is
+        return df
+    return df.repartition(target) if n < target else df
+
+
 def decode_readings(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Decode every message: envelope columns, reading columns and ``reject_reason``.
 
     ``messages`` has the broker columns ``topic, partition, offset, value``
     (as Spark's Kafka source delivers them).  ``keep`` names further message
-    columns to carry along, such as ``timestamp`` or ``value``.
+    columns to carry along; ``value`` and ``timestamp`` come out as
+    ``message_value`` and ``message_timestamp``.
     """
-    cols = decoded_columns(F.col("value"))
     extra = [F.col(c).alias(f"message_{c}") if c in ("value", "timestamp") else F.col(c) for c in (keep or [])]
-    return messages.select(
+    extra_names = [f"message_{c}" if c in ("value", "timestamp") else c for c in (keep or [])]
+    envelope = spread_for_cpu(messages).select(
         F.col("topic"),
         F.col("partition").alias("kafka_partition"),
         F.col("offset").alias("kafka_offset"),
-        *[cols[c].alias(c) for c in DECODED_COLUMNS[3:]],
+        F.col("value").alias("_body"),
         *extra,
     )
+    decoded = decode_frame(envelope, "_body", ENVELOPE + extra_names).select(*DECODED_COLUMNS, *extra_names)
+    # Decode metrics (messages, rejects) for listeners and streaming progress.  The observation also
+    # keeps filters on the decoded columns above it, so the parse runs once per message instead of
+    # being inlined into a pushed-down filter.
+    return decoded.observe(
+        f"decode_{uuid.uuid4().hex[:12]}",
+        F.count(F.lit(1)).alias("messages"),
+        F.count("reject_reason").alias("rejected"),
+    )
 
 
 def accepted(decoded: DataFrame) -> DataFrame:

@@ -54,17 +54,20 @@ def duplicate_event_ids(accepted: DataFrame) -> DataFrame:
 def first_per_event_id(accepted: DataFrame, columns: list[str]) -> DataFrame:
     """Keep the first message of each non-null event_id in (broker_time, topic, partition, offset) order.
 
-    Messages without an event_id all pass.  ``columns`` are the output columns.
+    Messages without an event_id all pass: each is its own group, keyed by
+    its broker position (messages are unique per topic, partition and
+    offset).  One aggregate with partial aggregation does both, so the log
+    is read and decoded once.  ``columns`` are the output columns.
     """
     order = ["broker_time", "topic", "kafka_partition", "kafka_offset"]
     rest = [c for c in columns if c not in order and c != "event_id"]
-    firsts = (
-        accepted.where(F.col("event_id").isNotNull())
-        .groupBy("event_id")
+    own_group = F.when(F.col("event_id").isNull(), F.struct("topic", "kafka_partition", "kafka_offset"))
+    return (
+        accepted.groupBy("event_id", own_group.alias("_own"))
         .agg(F.min(F.struct(*order, *rest)).alias("_r"))
         .select("event_id", *[F.col("_r")[c].alias(c) for c in order + rest])
+        .select(*columns)
     )
-    return firsts.select(*columns).unionByName(accepted.where(F.col("event_id").isNull()).select(*columns))
 
 
 def lag_percentiles(accepted: DataFrame, accuracy: int = 10_000) -> DataFrame:

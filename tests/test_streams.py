@@ -27,7 +27,10 @@ def _split(src_root, dst_root, table, order_col, parts, upto=None):
     os.makedirs(f"{dst_root}/{table}.parquet", exist_ok=True)
     size = -(-t.num_rows // parts)
     for i in range(parts if upto is None else upto):
-        pq.write_table(t.slice(i * size, size), f"{dst_root}/{table}.parquet/part-{i:03d}.parquet")
+        path = f"{dst_root}/{table}.parquet/part-{i:03d}.parquet"
+        pq.write_table(t.slice(i * size, size), path)
+        # File streams take new files in modification-time order; make it the intended order.
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
 
 
 def _copy(src_root, dst_root, table):
