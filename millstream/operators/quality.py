@@ -176,3 +176,23 @@ def robust_baseline(readings: DataFrame, k: float = 3.0, checkpoint_every: int =
         F.col("s").alias("baseline_stddev"),
         F.col("rounds").cast("int").alias("rounds"),
     )
+
+
+# Characters stripped from both ends of a tag before comparing spellings: space, no-break space, tab.
+TAG_PADDING = " \u00a0\t"
+
+
+def tag_variants(readings: DataFrame) -> DataFrame:
+    """Machine tags that arrive in more than one spelling once padding is trimmed and case is folded.
+
+    One row per spelling of such a tag: its canonical form (trimmed, upper
+    case), the spelling, its readings and the number of spellings.
+    """
+    canonical = F.upper(F.trim(F.col("equipment_id"), F.lit(TAG_PADDING)))
+    spellings = readings.groupBy(canonical.alias("canonical_id"), "equipment_id").agg(
+        F.count(F.lit(1)).alias("reading_count")
+    )
+    per_tag = spellings.groupBy("canonical_id").agg(F.count(F.lit(1)).alias("spellings"))
+    return spellings.join(per_tag.where(F.col("spellings") > 1), "canonical_id").select(
+        "canonical_id", "equipment_id", "reading_count", "spellings"
+    )

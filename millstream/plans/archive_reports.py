@@ -145,3 +145,8 @@ def silent_sensors(spark: SparkSession, root: str) -> DataFrame:
 def unregistered_equipment(spark: SparkSession, root: str) -> DataFrame:
     """Machine tags that send readings but are not in the roster."""
     return quality.unregistered_equipment(archive(spark, root), read_table(spark, root, "equipment_roster"))
+
+
+def equipment_tag_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Machine tags seen in more than one spelling (case or padding), with readings per spelling."""
+    return quality.tag_variants(archive(spark, root))

@@ -211,3 +211,11 @@ FROM reading_archive
 WHERE equipment_id NOT IN (SELECT equipment_id FROM equipment_roster)
 GROUP BY equipment_id
 """
+
+EQUIPMENT_TAG_VARIANTS_SQL = """
+WITH s AS (
+  SELECT upper(trim(equipment_id, ' ' || chr(160) || chr(9))) AS canonical_id, equipment_id, count(*) AS reading_count
+  FROM reading_archive GROUP BY ALL),
+t AS (SELECT canonical_id, count(*) AS spellings FROM s GROUP BY canonical_id HAVING count(*) > 1)
+SELECT s.canonical_id, s.equipment_id, s.reading_count, t.spellings FROM s JOIN t USING (canonical_id)
+"""

@@ -15,9 +15,11 @@ re-emitted under its old start with ``deleted = true``.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -31,6 +33,10 @@ RUN_SCHEMA = (
 )
 STATE_SCHEMA = "starts array<long>, ends array<long>, counts array<long>, sums array<long>"
 
+# The state function runs in Python workers; ship this module's code with it so that
+# executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _merge(runs: list[list[int]], times: list[int], sums: list[int], idle_us: int) -> list[list[int]]:
     """Merge readings (epoch micros, truncated values) into runs ``[start, end, count, sum]``."""
@@ -81,9 +87,10 @@ def _run_state_fn(idle_us: int):
             state.setTimeoutTimestamp(max(r[1] for r in keep) // 1000 + idle_us // 1000 + 1)
         else:
             state.remove()
-        yield pd.DataFrame(
-            out, columns=["equipment_id", "sensor_type", "run_start", "run_end", "total_count", "total_sum", "deleted"]
-        )
+        if out:
+            yield pd.DataFrame(
+                out, columns=["equipment_id", "sensor_type", "run_start", "run_end", "total_count", "total_sum", "deleted"]
+            )
 
     return fn
 
