@@ -1,0 +1,22 @@
+"""Join helpers with an explicit size check before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Per-key tables up to this many rows are broadcast (a few tens of MB at most).
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def bounded_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``small`` marked for broadcast if it has at most ``max_rows`` rows, else unchanged.
+
+    The table is persisted and counted first, so the decision rests on its
+    real size, not an estimate; beyond the bound the join stays a shuffle
+    join, where adaptive execution splits skewed partitions.
+    """
+    kept = small.persist(StorageLevel.MEMORY_AND_DISK)
+    n = kept.limit(max_rows + 1).count()
+    return F.broadcast(kept) if n <= max_rows else kept

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millstream.functions.time import floor_to, seconds_between, utc_date
+from millstream.operators.joins import bounded_broadcast
 from millstream.schemas import KEY
 
 
@@ -82,12 +83,12 @@ def lag_percentiles(accepted: DataFrame, accuracy: int = 10_000) -> DataFrame:
 def zscore_outliers(archive: DataFrame, threshold: float = 4.0) -> DataFrame:
     """Archive rows more than ``threshold`` sample standard deviations from their key's mean, with z.
 
-    Key statistics are one row per key; joined back on the key they are
-    broadcast by adaptive execution when small, and a hot key's rows are split
-    by skew-join handling otherwise.
+    Key statistics are one row per key; they are broadcast when a size check
+    allows, and otherwise joined with a shuffle whose skewed partitions
+    adaptive execution splits.
     """
     stats = archive.groupBy(*KEY).agg(F.avg("value").alias("_mean"), F.stddev_samp("value").alias("_sd"))
-    s = stats.select(*[F.col(k).alias(f"_{k}") for k in KEY], "_mean", "_sd").where(F.col("_sd") > 0)
+    s = bounded_broadcast(stats.select(*[F.col(k).alias(f"_{k}") for k in KEY], "_mean", "_sd").where(F.col("_sd") > 0))
     joined = archive.join(s, [archive[k] == s[f"_{k}"] for k in KEY])
     out = joined.where(F.abs(F.col("value") - F.col("_mean")) > F.lit(threshold) * F.col("_sd"))
     return out.select(

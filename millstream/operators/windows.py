@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from millstream.functions.numeric import truncated
 from millstream.functions.time import floor_to, seconds_between, utc_date
+from millstream.operators.joins import bounded_broadcast
 from millstream.schemas import KEY
 
 
@@ -73,23 +74,30 @@ def current_window_keep_stale(
     its last reading at ``t`` is covered by windows ending up to
     ``b + length - slide`` where ``b`` is the first slide boundary after
     ``t``; the shown window ends at ``min(F, b + length - slide)``.
+
+    Windows are whole slides, so readings are first reduced to one row per
+    key and slide (count, truncated sum); the per-key window ends are then
+    joined to those slide rows only, never to the raw readings.
     """
     L, S = _seconds(length), _seconds(slide)
     f = floor_to(F.lit(as_of), S)
-    before = readings.where(F.col("event_time") < f)
-    last = before.groupBy(*KEY).agg(F.max("event_time").alias("_t"))
-    b = floor_to("_t", S) + F.expr(f"INTERVAL {S} SECONDS")
+    slots = (
+        readings.where(F.col("event_time") < f)
+        .groupBy(*KEY, floor_to("event_time", S).alias("_slot"))
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum(truncated("value")).alias("_sum"))
+    )
+    last = slots.groupBy(*KEY).agg(F.max("_slot").alias("_last_slot"))
     ends = last.select(
         *[F.col(k).alias(f"_{k}") for k in KEY],
-        F.least(f, b + F.expr(f"INTERVAL {L - S} SECONDS")).alias("window_end"),
+        F.least(f, F.col("_last_slot") + F.expr(f"INTERVAL {L} SECONDS")).alias("window_end"),
     ).withColumn("window_start", F.col("window_end") - F.expr(f"INTERVAL {L} SECONDS"))
-    # One row per key: joined back on the key (AQE broadcasts it when small, splits skew otherwise).
-    cond = [before[k] == ends[f"_{k}"] for k in KEY]
-    rows = before.join(ends, cond).where(
-        (F.col("event_time") >= F.col("window_start")) & (F.col("event_time") < F.col("window_end"))
+    ends = bounded_broadcast(ends)
+    cond = [slots[k] == ends[f"_{k}"] for k in KEY]
+    rows = slots.join(ends, cond).where(
+        (F.col("_slot") >= F.col("window_start")) & (F.col("_slot") < F.col("window_end"))
     )
     return rows.groupBy(*KEY, "window_start", "window_end").agg(
-        F.count(F.lit(1)).alias("total_count"), F.sum(truncated("value")).alias("total_sum")
+        F.sum("_n").alias("total_count"), F.sum("_sum").alias("total_sum")
     ).select(
         "equipment_id",
         utc_date("window_end").alias("record_date"),

@@ -6,8 +6,10 @@ folder per run unless a path is given) and returns what it wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
@@ -64,21 +66,31 @@ def incremental_daily_view_refresh(
 ) -> DataFrame:
     """Recount only the event days that new readings touch and upsert those days of the daily batch view.
 
-    Touched dates are few (bounded by the time span of the new data), so
-    they are collected and pushed into the archive scan as a filter; with an
-    archive partitioned by event date this prunes whole directories.
+    The new readings are decoded once and kept for the run.  Touched dates
+    are few (bounded by the time span of the new data), so they are
+    collected and turned into ``event_time`` ranges that the archive scan
+    uses to skip row groups, or whole directories when the archive is
+    partitioned by event date.
     """
     store = _store(spark, store_path)
-    fresh = new_readings(spark, root)
-    touched = [r[0] for r in fresh.select(utc_date("event_time").alias("d")).distinct().limit(max_dates + 1).collect()]
-    if len(touched) > max_dates:
-        raise ValueError("new readings touch more than %d days; recount with batch_daily_view_job" % max_dates)
-    if not touched:
-        return store.read(V.DAILY_BATCH_VIEW).limit(0).select(*BATCH_VIEW_COLUMNS)
-    combined = archive(spark, root).unionByName(fresh)
-    in_touched = combined.where(utc_date("event_time").isin(touched))
-    rows = V.stamp_view(agg.daily_counts(in_touched), V.DAILY_BATCH_VIEW, as_of)
-    store.upsert(rows)
+    fresh = new_readings(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        days = fresh.select(utc_date("event_time").alias("d")).distinct().limit(max_dates + 1).collect()
+        touched = sorted(r[0] for r in days)
+        if len(touched) > max_dates:
+            raise ValueError("new readings touch more than %d days; recount with batch_daily_view_job" % max_dates)
+        if not touched:
+            return store.read(V.DAILY_BATCH_VIEW).limit(0).select(*BATCH_VIEW_COLUMNS)
+        in_days = None
+        for d in touched:
+            start = dt.datetime.combine(d, dt.time(), tzinfo=dt.timezone.utc)
+            cond = (F.col("event_time") >= F.lit(start)) & (F.col("event_time") < F.lit(start + dt.timedelta(days=1)))
+            in_days = cond if in_days is None else in_days | cond
+        combined = archive(spark, root).where(in_days).unionByName(fresh)
+        rows = V.stamp_view(agg.daily_counts(combined), V.DAILY_BATCH_VIEW, as_of)
+        store.upsert(rows)
+    finally:
+        fresh.unpersist()
     return store.read(V.DAILY_BATCH_VIEW).where(F.col("record_date").isin(touched)).select(*BATCH_VIEW_COLUMNS)
 
 
