@@ -169,11 +169,17 @@ def late_readings(
     b = _seconds(bucket)
     order = [order_time, "topic", "kafka_partition", "kafka_offset"]
     rows = decoded.withColumn("_bucket", floor_to(order_time, b))
-    per_bucket = rows.groupBy("_bucket").agg(F.max("event_time").alias("_bucket_max"))
+    # One shuffle by arrival bucket serves both levels: the running maximum inside each bucket
+    # and each bucket's own maximum, from which the prefix over earlier buckets is built.
+    within = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy("_bucket")
+    rows = rows.withColumn("_within", F.max("event_time").over(within)).withColumn(
+        "_bucket_max", F.max("event_time").over(whole)
+    )
+    per_bucket = rows.groupBy("_bucket").agg(F.max("_bucket_max").alias("_bucket_max"))
     prior = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     prefix = per_bucket.select("_bucket", F.max("_bucket_max").over(prior).alias("_before_bucket"))
-    within = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("_within", F.max("event_time").over(within)).join(prefix, "_bucket")
+    rows = rows.join(prefix, "_bucket")
     seen = F.greatest("_before_bucket", "_within")
     wm = seen - F.expr(f"INTERVAL {d} SECONDS")
     out = rows.withColumn("watermark", wm).where(F.col("event_time") < F.col("watermark"))

@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millstream.functions.time import utc
+from millstream.functions.time import iso_weekday, utc
 from millstream.operators import offsets
 from millstream.operators.models import apply_models, default_stages
 from millstream.plans.common import archive
-from millstream.schemas import ARCHIVE, KEY
+from millstream.schemas import ARCHIVE, ARCHIVE_COLUMNS, KEY
 from millstream.session import job_folder
 from millstream.sources import changelog
 from millstream.sources.archive import read_archive
@@ -152,3 +152,18 @@ def telemetry_stream_app(spark: SparkSession, root: str, out: str | None = None,
         S.live_windows_to_view(scored, wstore, f"{out}/_checkpoints/windows", time_col="event_time", trigger=trigger),
     ])
     return store.read("total_equipment")
+
+
+def stream_dedup_event_ids_from_stream(spark: SparkSession, root: str, out: str | None = None,
+                                       max_files_per_trigger: int | None = None,
+                                       trigger: dict | None = None) -> DataFrame:
+    """The broker log as a stream without producer retries: the first message of each event id."""
+    out = out or job_folder(spark, "stream_dedup")
+    msgs = message_source(spark, root, max_files_per_trigger=max_files_per_trigger)
+    empty = spark.createDataFrame([], "topic string, kafka_partition int, start_offset long")
+    accepted = S.new_accepted_readings(msgs, empty).where(F.col("reject_reason").isNull()).withColumn(
+        "day_of_week", iso_weekday("event_time")
+    )
+    S.await_all([S.first_messages_changelog(accepted, f"{out}/changelog", f"{out}/_checkpoints/first", trigger)])
+    latest = changelog.read_latest(spark, f"{out}/changelog", ["_group"])
+    return latest.select("first.*").select(*ARCHIVE_COLUMNS)

@@ -181,3 +181,22 @@ def text_batches(lines: DataFrame, out: str, checkpoint: str, seconds: int = 30,
         b.unpersist()
 
     return _start(per_word, "text_batches", checkpoint, trigger, "append", foreach_batch=publish)
+
+
+def first_messages_changelog(accepted: DataFrame, path: str, checkpoint: str,
+                             trigger: dict | None = None) -> StreamingQuery:
+    """Keep the first message of each event id as a streaming aggregate (update mode) into a changelog.
+
+    The state holds, per event id, the least (broker time, topic, partition,
+    offset) message seen so far; messages without an id are their own group.
+    Read it back with ``changelog.read_latest(spark, path, ["_group"])``.
+    For an unbounded stream, bound the state with a watermark on
+    ``broker_time`` (retries arrive within minutes of the original).
+    """
+    order = ["broker_time", "topic", "kafka_partition", "kafka_offset"]
+    rest = ["event_id", "equipment_id", "sensor_type", "event_time", "value", "day_of_week"]
+    own = F.when(F.col("event_id").isNull(), F.struct("topic", "kafka_partition", "kafka_offset"))
+    group = F.struct(F.col("event_id"), own.alias("own")).alias("_group")
+    firsts = accepted.groupBy(group).agg(F.min(F.struct(*order, *rest)).alias("first"))
+    return _start(firsts, "first_messages", checkpoint, trigger, "update",
+                  foreach_batch=changelog.batch_writer(path))
