@@ -151,7 +151,7 @@ def robust_baseline(readings: DataFrame, k: float = 3.0, checkpoint_every: int =
     i = 0
     while state.where(~F.col("done")).limit(1).count() > 0:
         i += 1
-        active = state.where(~F.col("done")).select(*[F.col(c).alias(f"_{c}") for c in KEY], "tests")
+        active = bounded_broadcast(state.where(~F.col("done")).select(*[F.col(c).alias(f"_{c}") for c in KEY], "tests"))
         joined_values = values.join(active, [values[c] == active[f"_{c}"] for c in KEY])
         passes = F.forall("tests", lambda t: F.abs(F.col("value") - t["m"]) <= F.lit(k) * t["s"])
         nxt = joined_values.where(passes).groupBy(*KEY).agg(*stats)

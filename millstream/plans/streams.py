@@ -22,7 +22,7 @@ from millstream.sources.archive import read_archive
 from millstream.sources.tables import stream_table, table_path
 from millstream.sources.views import ViewStore
 from millstream.streaming import jobs as S
-from millstream.streaming.runs import expiring_totals_stream
+from millstream.streaming.runs import expiring_runs_writer, read_runs
 from millstream.streaming.sources import message_source
 
 LIVE_AS_OF = utc("2025-03-24 00:00:00")
@@ -123,13 +123,11 @@ def expiring_totals_from_stream(spark: SparkSession, root: str, out: str | None
                                 max_files_per_trigger: int | None = None, trigger: dict | None = None) -> DataFrame:
     """Activity runs of the archive read as a stream with a 1 hour event-time idle timeout."""
     out = out or job_folder(spark, "expiring_totals")
-    readings = stream_table(spark, root, "reading_archive", max_files_per_trigger)
-    runs = expiring_totals_stream(readings, "1 hour")
-    q = S._start(runs, "expiring_totals", f"{out}/_checkpoints/runs", trigger, "update",
-                 foreach_batch=changelog.batch_writer(f"{out}/changelog"))
+    readings = stream_table(spark, root, "reading_archive", max_files_per_trigger).select(*KEY, "event_time", "value")
+    q = S._start(readings, "expiring_totals", f"{out}/_checkpoints/runs", trigger, "append",
+                 foreach_batch=expiring_runs_writer(f"{out}/runs", "1 hour", "1 hour"))
     S.await_all([q])
-    latest = changelog.read_latest(spark, f"{out}/changelog", KEY + ["run_start"])
-    return latest.where(~F.col("deleted")).drop("deleted")
+    return read_runs(spark, f"{out}/runs")
 
 
 def telemetry_stream_app(spark: SparkSession, root: str, out: str | None = None,

@@ -2,105 +2,120 @@
 
 A run of a key continues while each reading follows the previous one by at
 most ``idle``.  Spark's ``session_window`` is refused in update mode and a
-plain aggregate never expires, so runs are kept with
-``applyInPandasWithState``: the state of a key is its list of open runs.
-New readings are merged into them (late readings can join or bridge open
-runs), and a run is final once the watermark has passed its end plus
-``idle``, when no allowed reading can extend it any more.
-
-The output is a changelog keyed by ``(equipment_id, sensor_type, run_start)``:
-every call emits the runs it changed; a run whose start moved earlier is
-re-emitted under its old start with ``deleted = true``.
+plain aggregate never expires, so runs are kept by a ``foreachBatch`` job
+whose state is a table of open runs:
+
+1. each micro-batch is reduced to one row per key and ``idle``-wide time
+   bucket (first and last time, count, truncated sum) by a partial
+   aggregate, so a key sending a third of all readings becomes a handful of
+   bucket rows before anything is shuffled;
+2. the bucket rows and the key's open runs are merged in time order (a gap
+   longer than ``idle`` between an item and everything before it starts a
+   new run); that ordering only ever sees open runs and buckets;
+3. runs whose end lies more than ``idle`` before the watermark (greatest
+   event time so far minus ``delay``) can no longer grow and leave the state.
+
+Changed runs go to a changelog keyed by ``(equipment_id, sensor_type,
+run_start)``; a run whose start moved earlier leaves a ``deleted`` row under
+its old start.  State and watermark are written per batch id, and a batch
+reads only what earlier batches wrote, so a re-run batch repeats exactly.
+Readings older than the watermark are dropped, as Spark's own stateful
+operators do.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from millstream.functions.numeric import truncated
+from millstream.functions.time import floor_to
 from millstream.schemas import KEY
+from millstream.sources import changelog
 
-RUN_SCHEMA = (
-    "equipment_id string, sensor_type string, run_start timestamp, run_end timestamp, "
-    "total_count long, total_sum long, deleted boolean"
-)
-STATE_SCHEMA = "starts array<long>, ends array<long>, counts array<long>, sums array<long>"
-
-# The state function runs in Python workers; ship this module's code with it so that
-# executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _merge(runs: list[list[int]], times: list[int], sums: list[int], idle_us: int) -> list[list[int]]:
-    """Merge readings (epoch micros, truncated values) into runs ``[start, end, count, sum]``."""
-    items = [[s, e, c, v] for s, e, c, v in runs] + [[t, t, 1, v] for t, v in zip(times, sums)]
-    items.sort(key=lambda r: (r[0], r[1]))
-    merged: list[list[int]] = []
-    for it in items:
-        if merged and it[0] - merged[-1][1] <= idle_us:
-            last = merged[-1]
-            last[1] = max(last[1], it[1])
-            last[2] += it[2]
-            last[3] += it[3]
-        else:
-            merged.append(list(it))
-    return merged
-
-
-def _run_state_fn(idle_us: int):
-    def fn(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        eq, st = key
-        if state.exists:
-            starts, ends, counts, sums = state.get
-            old = [[int(a), int(b), int(c), int(d)] for a, b, c, d in zip(starts, ends, counts, sums)]
-        else:
-            old = []
-        times: list[int] = []
-        vals: list[int] = []
-        if not state.hasTimedOut:
-            for pdf in pdfs:
-                times.extend(int(x) for x in pdf["_t"].tolist())
-                vals.extend(int(x) for x in pdf["_v"].tolist())
-        runs = _merge(old, times, vals, idle_us) if times else old
-        wm = state.getCurrentWatermarkMs() * 1000
-        out = []
-        old_starts = {r[0] for r in old}
-        new_starts = {r[0] for r in runs}
-        for s in old_starts - new_starts:  # a run absorbed by an earlier one
-            out.append((eq, st, pd.Timestamp(s, unit="us", tz="UTC"), None, None, None, True))
-        keep = []
-        for r in runs:
-            changed = [r[0], r[1], r[2], r[3]] not in old
-            if changed:
-                out.append((eq, st, pd.Timestamp(r[0], unit="us", tz="UTC"), pd.Timestamp(r[1], unit="us", tz="UTC"), r[2], r[3], False))
-            if r[1] + idle_us >= wm:
-                keep.append(r)
-        if keep:
-            state.update(tuple(list(col) for col in zip(*keep)))
-            state.setTimeoutTimestamp(max(r[1] for r in keep) // 1000 + idle_us // 1000 + 1)
-        else:
-            state.remove()
-        if out:
-            yield pd.DataFrame(
-                out, columns=["equipment_id", "sensor_type", "run_start", "run_end", "total_count", "total_sum", "deleted"]
-            )
-
-    return fn
-
-
-def expiring_totals_stream(readings: DataFrame, idle: str = "1 hour", delay: str = "1 hour") -> DataFrame:
-    """Changelog of activity runs per key (see module docstring); readings need ``event_time`` and ``value``."""
-    idle_us = int(pd.Timedelta(idle).total_seconds() * 1_000_000)
-    rows = readings.withWatermark("event_time", delay).select(
-        *KEY, "event_time", F.unix_micros("event_time").alias("_t"), truncated("value").alias("_v")
-    )
-    return rows.groupBy(*KEY).applyInPandasWithState(
-        _run_state_fn(idle_us), RUN_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout
+RUN_COLUMNS = KEY + ["run_start", "run_end", "total_count", "total_sum"]
+
+
+def _seconds(duration: str) -> int:
+    n, unit = duration.split()
+    return int(n) * {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s")]
+
+
+def _before(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
+    """The rows written by the latest batch before ``batch_id`` (empty if none)."""
+    try:
+        log = spark.read.parquet(path)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return spark.createDataFrame([], schema)
+        raise
+    earlier = log.where(F.col("batch_id") < batch_id)
+    last = earlier.agg(F.max("batch_id").alias("_last"))
+    return earlier.join(F.broadcast(last), F.col("batch_id") == F.col("_last")).drop("_last", "batch_id")
+
+
+def merge_runs(items: DataFrame, idle_s: int) -> DataFrame:
+    """Merge time intervals per key into runs: an item starts a run when it begins more than ``idle_s``
+    after the latest end of all earlier items of its key."""
+    w = Window.partitionBy(*KEY).orderBy("run_start", "run_end")
+    prior_end = F.max("run_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    gap = F.unix_micros("run_start") - F.unix_micros(prior_end) > F.lit(idle_s * 1_000_000)
+    flagged = items.withColumn("_new", (prior_end.isNull() | gap).cast("long"))
+    numbered = flagged.withColumn("_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy(*KEY, "_run").agg(
+        F.min("run_start").alias("run_start"),
+        F.max("run_end").alias("run_end"),
+        F.sum("total_count").alias("total_count"),
+        F.sum("total_sum").alias("total_sum"),
+    ).drop("_run")
+
+
+def expiring_runs_writer(out: str, idle: str = "1 hour", delay: str = "1 hour"):
+    """A ``foreachBatch`` function maintaining runs under ``out`` (``changelog``, ``open_runs``, ``progress``)."""
+    idle_s, delay_s = _seconds(idle), _seconds(delay)
+    run_schema = (
+        "equipment_id string, sensor_type string, run_start timestamp, run_end timestamp, "
+        "total_count bigint, total_sum bigint"
     )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        open_runs = _before(spark, f"{out}/open_runs", batch_id, run_schema).select(*RUN_COLUMNS)
+        progress = _before(spark, f"{out}/progress", batch_id, "max_seen timestamp")
+        prev_max = progress.agg(F.max("max_seen")).first()[0]
+        rows = batch.where(F.col("event_time").isNotNull())
+        if prev_max is not None:
+            rows = rows.where(F.col("event_time") >= F.lit(prev_max) - F.expr(f"INTERVAL {delay_s} SECONDS"))
+        rows = rows.persist()
+        batch_max = rows.agg(F.max("event_time")).first()[0]
+        buckets = rows.groupBy(*KEY, floor_to("event_time", idle_s).alias("_b")).agg(
+            F.min("event_time").alias("run_start"),
+            F.max("event_time").alias("run_end"),
+            F.count(F.lit(1)).alias("total_count"),
+            F.sum(truncated("value")).alias("total_sum"),
+        ).drop("_b")
+        runs = merge_runs(open_runs.unionByName(buckets), idle_s).persist()
+        seen = max([t for t in (prev_max, batch_max) if t is not None], default=None)
+        changed = runs.join(open_runs, RUN_COLUMNS, "left_anti").withColumn("deleted", F.lit(False))
+        gone = open_runs.join(runs.select(*KEY, "run_start"), KEY + ["run_start"], "left_anti").select(
+            *KEY, "run_start", F.lit(None).cast("timestamp").alias("run_end"),
+            F.lit(None).cast("bigint").alias("total_count"), F.lit(None).cast("bigint").alias("total_sum"),
+            F.lit(True).alias("deleted"),
+        )
+        changelog.write_batch(changed.unionByName(gone), f"{out}/changelog", batch_id)
+        still_open = runs
+        if seen is not None:
+            wm = F.lit(seen) - F.expr(f"INTERVAL {delay_s} SECONDS")
+            still_open = runs.where(F.col("run_end") + F.expr(f"INTERVAL {idle_s} SECONDS") >= wm)
+        changelog.write_batch(still_open, f"{out}/open_runs", batch_id)
+        changelog.write_batch(spark.createDataFrame([(seen,)], "max_seen timestamp"), f"{out}/progress", batch_id)
+        runs.unpersist()
+        rows.unpersist()
+
+    return write
+
+
+def read_runs(spark: SparkSession, out: str) -> DataFrame:
+    """The current runs: each key's latest changelog row per run start, deleted ones left out."""
+    latest = changelog.read_latest(spark, f"{out}/changelog", KEY + ["run_start"])
+    return latest.where(~F.col("deleted")).select(*RUN_COLUMNS)
