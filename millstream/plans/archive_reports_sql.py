@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each archive report returns.
+"""Expected-result SQL (DuckDB dialect) stating what each archive report returns.
 
 Each constant reads the tables as views under their own names and is used by
 the tests to check the Spark jobs in ``archive_reports``.  Times are returned

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the writing jobs of ``jobs`` return."""
+"""Expected-result SQL (DuckDB dialect) stating what the writing jobs of ``jobs`` return."""
 
 from millstream.plans.message_reports_sql import DECODED_MESSAGES_SQL
 from millstream.plans.view_reports_sql import CURRENT_VIEWS_SQL

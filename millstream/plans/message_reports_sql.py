@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each message-log report returns.
+"""Expected-result SQL (DuckDB dialect) stating what each message-log report returns.
 
 ``DECODED_MESSAGES_SQL`` states the decoding rules once (first failing check
 wins: malformed, missing_key, bad_timestamp, bad_value); the reports build on

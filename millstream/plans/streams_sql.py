@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the stream jobs of ``streams`` end with."""
+"""Expected-result SQL (DuckDB dialect) stating what the stream jobs of ``streams`` end with."""
 
 from millstream.plans.jobs_sql import NEW_READINGS_SQL
 

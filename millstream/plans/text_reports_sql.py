@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each word-statistics report returns.
+"""Expected-result SQL (DuckDB dialect) stating what each word-statistics report returns.
 
 ``WORDS_SQL`` states the splitting rule: split on U+0020 after dropping
 trailing spaces; an empty line gives one empty word and a line of spaces none.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each serving-view report returns.
+"""Expected-result SQL (DuckDB dialect) stating what each serving-view report returns.
 
 ``CURRENT_VIEWS_SQL`` rebuilds the views from their write log: per key the
 greatest ``updated_at``, then ``total_count``, then ``total_sum`` wins, nulls

@@ -1 +1 @@
-"""Helpers for checking jobs: compare a Spark result with reference SQL run by DuckDB."""
+"""Helpers for checking jobs: compare a Spark result with expected-result SQL run by DuckDB."""

@@ -1,4 +1,4 @@
-"""Compare a Spark DataFrame with the result of reference SQL over the same Parquet tables.
+"""Compare a Spark DataFrame with the result of expected-result SQL over the same Parquet tables.
 
 Both sides are normalised before comparing: timestamps become epoch
 microseconds, dates become days since the epoch, floats are compared with a
