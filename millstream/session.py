@@ -9,7 +9,8 @@ from pyspark.sql import SparkSession
 
 # Settings every job here relies on or benefits from: UTC as the session zone
 # (times are rendered in UTC), adaptive execution with skew-join splitting and
-# partition coalescing, and Arrow for the few pandas stages.
+# partition coalescing, dynamic partition overwrite for the keyed views, and the
+# RocksDB state store so that stream state with many keys lives off the JVM heap.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -17,6 +18,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
