@@ -22,6 +22,7 @@ from millstream.plans.common import archive, messages
 from millstream.plans.view_reports import DASHBOARD_DATE, _views
 from millstream.schemas import ARCHIVE, ARCHIVE_COLUMNS
 from millstream.session import job_folder
+from millstream.sources.topics import publish_readings
 from millstream.sources.views import ViewStore
 
 BATCH_AS_OF = utc("2025-03-24 02:00:00")
@@ -127,12 +128,11 @@ def replay_readings_to_topic(
     replaced as a whole, so a retried replay leaves one copy of each message.
     """
     rows = agg.filter_time_range(archive(spark, root), start, end)
-    msgs = ingest.encode_readings(rows).select("value")
     if kafka_options:
-        msgs.write.format("kafka").options(**kafka_options).save()
-        return msgs
+        publish_readings(rows, kafka_options=kafka_options)
+        return ingest.encode_readings(rows).select("value")
     out = out or job_folder(spark, "replay")
-    msgs.write.mode("overwrite").parquet(out)
+    publish_readings(rows, path=out)
     return spark.read.parquet(out)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millstream.functions.text import line_words
 from millstream.functions.time import utc_date
-from millstream.operators import ingest, windows
+from millstream.operators import ingest, offsets, windows
 from millstream.operators import text as T
 from millstream.operators import views as V
 from millstream.operators.aggregates import sensor_totals
@@ -65,7 +65,9 @@ def ingest_to_archive(decoded: DataFrame, out: str, trigger: dict | None = None)
     """Append accepted readings to ``<out>/archive`` and rejected messages to ``<out>/quarantine``.
 
     Rejects never stop the stream: they are rows of the quarantine table with
-    their reason and untouched body.
+    their reason and untouched body.  A third query records, per micro-batch,
+    the half-open offset range it covered in each topic partition
+    (``<out>/offset_ranges``, one ``batch_id`` partition per batch).
     """
     rows = ingest.attach_provenance(decoded)
     archive_q = archive_append(rows, f"{out}/archive", f"{out}/_checkpoints/archive", trigger or AVAILABLE_NOW)
@@ -74,7 +76,14 @@ def ingest_to_archive(decoded: DataFrame, out: str, trigger: dict | None = None)
     )
     quarantine_q = _start(quarantine, "quarantine", f"{out}/_checkpoints/quarantine", trigger,
                           sink_path=f"{out}/quarantine")
-    return [archive_q, quarantine_q]
+    envelope = decoded.select("topic", F.col("kafka_partition").alias("partition"), F.col("kafka_offset").alias("offset"))
+
+    def record_ranges(batch: DataFrame, batch_id: int) -> None:
+        changelog.write_batch(offsets.offset_ranges(batch), f"{out}/offset_ranges", batch_id)
+
+    ranges_q = _start(envelope, "offset_ranges", f"{out}/_checkpoints/offset_ranges", trigger,
+                      foreach_batch=record_ranges)
+    return [archive_q, quarantine_q, ranges_q]
 
 
 def live_totals_to_view(readings: DataFrame, store: ViewStore, checkpoint: str, as_of=None,
@@ -200,3 +209,30 @@ def first_messages_changelog(accepted: DataFrame, path: str, checkpoint: str,
     firsts = accepted.groupBy(group).agg(F.min(F.struct(*order, *rest)).alias("first"))
     return _start(firsts, "first_messages", checkpoint, trigger, "update",
                   foreach_batch=changelog.batch_writer(path))
+
+
+def run_pipeline(messages: DataFrame, starts: DataFrame, out: str, stages: list | None = None,
+                 trigger: dict | None = None) -> list[StreamingQuery]:
+    """Start the whole application on one message stream and return its running queries.
+
+    Messages at or after ``starts`` are decoded; readings are archived and
+    rejects quarantined; the archive, read back as a stream, goes through
+    the model ``stages`` into the live totals and live window views.  The
+    live views read the archive, so a reading reaches them only once it is
+    archived.  With the default 5-second processing-time trigger all queries
+    run concurrently until stopped.
+    """
+    from millstream.operators.models import apply_models
+    from millstream.schemas import ARCHIVE
+
+    trigger = trigger or {"processingTime": "5 seconds"}
+    spark = messages.sparkSession
+    queries = ingest_to_archive(new_accepted_readings(messages, starts), out, trigger)
+    archived = spark.readStream.schema(ARCHIVE).parquet(f"{out}/archive")
+    scored = apply_models(archived, stages or [])
+    totals = ViewStore(spark, f"{out}/views")
+    wins = window_view_store(spark, f"{out}/views_windows")
+    queries.append(live_totals_to_view(scored, totals, f"{out}/_checkpoints/totals", trigger=trigger))
+    queries.append(live_windows_to_view(scored, wins, f"{out}/_checkpoints/windows", time_col="event_time",
+                                        trigger=trigger))
+    return queries

@@ -67,3 +67,32 @@ def test_stream_dedup_equals_batch(spark, scratch):
     root = data_root("odd")
     got = ST.stream_dedup_event_ids_from_stream(spark, root, out=scratch)
     assert compare(got, STREAM_DEDUP_EVENT_IDS_SQL, root) == []
+
+
+def test_ingest_records_offset_ranges_per_batch(spark, scratch):
+    from millstream.operators.offsets import offset_ranges
+    from millstream.sources.tables import read_table
+
+    root = data_root("sf0.001")
+    ST.archive_ingest_stream(spark, root, out=scratch)
+    ranges = spark.read.parquet(f"{scratch}/offset_ranges")
+    assert ranges.select("batch_id").distinct().count() == 1
+    msgs = read_table(spark, root, "sensor_messages")
+    starts = J.offsets.resume_offsets(J.archive(spark, root))
+    pending = msgs.join(starts.withColumnRenamed("kafka_partition", "partition"), ["topic", "partition"], "left").where(
+        F.col("until_offset").isNull() | (F.col("offset") >= F.col("until_offset"))).drop("until_offset")
+    assert _same(ranges.drop("batch_id"), offset_ranges(pending))
+
+
+def test_publish_readings_from_a_stream(spark, scratch):
+    from millstream.sources.archive import read_archive
+    from millstream.sources.tables import stream_table, table_path
+    from millstream.sources.topics import publish_readings
+
+    root = data_root("sf0.001")
+    q = publish_readings(stream_table(spark, root, "reading_archive"), path=f"{scratch}/topic",
+                         checkpoint=f"{scratch}/_ck")
+    q.awaitTermination(300)
+    got = spark.read.parquet(f"{scratch}/topic")
+    expected = J.ingest.encode_readings(read_archive(spark, table_path(root, "reading_archive"))).select("value")
+    assert _same(got, expected)

@@ -103,3 +103,24 @@ def test_text_batches_stream_equals_batch(spark, scratch):
     counts = spark.read.parquet(f"{out}/word_counts")
     assert counts.where(F.col("word") == "hello").count() > 0
     assert spark.read.parquet(f"{out}/filtered").where(F.col("word") == "hello").count() == 0
+
+
+def test_run_pipeline_continuously(spark, scratch):
+    from millstream.plans.streams import _starts
+    from millstream.sources.views import ViewStore
+    from millstream.streaming.sources import message_source
+
+    src = data_root("sf0.001")
+    out = f"{scratch}/app"
+    queries = S.run_pipeline(message_source(spark, src), _starts(spark, src, out), out,
+                             trigger={"processingTime": "1 second"})
+    try:
+        for q in queries:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    view = ViewStore(spark, f"{out}/views").read("total_equipment")
+    assert compare(view.select("equipment_id", "sensor_type", "total_count", "total_sum"),
+                   "SELECT equipment_id, sensor_type, total_count, total_sum FROM (" + LIVE_TOTAL_VIEW_JOB_SQL + ")",
+                   src) == []
