@@ -9,7 +9,8 @@ def ts(text: str) -> datetime:
     return datetime.strptime(text, "%Y-%m-%d %H:%M:%S").replace(tzinfo=timezone.utc)
 
 
-# Readings chosen to exercise truncation, window edges, midnight, repeats and an idle gap.
+# Made-up readings for the tests, chosen to exercise truncation, window edges, midnight,
+# repeats and an idle gap.
 READINGS = [
     ("e1", "Equipment_A", "Temperature", ts("2024-01-07 23:59:40"), 10.9),
     ("e2", "Equipment_A", "Temperature", ts("2024-01-07 23:59:45"), 20.9),

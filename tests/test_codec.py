@@ -25,6 +25,7 @@ def _with(**changes):
 
 _DROP = object()
 
+# Made-up message bodies for the test, valid and deliberately broken, with the expected reason.
 CASES = [
     (_with(), None),
     (_with(timestamp=1704671980000), None),

@@ -124,3 +124,33 @@ def test_run_pipeline_continuously(spark, scratch):
     assert compare(view.select("equipment_id", "sensor_type", "total_count", "total_sum"),
                    "SELECT equipment_id, sensor_type, total_count, total_sum FROM (" + LIVE_TOTAL_VIEW_JOB_SQL + ")",
                    src) == []
+
+
+def test_late_reading_counts_in_totals_but_not_in_event_time_windows(spark, scratch):
+    import pyarrow as pa
+
+    from millstream.sources.tables import stream_table
+    from tests.fixtures import READINGS
+
+    # Three made-up batches: e6, then e7 two days later, then e1, which is older than the watermark.
+    batches = [[READINGS[6]], [READINGS[7]], [READINGS[0]]]
+    os.makedirs(f"{scratch}/data/reading_archive.parquet")
+    schema = pa.schema([("event_id", pa.string()), ("equipment_id", pa.string()), ("sensor_type", pa.string()),
+                        ("event_time", pa.timestamp("us", tz="UTC")), ("value", pa.float64()),
+                        ("kafka_offset", pa.int64()), ("topic", pa.string()), ("kafka_partition", pa.int32()),
+                        ("day_of_week", pa.int32())])
+    for i, rows in enumerate(batches):
+        table = pa.Table.from_pylist(
+            [dict(zip(schema.names, r + (i, "t", 0, r[3].isoweekday()))) for r in rows], schema=schema)
+        path = f"{scratch}/data/reading_archive.parquet/part-{i}.parquet"
+        pq.write_table(table, path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    readings = stream_table(spark, f"{scratch}/data", "reading_archive", max_files_per_trigger=1)
+    S.await_all([S.event_time_windows(readings, f"{scratch}/windows", f"{scratch}/_ck/windows")])
+    wins = spark.read.parquet(f"{scratch}/windows")
+    late_time = READINGS[0][3]
+    assert wins.where((F.col("window_start") <= F.lit(late_time)) & (F.col("window_end") > F.lit(late_time))).count() == 0
+    assert wins.groupBy().sum("total_count").first()[0] == 6
+    totals = ST.running_totals_stream(spark, f"{scratch}/data", out=f"{scratch}/rt", max_files_per_trigger=1)
+    a_temp = totals.where("equipment_id = 'Equipment_A' and sensor_type = 'Temperature'").first()
+    assert (a_temp.total_count, a_temp.total_sum) == (2, 15)

@@ -66,3 +66,15 @@ def test_exactly_one_hour_continues_a_run(spark):
     df = spark.createDataFrame(rows, readings(spark).schema)
     assert W.activity_runs(df).count() == 1
     assert W.reporting_gaps(df).count() == 0
+
+
+def test_offsets_compare_as_numbers(spark):
+    from millstream.operators.offsets import offset_ranges, resume_offsets
+    from millstream.schemas import MESSAGE
+
+    first = spark.createDataFrame([("t", 0, o, ts("2024-01-01 00:00:00"), b"") for o in range(99)], MESSAGE)
+    second = spark.createDataFrame([("t", 0, 99, ts("2024-01-01 00:00:00"), b"")], MESSAGE)
+    assert [(r.from_offset, r.until_offset) for r in offset_ranges(first).collect()] == [(0, 99)]
+    assert [(r.from_offset, r.until_offset) for r in offset_ranges(second).collect()] == [(99, 100)]
+    archived = first.unionByName(second).selectExpr("topic", "partition as kafka_partition", "offset as kafka_offset")
+    assert [r.until_offset for r in resume_offsets(archived).collect()] == [100]
