@@ -105,7 +105,11 @@ def zscore_outliers(archive: DataFrame, threshold: float = 4.0) -> DataFrame:
 def silent_sensors(roster: DataFrame, readings: DataFrame, as_of, quiet: str = "24 hours") -> DataFrame:
     """Fitted sensors of registered machines with no reading in the ``quiet`` period before ``as_of``."""
     hours = int(quiet.split()[0])
-    pairs = roster.select("equipment_id", F.explode("sensors").alias("sensor_type")).distinct()
+    pairs = (
+        roster.select("equipment_id", F.explode("sensors").alias("sensor_type"))
+        .where(F.col("sensor_type").isNotNull())
+        .distinct()
+    )
     last = (
         readings.where(F.col("event_time") < F.lit(as_of)).groupBy(*KEY).agg(F.max("event_time").alias("last_seen"))
     )

@@ -195,7 +195,9 @@ WHERE s.sd > 0 AND abs(r.value - s.m) > 4 * s.sd
 
 SILENT_SENSORS_SQL = """
 WITH pairs AS (
-  SELECT DISTINCT equipment_id, unnest(sensors) AS sensor_type FROM equipment_roster),
+  SELECT DISTINCT equipment_id, sensor_type
+  FROM (SELECT equipment_id, unnest(sensors) AS sensor_type FROM equipment_roster)
+  WHERE sensor_type IS NOT NULL),
 last AS (
   SELECT equipment_id, sensor_type, max(event_time) AS last_seen
   FROM reading_archive WHERE event_time < TIMESTAMPTZ '2025-03-21 12:00:00+00' GROUP BY ALL)
