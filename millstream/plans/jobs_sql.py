@@ -45,3 +45,25 @@ SELECT DISTINCT event_id, equipment_id, sensor_type, timezone('UTC', event_time)
        topic, kafka_partition, day_of_week, CAST(timezone('UTC', event_time) AS DATE) AS event_date
 FROM reading_archive
 """
+
+# Each step keeps the values passing every earlier |v - m| <= 3 s test; a key is done when a step keeps all of them.
+ROBUST_BASELINE_SQL = """
+WITH RECURSIVE r AS (
+  SELECT equipment_id, sensor_type, 1 AS rounds, count(*) AS n, avg(value) AS m, stddev_pop(value) AS s,
+         [{'m': avg(value), 's': stddev_pop(value)}] AS tests, false AS done
+  FROM reading_archive GROUP BY equipment_id, sensor_type
+  UNION ALL
+  SELECT r.equipment_id, r.sensor_type,
+         CASE WHEN count(*) = r.n THEN r.rounds ELSE r.rounds + 1 END,
+         count(*),
+         CASE WHEN count(*) = r.n THEN r.m ELSE avg(a.value) END,
+         CASE WHEN count(*) = r.n THEN r.s ELSE stddev_pop(a.value) END,
+         list_append(r.tests, {'m': avg(a.value), 's': stddev_pop(a.value)}),
+         count(*) = r.n
+  FROM r JOIN reading_archive a ON a.equipment_id = r.equipment_id AND a.sensor_type = r.sensor_type
+  WHERE NOT r.done AND list_bool_and(list_transform(r.tests, lambda t: abs(a.value - t.m) <= 3 * t.s))
+  GROUP BY r.equipment_id, r.sensor_type, r.rounds, r.n, r.m, r.s, r.tests)
+SELECT equipment_id, sensor_type, n AS kept_count, m AS baseline_mean, s AS baseline_stddev,
+       CAST(rounds AS INTEGER) AS rounds
+FROM r WHERE done
+"""

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import math
 import os
-from collections import Counter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,34 +63,66 @@ def duckdb_rows(sql: str, root: str) -> tuple[list[str], list[tuple]]:
     return names, [tuple(r) for r in rows]
 
 
-def _norm(v, digits: int):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        if v == 0:
-            return 0.0
-        return float(f"{v:.{digits}g}")
+def _norm(v):
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     if isinstance(v, list):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, float) and v == 0:
+        return 0.0
     return v
 
 
-def compare(df: DataFrame, sql: str, root: str, digits: int = 9) -> list[str]:
-    """Problems found comparing ``df`` with ``sql``; empty when they agree."""
+def _split(row):
+    """Non-float values (the match key) and float values (compared with a tolerance)."""
+    key, floats = [], []
+    for v in row:
+        v = _norm(v)
+        if isinstance(v, float):
+            key.append("<float>")
+            floats.append(v)
+        else:
+            key.append(v)
+    return tuple(key), tuple(floats)
+
+
+def _close(a: tuple, b: tuple, rel: float) -> bool:
+    for x, y in zip(a, b):
+        if math.isnan(x) and math.isnan(y):
+            continue
+        if not math.isclose(x, y, rel_tol=rel, abs_tol=rel):
+            return False
+    return True
+
+
+def compare(df: DataFrame, sql: str, root: str, rel: float = 1e-9) -> list[str]:
+    """Problems found comparing ``df`` with ``sql``; empty when they agree.
+
+    Rows are matched on their non-float columns; rows sharing those are
+    paired in sorted order and their floats compared with relative
+    tolerance ``rel``.
+    """
     s_cols, s_rows = spark_rows(df)
     d_cols, d_rows = duckdb_rows(sql, root)
-    problems = []
     if s_cols != d_cols:
-        problems.append(f"columns differ: spark={s_cols} sql={d_cols}")
-        return problems
-    a = Counter(tuple(_norm(v, digits) for v in r) for r in s_rows)
-    b = Counter(tuple(_norm(v, digits) for v in r) for r in d_rows)
-    if a != b:
-        only_s = list((a - b).elements())[:5]
-        only_d = list((b - a).elements())[:5]
-        problems.append(
-            f"rows differ: spark={len(s_rows)} sql={len(d_rows)}; only in spark {only_s}; only in sql {only_d}"
-        )
-    return problems
+        return [f"columns differ: spark={s_cols} sql={d_cols}"]
+    if len(s_rows) != len(d_rows):
+        return [f"row counts differ: spark={len(s_rows)} sql={len(d_rows)}"]
+    groups: dict = {}
+    for side, rows in ((0, s_rows), (1, d_rows)):
+        for r in rows:
+            k, f = _split(r)
+            groups.setdefault(k, ([], []))[side].append(f)
+    bad = []
+    for k, (a, b) in groups.items():
+        if len(a) != len(b):
+            bad.append((k, len(a), len(b)))
+            continue
+        for x, y in zip(sorted(a, key=lambda t: [(math.isnan(v), v) for v in t]),
+                        sorted(b, key=lambda t: [(math.isnan(v), v) for v in t])):
+            if not _close(x, y, rel):
+                bad.append((k, x, y))
+                break
+    if bad:
+        return [f"rows differ: spark={len(s_rows)} sql={len(d_rows)}; first differences {bad[:5]}"]
+    return []
