@@ -63,7 +63,8 @@ def archive_ingest_stream(spark: SparkSession, root: str, out: str | None = None
 
 
 def quarantined(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/quarantine")
+    """The quarantine table an ingest run under ``out`` wrote: rejected messages with body and reason."""
+    return spark.read.parquet(f"{out}/quarantine").drop("batch_id")
 
 
 def _new_readings_stream(spark: SparkSession, root: str, out: str, max_files_per_trigger: int | None) -> DataFrame:

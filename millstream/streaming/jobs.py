@@ -62,28 +62,30 @@ def new_accepted_readings(messages: DataFrame, starts: DataFrame) -> DataFrame:
 
 
 def ingest_to_archive(decoded: DataFrame, out: str, trigger: dict | None = None) -> list[StreamingQuery]:
-    """Append accepted readings to ``<out>/archive`` and rejected messages to ``<out>/quarantine``.
-
-    Rejects never stop the stream: they are rows of the quarantine table with
-    their reason and untouched body.  A third query records, per micro-batch,
-    the half-open offset range it covered in each topic partition
-    (``<out>/offset_ranges``, one ``batch_id`` partition per batch).
+    """Append accepted readings to ``<out>/archive``; quarantine rejects and record offset ranges.
+
+    The archive is a Parquet file sink: its commit log makes each batch land
+    once and lets later streams over the archive read it exactly once.
+    Rejects never stop the stream: a second query writes them, with their
+    reason and untouched body, to ``<out>/quarantine``, and records the
+    half-open offset range each micro-batch covered per topic partition in
+    ``<out>/offset_ranges``; both are written under ``batch_id=<n>``, which a
+    re-run batch replaces.
     """
     rows = ingest.attach_provenance(decoded)
     archive_q = archive_append(rows, f"{out}/archive", f"{out}/_checkpoints/archive", trigger or AVAILABLE_NOW)
-    quarantine = ingest.rejected(decoded).select(
-        *ingest.ENVELOPE, "broker_time", "body", "reject_reason"
-    )
-    quarantine_q = _start(quarantine, "quarantine", f"{out}/_checkpoints/quarantine", trigger,
-                          sink_path=f"{out}/quarantine")
-    envelope = decoded.select("topic", F.col("kafka_partition").alias("partition"), F.col("kafka_offset").alias("offset"))
 
-    def record_ranges(batch: DataFrame, batch_id: int) -> None:
-        changelog.write_batch(offsets.offset_ranges(batch), f"{out}/offset_ranges", batch_id)
+    def side_outputs(batch: DataFrame, batch_id: int) -> None:
+        b = batch.persist()
+        quarantine = ingest.rejected(b).select(*ingest.ENVELOPE, "broker_time", "body", "reject_reason")
+        changelog.write_batch(quarantine, f"{out}/quarantine", batch_id)
+        envelope = b.select("topic", F.col("kafka_partition").alias("partition"), F.col("kafka_offset").alias("offset"))
+        changelog.write_batch(offsets.offset_ranges(envelope), f"{out}/offset_ranges", batch_id)
+        b.unpersist()
 
-    ranges_q = _start(envelope, "offset_ranges", f"{out}/_checkpoints/offset_ranges", trigger,
-                      foreach_batch=record_ranges)
-    return [archive_q, quarantine_q, ranges_q]
+    side_q = _start(decoded, "quarantine_and_offsets", f"{out}/_checkpoints/side", trigger,
+                    foreach_batch=side_outputs)
+    return [archive_q, side_q]
 
 
 def live_totals_to_view(readings: DataFrame, store: ViewStore, checkpoint: str, as_of=None,
