@@ -12,6 +12,7 @@ One writer at a time: the partition rewrite is not atomic across partitions.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,7 +69,17 @@ class ViewStore:
         for c in VIEW_COLUMNS:
             if c not in updates.columns:
                 updates = updates.withColumn(c, F.lit(None).cast(VIEW_ROW[c].dataType))
-        updates = updates.select(*[F.col(c).cast(VIEW_ROW[c].dataType) for c in VIEW_COLUMNS])
+        # The updates feed several actions below; keep them so their plan (a stream's micro-batch,
+        # an aggregate over the archive) runs once.
+        updates = updates.select(*[F.col(c).cast(VIEW_ROW[c].dataType) for c in VIEW_COLUMNS]).persist(
+            StorageLevel.MEMORY_AND_DISK
+        )
+        try:
+            self._merge(updates)
+        finally:
+            updates.unpersist()
+
+    def _merge(self, updates: DataFrame) -> None:
         # The touched (view, date) partitions: a handful per batch, bounded by views x dates.
         touched = updates.select("view_name", "record_date").distinct().limit(MAX_TOUCHED_PARTITIONS + 1).collect()
         if not touched:
