@@ -30,3 +30,22 @@ def test_no_python_in_the_batch_reports(spark, small_root):
     for job in jobs:
         plan = _plan(job(spark, small_root))
         assert "EvalPython" not in plan and "PythonUDF" not in plan, job.__name__
+
+
+def test_archive_partitions_are_pruned(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from millstream.plans.jobs import read_current_archive, rebuild_archive_by_date
+    from millstream.sources.archive import archive_append, read_archive
+    from tests.fixtures import archive_rows
+
+    rows = archive_rows(spark)
+    archive_append(rows, f"{scratch}/archive")
+    by_weekday = read_archive(spark, f"{scratch}/archive").where(F.col("day_of_week") == 1)
+    plan = _plan(by_weekday)
+    assert "PartitionFilters: [isnotnull(day_of_week" in plan and "(day_of_week" in plan
+    assert by_weekday.count() == rows.where(F.col("day_of_week") == 1).count()
+    rebuild_archive_by_date(rows, f"{scratch}/by_date")
+    one_day = read_current_archive(spark, f"{scratch}/by_date").where(F.col("event_date") == F.lit("2024-01-08").cast("date"))
+    assert "PartitionFilters: [isnotnull(event_date" in _plan(one_day)
+    assert one_day.count() == 4

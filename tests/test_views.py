@@ -84,3 +84,27 @@ def test_incremental_refresh_leaves_untouched_days(spark, small_root, scratch):
         if r.record_date not in touched_dates:
             assert before[(r.equipment_id, r.record_date, r.sensor_type)] == r.total_count
     assert touched.where(F.col("total_count") <= 0).count() == 0
+
+
+def test_stamp_view_uses_as_of_in_utc(spark):
+    from millstream.functions.time import utc
+
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+    try:
+        agg = spark.createDataFrame([("A", "Temperature", 3, 30)], "equipment_id string, sensor_type string, total_count long, total_sum long")
+        row = V.stamp_view(agg, "total_equipment", utc("2024-01-08 23:30:00")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert row.record_date == D1 and row.view_name == "total_equipment"
+
+
+def test_archive_keeps_full_timestamps(spark, scratch):
+    from millstream.sources.archive import archive_append, archive_scan, read_archive
+    from tests.fixtures import archive_rows
+
+    rows = archive_rows(spark).withColumn("event_time", F.col("event_time") + F.expr("INTERVAL 0.123456 SECONDS"))
+    archive_append(rows, f"{scratch}/archive")
+    archive_append(rows, f"{scratch}/archive")
+    back = read_archive(spark, f"{scratch}/archive")
+    assert back.count() == 2 * rows.count()
+    assert archive_scan(back).exceptAll(archive_scan(rows.unionByName(rows))).count() == 0
