@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millstream.operators import text as T
+from millstream.session import job_folder
 from millstream.sources.tables import read_table
+from millstream.streaming import jobs as S
+from millstream.streaming.sources import console_source
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
@@ -74,6 +77,22 @@ def top_words_per_batch(spark: SparkSession, root: str) -> DataFrame:
     return T.top_words(T.word_counts(_batched_words(spark, root), by=["batch_start"]), k=10, by=["batch_start"])
 
 
-def text_stream_stats_job(spark: SparkSession, root: str) -> DataFrame:
-    """Per 30 s batch: lines, length, words, distinct words, longest and most frequent word."""
+def text_stream_stats_job(spark: SparkSession, root: str, out: str | None = None,
+                          max_files_per_trigger: int | None = None, trigger: dict | None = None) -> DataFrame:
+    """The console demo as a stream: per 30 s batch, lines, length, words, distinct words, longest and top word.
+
+    It also publishes each batch's word counts (sorted by falling count) and
+    its words without hello under ``out``; the batch form of the statistics
+    is ``text_stream_stats``.
+    """
+    out = out or job_folder(spark, "text_stream")
+    lines = console_source(spark, root, max_files_per_trigger=max_files_per_trigger)
+    S.await_all([S.text_batches(lines, out, f"{out}/_checkpoints/text", trigger=trigger)])
+    return S.text_batch_outputs(spark, out)["stats"].select(
+        "batch_start", "line_count", "total_length", "word_count", "distinct_words", "longest_word", "top_word"
+    )
+
+
+def text_stream_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per 30 s batch of the stored console lines: the demo's statistics, computed as one batch job."""
     return T.batch_stats(T.with_batch(_lines(spark, root)))

@@ -144,15 +144,21 @@ def event_time_windows(readings: DataFrame, path: str, checkpoint: str, delay: s
     return _start(wins, "event_time_windows", checkpoint, trigger, "append", sink_path=path)
 
 
-def text_batches(lines: DataFrame, out: str, checkpoint: str, seconds: int = 30, delay: str = "0 seconds",
+def text_batches(lines: DataFrame, out: str, checkpoint: str, seconds: int = 30, delay: str = "1 hour",
                  trigger: dict | None = None) -> StreamingQuery:
     """The console demo per ``seconds``-wide arrival batch: stats, word counts and the words without hello.
 
-    One windowed aggregate per (batch, word) carries everything: a marker
+    One windowed aggregate per (batch, word) carries everything; a marker
     row per line (null word) gives the line count and total length.  In
-    append mode a batch is emitted whole once the watermark on
-    ``received_at`` passes it, and ``foreachBatch`` writes its three outputs
-    under ``<out>/stats``, ``<out>/word_counts`` and ``<out>/filtered``.
+    update mode each micro-batch emits the new counts of the (batch, word)
+    pairs it changed; they are appended to ``<out>/counts`` and the batches
+    they touch are recomputed from the latest counts, so every output is
+    exact after every micro-batch, the newest batch included.  Outputs, one
+    ``batch_id`` partition per micro-batch (latest row per key wins):
+    ``<out>/stats`` (per batch), ``<out>/word_counts`` (per batch and word,
+    sorted by falling count) and ``<out>/filtered`` (the same without
+    ``hello``).  The watermark (``delay`` behind the newest line) lets the
+    state of old batches go.
     """
     rows = lines.withWatermark("received_at", delay).select(
         F.window("received_at", f"{seconds} seconds").alias("w"),
@@ -164,15 +170,28 @@ def text_batches(lines: DataFrame, out: str, checkpoint: str, seconds: int = 30,
         ).alias("item"),
     )
     per_word = rows.groupBy("w", F.col("item.word").alias("word")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum("item.len").alias("len")
+        F.count(F.lit(1)).alias("n"), F.sum("item.len").cast("long").alias("len")
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        b = batch.select(F.col("w.start").alias("batch_start"), "word", "n", "len").cache()
-        line_level = b.where(F.col("word").isNull()).select(
-            "batch_start", F.col("n").alias("line_count"), F.col("len").cast("long").alias("total_length")
+        spark = batch.sparkSession
+        updates = batch.select(F.col("w.start").alias("batch_start"), "word", "n", "len")
+        changelog.write_batch(updates, f"{out}/counts", batch_id)
+        log = changelog.read_changelog(spark, f"{out}/counts").where(F.col("batch_id") <= batch_id)
+        touched = updates.select("batch_start").distinct()
+        current = (
+            log.join(F.broadcast(touched), "batch_start", "left_semi")
+            .groupBy("batch_start", "word")
+            .agg(F.max(F.struct("batch_id", "n", "len")).alias("_r"))
+            .select("batch_start", "word", F.col("_r.n").alias("n"), F.col("_r.len").alias("len"))
+            .persist()
+        )
+        line_level = current.where(F.col("word").isNull()).select(
+            "batch_start", F.col("n").alias("line_count"), F.col("len").alias("total_length")
+        )
+        counts = current.where(F.col("word").isNotNull()).select(
+            "batch_start", "word", F.col("n").alias("word_count")
         )
-        counts = b.where(F.col("word").isNotNull()).select("batch_start", "word", F.col("n").alias("word_count"))
         word_level = counts.groupBy("batch_start").agg(
             F.sum("word_count").alias("word_count"),
             F.count(F.lit(1)).alias("distinct_words"),
@@ -189,9 +208,18 @@ def text_batches(lines: DataFrame, out: str, checkpoint: str, seconds: int = 30,
         changelog.write_batch(counts.orderBy("batch_start", F.desc("word_count"), "word"), f"{out}/word_counts",
                               batch_id)
         changelog.write_batch(T.filter_words(counts), f"{out}/filtered", batch_id)
-        b.unpersist()
+        current.unpersist()
+
+    return _start(per_word, "text_batches", checkpoint, trigger, "update", foreach_batch=publish)
+
 
-    return _start(per_word, "text_batches", checkpoint, trigger, "append", foreach_batch=publish)
+def text_batch_outputs(spark: SparkSession, out: str) -> dict[str, DataFrame]:
+    """Current ``stats``, ``word_counts`` and ``filtered`` of a ``text_batches`` run under ``out``."""
+    return {
+        "stats": changelog.read_latest(spark, f"{out}/stats", ["batch_start"]),
+        "word_counts": changelog.read_latest(spark, f"{out}/word_counts", ["batch_start", "word"]),
+        "filtered": changelog.read_latest(spark, f"{out}/filtered", ["batch_start", "word"]),
+    }
 
 
 def first_messages_changelog(accepted: DataFrame, path: str, checkpoint: str,

@@ -95,14 +95,16 @@ def test_text_batches_stream_equals_batch(spark, scratch):
     out = f"{scratch}/job"
     lines = console_source(spark, data, max_files_per_trigger=1)
     S.await_all([S.text_batches(lines, out, f"{out}/_checkpoints/text")])
-    streamed = spark.read.parquet(f"{out}/stats").drop("batch_id")
-    batch = T.batch_stats(T.with_batch(spark.read.parquet(f"{src}/console_lines.parquet")))
-    # Every batch the watermark has closed matches the batch answer; only the newest may still be open.
-    assert streamed.exceptAll(batch).count() == 0
-    assert batch.count() - streamed.count() <= 1
-    counts = spark.read.parquet(f"{out}/word_counts")
-    assert counts.where(F.col("word") == "hello").count() > 0
-    assert spark.read.parquet(f"{out}/filtered").where(F.col("word") == "hello").count() == 0
+    outputs = S.text_batch_outputs(spark, out)
+    assert spark.read.parquet(f"{out}/stats").select("batch_id").distinct().count() == 3
+    batch_lines = T.with_batch(spark.read.parquet(f"{src}/console_lines.parquet"))
+    expected = T.batch_stats(batch_lines)
+    streamed = outputs["stats"].select(*expected.columns)
+    assert streamed.exceptAll(expected).count() == 0 and expected.exceptAll(streamed).count() == 0
+    counts = T.word_counts(T.words(batch_lines, keep=["batch_start"]), by=["batch_start"])
+    assert outputs["word_counts"].select(*counts.columns).exceptAll(counts).count() == 0
+    assert outputs["filtered"].where(F.col("word") == "hello").count() == 0
+    assert outputs["word_counts"].where(F.col("word") == "hello").count() > 0
 
 
 def test_run_pipeline_continuously(spark, scratch):
