@@ -67,32 +67,37 @@ def incremental_daily_view_refresh(
 ) -> DataFrame:
     """Recount only the event days that new readings touch and upsert those days of the daily batch view.
 
-    The new readings are decoded once and kept for the run.  Touched dates
-    are few (bounded by the time span of the new data), so they are
-    collected and turned into ``event_time`` ranges that the archive scan
-    uses to skip row groups, or whole directories when the archive is
-    partitioned by event date.
+    The new readings are decoded once and kept for the run.  Up to
+    ``max_dates`` touched dates are collected and turned into
+    ``event_time`` ranges that the archive scan uses to skip row groups, or
+    whole directories when the archive is partitioned by event date; beyond
+    that the archive is semi-joined with the touched dates instead.
     """
     store = _store(spark, store_path)
     fresh = new_readings(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        days = fresh.select(utc_date("event_time").alias("d")).distinct().limit(max_dates + 1).collect()
-        touched = sorted(r[0] for r in days)
-        if len(touched) > max_dates:
-            raise ValueError("new readings touch more than %d days; recount with batch_daily_view_job" % max_dates)
-        if not touched:
+        dates = fresh.select(utc_date("event_time").alias("record_date")).distinct()
+        few = [r[0] for r in dates.limit(max_dates + 1).collect()]
+        if not few:
             return store.read(V.DAILY_BATCH_VIEW).limit(0).select(*BATCH_VIEW_COLUMNS)
-        in_days = None
-        for d in touched:
-            start = dt.datetime.combine(d, dt.time(), tzinfo=dt.timezone.utc)
-            cond = (F.col("event_time") >= F.lit(start)) & (F.col("event_time") < F.lit(start + dt.timedelta(days=1)))
-            in_days = cond if in_days is None else in_days | cond
-        combined = archive(spark, root).where(in_days).unionByName(fresh)
-        rows = V.stamp_view(agg.daily_counts(combined), V.DAILY_BATCH_VIEW, as_of)
+        old = archive(spark, root)
+        if len(few) <= max_dates:
+            in_days = None
+            for d in few:
+                start = dt.datetime.combine(d, dt.time(), tzinfo=dt.timezone.utc)
+                cond = (F.col("event_time") >= F.lit(start)) & (F.col("event_time") < F.lit(start + dt.timedelta(days=1)))
+                in_days = cond if in_days is None else in_days | cond
+            old = old.where(in_days)
+        else:
+            old = old.withColumn("record_date", utc_date("event_time")).join(dates, "record_date", "left_semi").drop(
+                "record_date"
+            )
+        rows = V.stamp_view(agg.daily_counts(old.unionByName(fresh)), V.DAILY_BATCH_VIEW, as_of)
         store.upsert(rows)
+        touched = store.read(V.DAILY_BATCH_VIEW).join(dates, "record_date", "left_semi")
+        return touched.select(*BATCH_VIEW_COLUMNS).checkpoint(eager=True)
     finally:
         fresh.unpersist()
-    return store.read(V.DAILY_BATCH_VIEW).where(F.col("record_date").isin(touched)).select(*BATCH_VIEW_COLUMNS)
 
 
 def dashboard_refresh_job(spark: SparkSession, root: str, out: str | None = None, date=DASHBOARD_DATE) -> DataFrame:

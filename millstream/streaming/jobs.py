@@ -180,7 +180,7 @@ def text_batches(lines: DataFrame, out: str, checkpoint: str, seconds: int = 30,
         log = changelog.read_changelog(spark, f"{out}/counts").where(F.col("batch_id") <= batch_id)
         touched = updates.select("batch_start").distinct()
         current = (
-            log.join(F.broadcast(touched), "batch_start", "left_semi")
+            log.join(touched, "batch_start", "left_semi")
             .groupBy("batch_start", "word")
             .agg(F.max(F.struct("batch_id", "n", "len")).alias("_r"))
             .select("batch_start", "word", F.col("_r.n").alias("n"), F.col("_r.len").alias("len"))

@@ -108,3 +108,12 @@ def test_archive_keeps_full_timestamps(spark, scratch):
     back = read_archive(spark, f"{scratch}/archive")
     assert back.count() == 2 * rows.count()
     assert archive_scan(back).exceptAll(archive_scan(rows.unionByName(rows))).count() == 0
+
+
+def test_incremental_refresh_fallback_matches_range_filter(spark, small_root, scratch):
+    from millstream.plans.jobs import incremental_daily_view_refresh
+
+    ranged = incremental_daily_view_refresh(spark, small_root, store_path=f"{scratch}/a")
+    joined = incremental_daily_view_refresh(spark, small_root, store_path=f"{scratch}/b", max_dates=1)
+    assert ranged.count() > 0
+    assert ranged.exceptAll(joined).count() == 0 and joined.exceptAll(ranged).count() == 0
