@@ -103,3 +103,29 @@ def test_profiles_and_remaining_life_cover_the_fleet(spark):
     life = PM.part_life_prediction(spark, root)
     assert life.where(F.col("remaining_hours") < 0).count() == 0
     assert life.count() == life.select("equipment_id", "sensor_type").distinct().count()
+
+
+def test_model_stages_on_a_stream_equal_batch(spark, scratch):
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import StandardScaler, VectorAssembler
+    from pyspark.ml.functions import vector_to_array
+
+    from millstream.sources.tables import stream_table
+
+    root = data_root("sf0.001")
+    history = archive(spark, root)
+    fitted = Pipeline(stages=[VectorAssembler(inputCols=["value"], outputCol="v"),
+                              StandardScaler(inputCol="v", outputCol="scaled")]).fit(history)
+
+    def scaled_value(df):
+        return df.withColumn("scaled_value", vector_to_array("scaled")[0]).drop("v", "scaled")
+
+    stages = models.default_stages(history) + [fitted, scaled_value]
+    batch = models.apply_models(history, stages)
+    q = (models.apply_models(stream_table(spark, root, "reading_archive"), stages)
+         .writeStream.format("parquet").option("path", f"{scratch}/scored")
+         .option("checkpointLocation", f"{scratch}/_ck").trigger(availableNow=True).start())
+    q.awaitTermination(300)
+    streamed = spark.read.parquet(f"{scratch}/scored").select(*batch.columns)
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+    assert {"zscore", "is_outlier", "scaled_value"} <= set(batch.columns)
