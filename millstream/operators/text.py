@@ -58,14 +58,39 @@ def longest_word(word_rows: DataFrame, by: list[str] | None = None) -> DataFrame
     )
 
 
+def global_rank(df: DataFrame, order: list) -> DataFrame:
+    """Number all rows 1..n in ``order`` without putting them in one task.
+
+    A range-partitioned sort spreads the rows over ordered partitions; each
+    row gets its position inside its partition, and each partition the
+    number of rows before it (a prefix sum over one row per partition).
+    The order must be total (break ties) so that the numbering is stable.
+    """
+    ranked = df.orderBy(*order).withColumn("_part", F.spark_partition_id()).persist()
+    within = Window.partitionBy("_part").orderBy(*order)
+    ranked = ranked.withColumn("_pos", F.row_number().over(within))
+    sizes = ranked.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = sizes.select(
+        "_part", F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+                            F.lit(0)).alias("_before")
+    )
+    return ranked.join(F.broadcast(before), "_part").withColumn(
+        "rank", (F.col("_before") + F.col("_pos")).cast("int")
+    ).drop("_part", "_pos", "_before")
+
+
 def top_words(counts: DataFrame, k: int | None = 10, by: list[str] | None = None) -> DataFrame:
-    """Words by falling count, ties by word; ranked from 1 and cut at ``k`` (per ``by`` group)."""
+    """Words by falling count, ties by word; ranked from 1 and cut at ``k`` (per ``by`` group).
+
+    With ``k`` the cut is a per-partition top-k and a k-row merge; without
+    it every word is ranked by ``global_rank``.
+    """
     order = [F.desc("word_count"), F.asc("word")]
     if not by:
-        ranked = counts.orderBy(*order)
-        if k is not None:
-            ranked = ranked.limit(k)
-        return ranked.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "word", "word_count")
+        if k is None:
+            return global_rank(counts, order).select("rank", "word", "word_count")
+        top = counts.orderBy(*order).limit(k)
+        return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "word", "word_count")
     w = Window.partitionBy(*by).orderBy(*order)
     ranked = counts.withColumn("rank", F.row_number().over(w))
     if k is not None:

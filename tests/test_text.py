@@ -43,3 +43,18 @@ def test_text_lines_keeps_trailing_and_carriage_returns(spark):
     docs = spark.createDataFrame([(1, "a\r\nb\n"), (2, None), (3, "")], "doc_id long, text string")
     got = [(r.doc_id, r.line_no, r.line) for r in T.text_lines(docs).orderBy("doc_id", "line_no").collect()]
     assert got == [(1, 0, "a\r"), (1, 1, "b"), (1, 2, ""), (3, 0, "")]
+
+
+def test_ranking_every_word_is_exact_and_spread(spark):
+    from pyspark.sql import functions as F
+
+    # Made-up counts with many ties, spread over several partitions.
+    rows = [(f"w{i:04d}", (i * 7919) % 50) for i in range(3000)]
+    counts = spark.createDataFrame(rows, "word string, word_count long").repartition(6)
+    ranked = T.top_words(counts, k=None).orderBy("rank").collect()
+    expected = sorted(rows, key=lambda r: (-r[1], r[0]))
+    assert [(r.word, r.word_count) for r in ranked] == expected
+    assert [r.rank for r in ranked] == list(range(1, 3001))
+    top3 = T.top_words(counts, k=3).collect()
+    assert [(r.rank, r.word) for r in top3] == [(i + 1, expected[i][0]) for i in range(3)]
+    assert counts.select(F.spark_partition_id()).distinct().count() > 1
