@@ -11,6 +11,8 @@ to run continuously.
 
 from __future__ import annotations
 
+import uuid
+
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,7 +47,9 @@ def await_all(queries: list[StreamingQuery], timeout_s: float = 900) -> None:
 def _start(df: DataFrame, name: str, checkpoint: str, trigger: dict | None, output_mode: str = "append",
            foreach_batch: Callable | None = None, sink_path: str | None = None,
            partition_by: list[str] | None = None) -> StreamingQuery:
-    w = df.writeStream.queryName(name).option("checkpointLocation", checkpoint).outputMode(output_mode)
+    # Names must be unique among a session's active queries; runs of the same job may overlap.
+    w = df.writeStream.queryName(f"{name}_{uuid.uuid4().hex[:8]}").option("checkpointLocation", checkpoint)
+    w = w.outputMode(output_mode)
     w = w.trigger(**(trigger or AVAILABLE_NOW))
     if foreach_batch is not None:
         return w.foreachBatch(foreach_batch).start()
