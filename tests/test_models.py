@@ -129,3 +129,25 @@ def test_model_stages_on_a_stream_equal_batch(spark, scratch):
     streamed = spark.read.parquet(f"{scratch}/scored").select(*batch.columns)
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
     assert {"zscore", "is_outlier", "scaled_value"} <= set(batch.columns)
+
+
+def test_component_lives_from_a_maintenance_log(spark):
+    from tests.fixtures import ts
+
+    readings_df = spark.createDataFrame(
+        [("x", "P01", "Level", ts("2024-01-01 00:00:00"), 1.0), ("y", "P01", "Level", ts("2024-01-09 00:00:00"), 2.0)],
+        "event_id string, equipment_id string, sensor_type string, event_time timestamp, value double",
+    )
+    # Made-up work orders: a failure, a replacement after it (typed in lower case), then nothing.
+    maint = spark.createDataFrame(
+        [(1, "P01", "Level", ts("2024-01-03 00:00:00"), None, "repair", True, None),
+         (2, "p01 ", "Level", ts("2024-01-04 00:00:00"), None, "replace", False, None),
+         (3, "P01", None, ts("2024-01-05 00:00:00"), None, "inspect", False, None)],
+        "record_id long, equipment_id string, sensor_type string, opened_at timestamp, closed_at timestamp, "
+        "action string, failure boolean, note string",
+    )
+    lives = models.component_lives(readings_df, maint, utc("2024-01-10 00:00:00")).orderBy("life_start").collect()
+    got = [(r.life_start.day, r.life_end.day, r.failed, r.current, r.life_hours) for r in lives]
+    # First reading (Jan 1) to the failure (Jan 3); the repair on Jan 3 starts a life that the replacement
+    # on Jan 4 ends without a failure; the replacement's life is still running at as_of.
+    assert got == [(1, 3, 1.0, False, 48.0), (3, 4, 0.0, False, 24.0), (4, 10, 0.0, True, 144.0)]
