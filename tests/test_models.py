@@ -151,3 +151,7 @@ def test_component_lives_from_a_maintenance_log(spark):
     # First reading (Jan 1) to the failure (Jan 3); the repair on Jan 3 starts a life that the replacement
     # on Jan 4 ends without a failure; the replacement's life is still running at as_of.
     assert got == [(1, 3, 1.0, False, 48.0), (3, 4, 0.0, False, 24.0), (4, 10, 0.0, True, 144.0)]
+    # One failure in 216 hours of exposure: too few for covariates, so the fleet's exponential rate is used.
+    life = models.remaining_life(readings_df, maint, utc("2024-01-10 00:00:00")).collect()
+    assert len(life) == 1 and life[0].method == "fleet_exponential"
+    assert life[0].remaining_hours == pytest.approx(216 * np.log(2))
