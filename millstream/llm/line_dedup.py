@@ -89,6 +89,8 @@ def remove_repeated_lines(documents: DataFrame, text: str = "text") -> DataFrame
     later = windows.join(repeated, "window").where("doc_id > first")
     seen = later.groupBy("doc_id").agg(F.collect_set("window").alias("_seen"))
     clean = F.pandas_udf(_clean, "binary").asNondeterministic()(F.col("_text"), F.col("_seen"))
-    whole = documents.select(F.struct(*[f"`{c}`" for c in columns]).alias("_row"), F.col("doc_id").alias("_id"), F.col(f"`{text}`").cast("binary").alias("_text"))
-    cleaned = whole.join(seen.withColumnRenamed("doc_id", "_id"), "_id", "left").select("_row", clean.cast("string").alias("_text"))
-    return cleaned.select(*[F.col("_text").alias(c) if c == text else F.col(f"_row.`{c}`") for c in columns])
+    others = F.struct("doc_id", *[f"`{c}`" for c in columns if c not in ("doc_id", text)]).alias("_others")
+    whole = documents.select(F.col("doc_id").alias("_id"), others, F.col(f"`{text}`").cast("binary").alias("_text"))
+    cleaned = whole.join(seen.withColumnRenamed("doc_id", "_id"), "_id", "left")
+    cleaned = cleaned.select("_others", clean.cast("string").alias("_text"))
+    return cleaned.select(*[F.col("_text").alias(c) if c == text else F.col(f"_others.`{c}`") for c in columns])
