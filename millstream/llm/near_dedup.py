@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +24,10 @@ MINIMA = BANDS * BAND_MINIMA
 # Pairs whose share of equal minima lies further below the similarity than this, six
 # standard deviations at 0.8, are not compared in full.
 SIGNATURE_MARGIN = 0.21
-# Members that the others of a bucket are compared with in the first round; four times as many in each later one.
+# Members that all others of a bucket are compared with first.
 PIVOTS = 4
+# Texts of each side that one task compares after that.
+BLOCK_TEXTS = 2048
 
 _random = np.random.default_rng(20240229)
 _FACTORS = _random.integers(0, 2**64, MINIMA, dtype=np.uint64) | np.uint64(1)
@@ -95,40 +98,82 @@ def _confirm(words: int, percent: int):
     return confirm
 
 
-def _links(documents: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame | None:
-    """Components of the documents that stand for ``sets``, over all links between them.
+def _compare_blocks(words: int, percent: int):
+    schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+
+    def compare(cell: pa.Table) -> pa.Table:
+        """Links between the asked texts and the others, one for each pair of a text and a component."""
+        held, asked = cell.filter(pc.invert(cell["asked"])), cell.filter(cell["asked"])
+        if not len(held) or not len(asked):
+            return schema.empty_table()
+        sets = [shingle_set(t.as_py(), words) for t in held["text"]]
+        sizes = np.array([len(s) for s in sets], dtype=np.int64)
+        shingles, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+        order = np.argsort(shingles, kind="stable")
+        shingles, owners = shingles[order], owners[order]
+        nodes, components = held["node"].to_numpy(), held["component"].to_numpy()
+        found = []
+        for node, component, text in zip(asked["node"].to_pylist(), asked["component"].to_pylist(), asked["text"]):
+            own = shingle_set(text.as_py(), words)
+            starts, ends = np.searchsorted(shingles, own), np.searchsorted(shingles, own, side="right")
+            both = np.bincount(np.concatenate([owners[i:j] for i, j in zip(starts, ends)]), minlength=len(sets))
+            linked = np.flatnonzero((100 * both >= percent * (len(own) + sizes - both)) & (components != component))
+            found += [(node, int(nodes[linked[i]])) for i in np.unique(components[linked], return_index=True)[1]]
+        return pa.table([pa.array(c, pa.int64()) for c in (zip(*found) if found else ((), ()))], schema=schema)
+
+    return compare
+
+
+def _split(members: DataFrame) -> DataFrame:
+    """``members`` of the buckets that hold more than one component."""
+    split = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return members.join(split.where("low < high").select("bucket"), "bucket")
+
+
+def _in_cells(members: DataFrame) -> DataFrame:
+    """Cells (bucket, i, j) in which each member outside its bucket's main component meets every member once."""
+    sizes = members.groupBy("bucket", "component").count().groupBy("bucket")
+    sizes = sizes.agg(F.max(F.struct("count", "component")).alias("main"), F.sum("count").alias("n"))
+    blocks = lambda n: F.ceil(n / BLOCK_TEXTS).cast("int")
+    placed = members.join(sizes, "bucket").select(
+        "bucket", "node", "component", "main", blocks(F.col("n") - F.col("main.count")).alias("rows"), blocks(F.col("n")).alias("columns")
+    )
+    own = lambda n: F.pmod(F.hash("node"), n)
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    held = placed.select("bucket", each("rows").alias("i"), own(F.col("columns")).alias("j"), "node", "component", F.lit(False).alias("asked"))
+    asked = placed.where("component != main.component")
+    asked = asked.select("bucket", own(F.col("rows")).alias("i"), each("columns").alias("j"), "node", "component", F.lit(True).alias("asked"))
+    return held.unionByName(asked)
+
+
+def _components(documents: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
+    """Components of the documents that stand for ``sets``, over the links between all that share a band.
 
-    The members of a bucket are compared with a few of them, the pivots, which
-    then leave the bucket. A bucket is done when its other members lie in one
-    component. So a large group of near copies needs few comparisons, while
-    members that are linked with no pivot meet all others in later rounds.
+    The members of a bucket are first compared with a few of them, the pivots,
+    which brings most of a large group of near copies into one component. Where
+    the rest of a bucket still lies in several components, the members outside
+    the largest are compared with all others, in blocks.
     """
     keys = [F.xxhash64(F.lit(i), F.substring("minima", 4 * BAND_MINIMA * i + 1, 4 * BAND_MINIMA)) for i in range(BANDS)]
-    buckets = sets.select("node", F.explode(F.array(*keys)).alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    members = stored(buckets.join(shared.select("bucket"), "bucket").withColumn("component", F.col("node")), "near-dedup")
+    buckets = sets.select("node", F.explode(F.array(*keys)).alias("bucket")).withColumn("component", F.col("node"))
+    members = stored(_split(buckets), "near-dedup")
     compared = sets.join(members.select("node").distinct(), "node")
     texts = stored(compared.join(documents.withColumnRenamed("doc_id", "node"), "node"), "near-dedup")
-    links, components, pivots = None, None, PIVOTS
-    while True:
-        split = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        members = stored(members.join(split.select("bucket"), "bucket"), "near-dedup")
-        if members.isEmpty():
-            return components
-        part = F.pmod(F.xxhash64("node"), F.lit(pivots))
-        chosen = members.groupBy("bucket", part.alias("part")).agg(F.min(F.struct("node", "component")).alias("pivot"))
-        chosen = chosen.select("bucket", "pivot")
-        pairs = (
-            members.join(chosen, "bucket").where("component != pivot.component")
-            .select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b")).distinct()
-        )
-        side = lambda end: texts.select(F.col("node").alias(end), F.col("text").alias(f"text_{end}"), F.col("minima").alias(f"minima_{end}"))
-        found = stored(pairs.join(side("b"), "b").join(side("a"), "a").mapInArrow(_confirm(words, percent), "a long, b long"), "near-dedup")
-        links = found if links is None else links.unionByName(found)
-        components = connected_components(links)
-        rest = members.join(chosen.select("bucket", F.col("pivot.node").alias("node")), ["bucket", "node"], "left_anti")
-        members = rest.drop("component").join(components, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
-        pivots *= 4
+
+    part = F.pmod(F.xxhash64("node"), F.lit(PIVOTS))
+    pivots = members.groupBy("bucket", part.alias("part")).agg(F.min("node").alias("pivot")).select("bucket", "pivot")
+    pairs = members.join(pivots, "bucket").where("node != pivot")
+    pairs = pairs.select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
+    side = lambda end: texts.select(*[F.col(c).alias(n) for c, n in (("node", end), ("text", f"text_{end}"), ("minima", f"minima_{end}"))])
+    links = pairs.join(side("b"), "b").join(side("a"), "a").mapInArrow(_confirm(words, percent), "a long, b long")
+    links = stored(links, "near-dedup")
+    components = connected_components(links)
+
+    rest = members.drop("component").join(pivots.withColumnRenamed("pivot", "node"), ["bucket", "node"], "left_anti")
+    rest = rest.join(components, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
+    cells = _in_cells(stored(_split(rest), "near-dedup")).join(texts.select("node", "text"), "node")
+    more = stored(cells.groupBy("bucket", "i", "j").applyInArrow(_compare_blocks(words, percent), "a long, b long"), "near-dedup")
+    return components if more.isEmpty() else connected_components(links.unionByName(more))
 
 
 def near_duplicates(documents: DataFrame, text: str = "text", words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
@@ -148,10 +193,8 @@ def near_duplicates(documents: DataFrame, text: str = "text", words: int = SHING
     described = stored(documents.mapInArrow(_describe(words), "doc_id long, n_shingles long, set_id binary, minima binary"), "near-dedup")
     sets = described.where("set_id is not null and doc_id is not null").groupBy("set_id")
     sets = stored(sets.agg(F.min("doc_id").alias("node"), F.any_value("minima").alias("minima")), "near-dedup")
-    components = _links(documents, sets.select("node", "minima"), words, percent)
-    named = sets.select("set_id", "node")
-    if components is not None:
-        named = named.join(components, "node", "left").select("set_id", F.coalesce("component", "node").alias("node"))
+    components = _components(documents, sets.select("node", "minima"), words, percent)
+    named = sets.join(components, "node", "left").select("set_id", F.coalesce("component", "node").alias("node"))
     return described.join(named, "set_id", "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("node", "doc_id")).alias("component_id")
     )

@@ -31,9 +31,10 @@ def changed(text, rng, count):
     return " ".join(words)
 
 
-@pytest.mark.parametrize("words, pivots", [(2, 4), (5, 4), (2, 1)])
-def test_components_are_those_of_all_pairs(spark, monkeypatch, words, pivots):
+@pytest.mark.parametrize("words, pivots, block", [(2, 4, 2048), (5, 4, 2048), (2, 1, 3)])
+def test_components_are_those_of_all_pairs(spark, monkeypatch, words, pivots, block):
     monkeypatch.setattr(near_dedup, "PIVOTS", pivots)
+    monkeypatch.setattr(near_dedup, "BLOCK_TEXTS", block)
     rng = random.Random(words)
     texts = {}
     for family in range(12):
