@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 # Vectors of an index and queries that one task holds.
 INDEXED_VECTORS, HELD_QUERIES = 4096, 4096
 LEVELS = 32
+# Share of the postings that a query takes before it first looks what is still possible.
+FIRST_SHARE = 0.2
 
 
 def scaled(vector: Column, factor: int = 256) -> Column:
@@ -21,10 +23,11 @@ def scaled(vector: Column, factor: int = 256) -> Column:
 class ImpactIndex:
     """Postings of each dimension in segments of similar value.
 
-    A query takes the segments in the order of their impact, its component
-    times the segment's value. What it has not seen of a vector can add no more
-    than the product of the lengths of the unseen parts. The search goes on
-    until this proves that few vectors can be among the best, and scores these.
+    A vector's score with a query is half their squared lengths less half the
+    square of their difference. So every posting takes something off the score
+    that its vector can still reach, and this is its impact. A query takes the
+    segments in the order of their impact, until this proves that few vectors can
+    be among the best, and scores these exactly.
     """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
@@ -43,28 +46,28 @@ class ImpactIndex:
         self.sizes = np.bincount(segment, minlength=d * LEVELS)
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.squares = (self.vectors**2).sum(axis=1)
+        self.usual_length = np.sqrt(np.median(self.squares))
 
     def possible(self, query: np.ndarray, k: int) -> np.ndarray:
         """Rows that can be among the ``k`` best, and perhaps others."""
-        n = len(self.ids)
-        impact = np.maximum(query[:, None] * self.low_edge, query[:, None] * self.high_edge).ravel()
+        n, length = len(self.ids), np.sqrt((query**2).sum())
+        # Lengths are evened out first, as the bound is tightest for equal ones.
+        scale = np.sqrt(max(self.usual_length, 1) / max(length, 1))
+        query, reach = query * scale, ((length * scale) ** 2 + self.squares / scale**2) / 2
+        away = lambda edge: np.abs(query[:, None] - edge / scale)
+        impact = np.maximum(away(self.low_edge), away(self.high_edge)).ravel()
         order = np.argsort(-impact)
-        order = order[(impact[order] > 0) & (self.sizes[order] > 0)]
-        seen = np.cumsum(self.sizes[order])
-        score, unseen, unasked = np.zeros(n), self.squares.copy(), np.full(n, (query**2).sum())
-        rows, begin, share = np.arange(n), 0, 4
-        while begin < len(order) and len(rows) > max(4 * k, n // 64):
-            end = max(begin + 1, int(np.searchsorted(seen, share * n)))
+        order = order[self.sizes[order] > 0]
+        seen, begin, share, rows = np.cumsum(self.sizes[order]), 0, FIRST_SHARE, np.arange(n)
+        while begin < len(order) and len(rows) > max(4 * k, n // 8):
+            end = max(begin + 1, int(np.searchsorted(seen, share * seen[-1])))
             taken = order[begin:end]
             sizes = self.sizes[taken]
             at = np.repeat(self.starts[taken] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-            row, value, asked = self.rows[at], self.values[at], np.repeat(query[taken // LEVELS], sizes)
-            score += np.bincount(row, asked * value, n)
-            unseen -= np.bincount(row, value**2, n)
-            unasked -= np.bincount(row, asked**2, n)
-            more = np.sqrt(np.maximum(unseen, 0) * np.maximum(unasked, 0)) + 1e-3
-            rows = np.flatnonzero(score + more >= np.partition(score - more, n - k)[n - k])
-            begin, share = end, share * 2
+            reach -= np.bincount(self.rows[at], (np.repeat(query[taken // LEVELS], sizes) - self.values[at] / scale) ** 2 / 2, n)
+            likely = np.argpartition(reach, n - k)[n - k :]
+            rows = np.flatnonzero(reach >= (self.vectors[likely] @ query).min() / scale - 1e-6 * max(1, reach.max()))
+            begin, share = end, share + (1 - share) / 3
         return rows
 
     def best(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
