@@ -24,13 +24,13 @@ BAD_TIMESTAMP = "bad_timestamp"
 BAD_VALUE = "bad_value"
 
 # Wire timestamps are UTC wall-clock text in this layout, or epoch milliseconds.
-WIRE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+WIRE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 WIRE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # Epoch milliseconds of 0001-01-01 00:00:00 and 9999-12-31 23:59:59.999 UTC.
 MIN_EPOCH_MILLIS = -62_135_596_800_000
 MAX_EPOCH_MILLIS = 253_402_300_799_999
 # A string value must hold a plain decimal number (optional sign, fraction and exponent).
-DECIMAL_TEXT_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 # Truncated values must fit a signed 64-bit integer: [-2^63, 2^63).
 LONG_LOWER = -9.223372036854775808e18
 LONG_UPPER = 9.223372036854775808e18
@@ -60,7 +60,12 @@ def decode_frame(df: DataFrame, body: str, carry: list[str]) -> DataFrame:
     names the columns to keep alongside.
     """
     text = F.col(body).cast("string")
-    parsed = df.select(*carry, F.try_parse_json(text).alias("_v"), text.rlike(r"^\s*\{").alias("_brace"))
+    # The parser ignores text after an object. Inside an array, before a last element, it cannot.
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
+    whole = (F.try_variant_get("_list", "$[1]", "string") == "end") & F.try_variant_get("_list", "$[2]", "variant").isNull()
+    parsed = df.select(*carry, listed.alias("_list"), text.rlike(r"^\s*\{").alias("_brace")).select(
+        *carry, F.when(whole, F.try_variant_get("_list", "$[0]", "variant")).alias("_v"), "_brace"
+    )
     fields = parsed.select(
         *carry,
         (F.col("_v").isNotNull() & F.col("_brace")).alias("_object"),

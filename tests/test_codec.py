@@ -136,3 +136,16 @@ def test_encode_readings_round_trips_the_archive(spark, scale):
     )
     got = back.select("event_id", "equipment_id", "sensor_type", "event_time", "value")
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_text_after_the_object_and_line_breaks_in_values_are_rejected(spark):
+    from millstream.operators.ingest import decode_readings
+
+    # Made-up bodies: one good reading, then the same with something after it, then a value ending in a line break.
+    good = '{"eventId":"e","equipmentId":"m","sensorType":"s","timestamp":"2024-01-01 00:00:00","value":"10.9"}'
+    bodies = [good, good + " \n", *[good + more for more in (" trailing", "2", "}", ",", ',"end"', "," + good, "]", '],["end"')],
+              good.replace("10.9", "10.9\\n")]
+    rows = [("t", 0, i, bytearray(b.encode())) for i, b in enumerate(bodies)]
+    decoded = decode_readings(spark.createDataFrame(rows, "topic string, partition int, offset long, value binary"))
+    reasons = [r.reject_reason for r in decoded.orderBy("kafka_offset").collect()]
+    assert reasons == [None, None] + ["malformed"] * 8 + ["bad_value"]
