@@ -65,3 +65,9 @@ def utc_text(ts) -> Column:
         F.to_json(F.struct(_col(ts).alias("t")), {"timestampFormat": "yyyy-MM-dd HH:mm:ss", "timeZone": "UTC"}),
         "$.t",
     )
+
+
+def seconds_of(duration: str) -> int:
+    """Seconds of a duration such as ``"30 seconds"`` or ``"1 day"``."""
+    n, unit = duration.split()
+    return int(n) * {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s")]

@@ -21,23 +21,6 @@ ENVELOPE = ["topic", "kafka_partition", "kafka_offset"]
 DECODED_COLUMNS = ENVELOPE + ["event_id", "equipment_id", "sensor_type", "event_time", "value", "reject_reason"]
 
 
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Rebalance a batch input that has fewer partitions than the cluster has cores.
-
-    Decoding is CPU-bound, so an input read in a few large splits (a single
-    Parquet row group is one task) would run on a few cores.  Inputs that are
-    already wide, as any large table is, pass through without a shuffle.
-    """
-    if df.isStreaming:
-        return df
-    try:
-        n = df.rdd.getNumPartitions()
-        target = df.sparkSession.sparkContext.defaultParallelism
-    except Exception:  # sessions without RDD access (Spark Connect) keep the input as it is
-        return df
-    return df.repartition(target) if n < target else df
-
-
 def decode_readings(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Decode every message: envelope columns, reading columns and ``reject_reason``.
 
@@ -48,7 +31,7 @@ def decode_readings(messages: DataFrame, keep: list[str] | None = None) -> DataF
     """
     extra = [F.col(c).alias(f"message_{c}") if c in ("value", "timestamp") else F.col(c) for c in (keep or [])]
     extra_names = [f"message_{c}" if c in ("value", "timestamp") else c for c in (keep or [])]
-    envelope = spread_for_cpu(messages).select(
+    envelope = messages.select(
         F.col("topic"),
         F.col("partition").alias("kafka_partition"),
         F.col("offset").alias("kafka_offset"),

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millstream.functions.time import floor_to, seconds_between, utc_date
-from millstream.operators.joins import bounded_broadcast
+from millstream.functions.time import floor_to, seconds_between, seconds_of, utc_date
 from millstream.schemas import KEY
 
 
@@ -88,7 +87,7 @@ def zscore_outliers(archive: DataFrame, threshold: float = 4.0) -> DataFrame:
     adaptive execution splits.
     """
     stats = archive.groupBy(*KEY).agg(F.avg("value").alias("_mean"), F.stddev_samp("value").alias("_sd"))
-    s = bounded_broadcast(stats.select(*[F.col(k).alias(f"_{k}") for k in KEY], "_mean", "_sd").where(F.col("_sd") > 0))
+    s = stats.select(*[F.col(k).alias(f"_{k}") for k in KEY], "_mean", "_sd").where(F.col("_sd") > 0)
     joined = archive.join(s, [archive[k] == s[f"_{k}"] for k in KEY])
     out = joined.where(F.abs(F.col("value") - F.col("_mean")) > F.lit(threshold) * F.col("_sd"))
     return out.select(
@@ -104,7 +103,6 @@ def zscore_outliers(archive: DataFrame, threshold: float = 4.0) -> DataFrame:
 
 def silent_sensors(roster: DataFrame, readings: DataFrame, as_of, quiet: str = "24 hours") -> DataFrame:
     """Fitted sensors of registered machines with no reading in the ``quiet`` period before ``as_of``."""
-    hours = int(quiet.split()[0])
     pairs = (
         roster.select("equipment_id", F.explode("sensors").alias("sensor_type"))
         .where(F.col("sensor_type").isNotNull())
@@ -114,7 +112,7 @@ def silent_sensors(roster: DataFrame, readings: DataFrame, as_of, quiet: str = "
         readings.where(F.col("event_time") < F.lit(as_of)).groupBy(*KEY).agg(F.max("event_time").alias("last_seen"))
     )
     joined = pairs.join(last, KEY, "left")
-    cutoff = F.lit(as_of) - F.expr(f"INTERVAL {hours} HOURS")
+    cutoff = F.lit(as_of) - F.expr(f"INTERVAL {seconds_of(quiet)} SECONDS")
     return joined.where(F.col("last_seen").isNull() | (F.col("last_seen") < cutoff))
 
 
@@ -141,7 +139,13 @@ def robust_baseline(readings: DataFrame, k: float = 3.0, checkpoint_every: int =
     every key has stopped, checkpointing the per-key state to cut lineage.
     """
     values = readings.select(*KEY, "value")
-    stats = [F.count(F.lit(1)).alias("n2"), F.avg("value").alias("m2"), F.stddev_pop("value").alias("s2")]
+    # The average of equal values can differ from them in the last bit, and would then reject them all.
+    equal = F.min("value") == F.max("value")
+    stats = [
+        F.count(F.lit(1)).alias("n2"),
+        F.when(equal, F.min("value")).otherwise(F.avg("value")).alias("m2"),
+        F.when(equal, F.lit(0.0)).otherwise(F.stddev_pop("value")).alias("s2"),
+    ]
     state = values.groupBy(*KEY).agg(*stats).select(
         *KEY,
         F.col("n2").alias("n"),
@@ -155,7 +159,7 @@ def robust_baseline(readings: DataFrame, k: float = 3.0, checkpoint_every: int =
     i = 0
     while state.where(~F.col("done")).limit(1).count() > 0:
         i += 1
-        active = bounded_broadcast(state.where(~F.col("done")).select(*[F.col(c).alias(f"_{c}") for c in KEY], "tests"))
+        active = state.where(~F.col("done")).select(*[F.col(c).alias(f"_{c}") for c in KEY], "tests")
         joined_values = values.join(active, [values[c] == active[f"_{c}"] for c in KEY])
         passes = F.forall("tests", lambda t: F.abs(F.col("value") - t["m"]) <= F.lit(k) * t["s"])
         nxt = joined_values.where(passes).groupBy(*KEY).agg(*stats)

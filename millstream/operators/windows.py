@@ -15,17 +15,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millstream.functions.numeric import truncated
-from millstream.functions.time import floor_to, seconds_between, utc_date
-from millstream.operators.joins import bounded_broadcast
+from millstream.functions.time import floor_to, seconds_between, seconds_of, utc_date
 from millstream.schemas import KEY
 
 
-def _seconds(duration: str) -> int:
-    n, unit = duration.split()
-    scale = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s")]
-    return int(n) * scale
-
-
 def sliding_totals(
     readings: DataFrame, length: str = "30 seconds", slide: str = "5 seconds", time_col: str = "event_time"
 ) -> DataFrame:
@@ -49,8 +42,8 @@ def sliding_totals(
 
 def current_window(readings: DataFrame, as_of, length: str = "30 seconds", slide: str = "5 seconds") -> DataFrame:
     """The window ending at ``as_of`` floored to the slide: per key with a reading in it, count and sum."""
-    end = floor_to(F.lit(as_of), _seconds(slide))
-    start = end - F.expr(f"INTERVAL {_seconds(length)} SECONDS")
+    end = floor_to(F.lit(as_of), seconds_of(slide))
+    start = end - F.expr(f"INTERVAL {seconds_of(length)} SECONDS")
     rows = readings.where((F.col("event_time") >= start) & (F.col("event_time") < end))
     return rows.groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("total_count"), F.sum(truncated("value")).alias("total_sum")
@@ -79,7 +72,7 @@ def current_window_keep_stale(
     key and slide (count, truncated sum); the per-key window ends are then
     joined to those slide rows only, never to the raw readings.
     """
-    L, S = _seconds(length), _seconds(slide)
+    L, S = seconds_of(length), seconds_of(slide)
     f = floor_to(F.lit(as_of), S)
     slots = (
         readings.where(F.col("event_time") < f)
@@ -91,7 +84,6 @@ def current_window_keep_stale(
         *[F.col(k).alias(f"_{k}") for k in KEY],
         F.least(f, F.col("_last_slot") + F.expr(f"INTERVAL {L} SECONDS")).alias("window_end"),
     ).withColumn("window_start", F.col("window_end") - F.expr(f"INTERVAL {L} SECONDS"))
-    ends = bounded_broadcast(ends)
     cond = [slots[k] == ends[f"_{k}"] for k in KEY]
     rows = slots.join(ends, cond).where(
         (F.col("_slot") >= F.col("window_start")) & (F.col("_slot") < F.col("window_end"))
@@ -130,7 +122,7 @@ def _with_gap_flags(buckets: DataFrame, gap_seconds: int) -> DataFrame:
 
 def activity_runs(readings: DataFrame, idle: str = "1 hour") -> DataFrame:
     """Runs of activity per key: a gap longer than ``idle`` starts a new run (a gap of exactly ``idle`` does not)."""
-    g = _seconds(idle)
+    g = seconds_of(idle)
     flagged = _with_gap_flags(_buckets(readings, g), g)
     w = Window.partitionBy(*KEY).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     runs = flagged.withColumn("_run", F.sum(F.col("_starts_run").cast("long")).over(w))
@@ -144,7 +136,7 @@ def activity_runs(readings: DataFrame, idle: str = "1 hour") -> DataFrame:
 
 def reporting_gaps(readings: DataFrame, idle: str = "1 hour") -> DataFrame:
     """Pairs of consecutive readings of a key more than ``idle`` apart: the boundaries between runs."""
-    g = _seconds(idle)
+    g = seconds_of(idle)
     flagged = _with_gap_flags(_buckets(readings, g), g)
     gaps = flagged.where(F.col("_prev_last").isNotNull() & F.col("_starts_run"))
     return gaps.select(
@@ -165,8 +157,8 @@ def late_readings(
     parallel aggregate, then a prefix maximum over the bounded bucket series)
     and within each bucket, so no task ever holds the whole stream.
     """
-    d = _seconds(delay)
-    b = _seconds(bucket)
+    d = seconds_of(delay)
+    b = seconds_of(bucket)
     order = [order_time, "topic", "kafka_partition", "kafka_offset"]
     rows = decoded.withColumn("_bucket", floor_to(order_time, b))
     # One shuffle by arrival bucket serves both levels: the running maximum inside each bucket

@@ -155,3 +155,11 @@ def test_component_lives_from_a_maintenance_log(spark):
     life = models.remaining_life(readings_df, maint, utc("2024-01-10 00:00:00")).collect()
     assert len(life) == 1 and life[0].method == "fleet_exponential"
     assert life[0].remaining_hours == pytest.approx(216 * np.log(2))
+
+
+def test_a_stuck_sensor_keeps_all_its_readings(spark):
+    from millstream.operators.quality import robust_baseline
+
+    rows = [("a", "s", 0.1)] * 3 + [("b", "s", 0.7)] * 10
+    found = robust_baseline(spark.createDataFrame(rows, "equipment_id string, sensor_type string, value double"))
+    assert sorted(map(tuple, found.collect())) == [("a", "s", 3, 0.1, 0.0, 1), ("b", "s", 10, 0.7, 0.0, 1)]
