@@ -4,8 +4,8 @@ A view row is keyed by ``(view_name, equipment_id, record_date, sensor_type)``.
 The store is partitioned by ``view_name`` and ``record_date``; an upsert
 rewrites only the partitions its rows touch (dynamic partition overwrite), so
 other dates are never read or written.  Within a key the latest version wins,
-where the version is an ordered list of columns, so applying the same writes
-again, or in another order, leaves the store unchanged.
+and of equal versions the one written last, so a recount with the same stamp
+replaces a row, and the same write applied again leaves the store unchanged.
 
 One writer at a time: the partition rewrite is not atomic across partitions.
 """
@@ -21,7 +21,6 @@ from millstream.session import checkpoint_root
 
 VIEW_COLUMNS = [f.name for f in VIEW_ROW.fields]
 DEFAULT_VERSION = ["updated_at", "total_count", "total_sum"]
-MAX_TOUCHED_PARTITIONS = 100_000
 
 
 def latest_versions(rows: DataFrame, version: list[str] | None = None, key: list[str] | None = None) -> DataFrame:
@@ -46,7 +45,7 @@ class ViewStore:
     def __init__(self, spark: SparkSession, path: str, version: list[str] | None = None):
         self.spark = spark
         self.path = path
-        self.version = version or DEFAULT_VERSION
+        self.version = version or ["updated_at"]
 
     def _exists(self) -> bool:
         try:
@@ -80,23 +79,14 @@ class ViewStore:
             updates.unpersist()
 
     def _merge(self, updates: DataFrame) -> None:
-        # The touched (view, date) partitions: a handful per batch, bounded by views x dates.
-        touched = updates.select("view_name", "record_date").distinct().limit(MAX_TOUCHED_PARTITIONS + 1).collect()
-        if not touched:
-            return
-        if len(touched) > MAX_TOUCHED_PARTITIONS:
-            raise ValueError("an upsert may touch at most %d view partitions" % MAX_TOUCHED_PARTITIONS)
-        merged = updates
+        merged = latest_versions(updates, self.version + [c for c in DEFAULT_VERSION if c not in self.version])
         if self._exists():
-            dates_by_view: dict[str, list] = {}
-            for r in touched:
-                dates_by_view.setdefault(r["view_name"], []).append(r["record_date"])
-            cond = None
-            for view, dates in dates_by_view.items():
-                c = (F.col("view_name") == view) & F.col("record_date").isin(dates)
-                cond = c if cond is None else cond | c
-            merged = self.read().where(cond).unionByName(updates)
-        merged = latest_versions(merged, self.version)
+            first, last = updates.agg(F.min("record_date"), F.max("record_date")).first()
+            touched = updates.select("view_name", "record_date").distinct()
+            held = self.read().where(F.col("record_date").between(first, last))
+            held = held.join(touched, ["view_name", "record_date"], "left_semi").select(*VIEW_COLUMNS)
+            both = held.withColumn("_written", F.lit(0)).unionByName(merged.withColumn("_written", F.lit(1)))
+            merged = latest_versions(both, self.version + ["_written"]).drop("_written")
         # Materialise before overwriting the partitions it was read from.
         checkpoint_root(self.spark)
         merged = merged.checkpoint(eager=True)

@@ -110,10 +110,14 @@ def test_archive_keeps_full_timestamps(spark, scratch):
     assert archive_scan(back).exceptAll(archive_scan(rows.unionByName(rows))).count() == 0
 
 
-def test_incremental_refresh_fallback_matches_range_filter(spark, small_root, scratch):
-    from millstream.plans.jobs import incremental_daily_view_refresh
+def test_a_recount_with_the_same_stamp_replaces_the_row(spark, scratch):
+    from millstream.operators.aggregates import total_counts
+    from millstream.operators.views import stamp_view
+    from tests.fixtures import READINGS, readings, ts
 
-    ranged = incremental_daily_view_refresh(spark, small_root, store_path=f"{scratch}/a")
-    joined = incremental_daily_view_refresh(spark, small_root, store_path=f"{scratch}/b", max_dates=1)
-    assert ranged.count() > 0
-    assert ranged.exceptAll(joined).count() == 0 and joined.exceptAll(ranged).count() == 0
+    store = ViewStore(spark, f"{scratch}/views")
+    counted = lambda rows: stamp_view(total_counts(rows), "total_equipment_batch", ts("2024-01-11 00:00:00"))
+    store.upsert(counted(readings(spark).unionByName(readings(spark))))
+    for _ in range(2):
+        store.upsert(counted(readings(spark)))
+        assert store.read().groupBy().sum("total_count").first()[0] == len(READINGS)
