@@ -1,0 +1,8 @@
+"""Equipment sensor telemetry on Apache Spark."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry this package's functions with them, so that executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -8,57 +8,71 @@ which case it resumes from that folder's checkpoints.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millstream.functions.time import iso_weekday, utc
 from millstream.operators import offsets
-from millstream.operators.models import apply_models, default_stages
+from millstream.operators.models import default_stages
 from millstream.plans.common import archive
-from millstream.schemas import ARCHIVE, ARCHIVE_COLUMNS, KEY
+from millstream.schemas import ARCHIVE_COLUMNS, KEY
 from millstream.session import job_folder
 from millstream.sources import changelog
 from millstream.sources.archive import read_archive
 from millstream.sources.tables import stream_table, table_path
 from millstream.sources.views import ViewStore
 from millstream.streaming import jobs as S
-from millstream.streaming.runs import expiring_runs_writer, read_runs
 from millstream.streaming.sources import message_source
 
 LIVE_AS_OF = utc("2025-03-24 00:00:00")
+FIRST_MESSAGE = (
+    "_group struct<event_id: string, own: struct<topic: string, kafka_partition: int, kafka_offset: long>>, "
+    "first struct<broker_time: timestamp, topic: string, kafka_partition: int, kafka_offset: long, event_id: string, "
+    "equipment_id: string, sensor_type: string, event_time: timestamp, value: double, day_of_week: int>"
+)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.schema(ARCHIVE).parquet(path).inputFiles()
-        return True
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return False
-        raise
+STARTS = "topic string, kafka_partition int, start_offset long"
 
 
-def _starts(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Start offsets resumed from the archive (historical folder plus what this job already appended).
+def start_offsets(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Where the job in ``out`` begins in each topic partition: after what the archive of ``root`` held at its first start.
 
-    One row per topic partition: collected once at start-up and used as a
-    broadcast filter (or as Kafka ``startingOffsets``).
+    They are saved in the job's folder and never change, whatever is archived
+    later; after a restart the checkpoints know how far each query has come.
     """
-    paths = [table_path(root, "reading_archive")]
-    if _exists(spark, f"{out}/archive"):
-        paths.append(f"{out}/archive")
-    resume = offsets.resume_offsets(read_archive(spark, *paths)).collect()
-    rows = [(r["topic"], r["kafka_partition"], r["until_offset"]) for r in resume]
-    return spark.createDataFrame(rows, "topic string, kafka_partition int, start_offset long")
-
-
-def archive_ingest_stream(spark: SparkSession, root: str, out: str | None = None,
-                          max_files_per_trigger: int | None = None, trigger: dict | None = None) -> DataFrame:
+    path = f"{out}/start_offsets"
+    saved = "starts array<struct<topic: string, kafka_partition: int, start_offset: long>>"
+    try:
+        rows = spark.read.schema(saved).json(path).collect()
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        rows = []
+    if not rows:
+        # One row per topic partition.
+        resume = offsets.resume_offsets(archive(spark, root)).collect()
+        starts = [(r["topic"], r["kafka_partition"], r["until_offset"]) for r in resume]
+        spark.createDataFrame([(starts,)], saved).coalesce(1).write.mode("overwrite").json(path)
+        rows = [(starts,)]
+    return spark.createDataFrame([tuple(s) for s in rows[0][0]], STARTS)
+
+
+def _messages(spark: SparkSession, root: str, starts: DataFrame | None, kafka_options: dict | None,
+              max_files_per_trigger: int | None) -> DataFrame:
+    """The broker log: Kafka from the start offsets on with ``kafka_options``, else the table of ``root``."""
+    first = [tuple(r) for r in starts.collect()] if kafka_options and starts is not None else None
+    return message_source(spark, root, kafka_options, first, max_files_per_trigger)
+
+
+def archive_ingest_stream(spark: SparkSession, root: str, out: str | None = None, kafka_options: dict | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Decode new broker messages, quarantine rejects and append readings to the archive; returns the appended rows."""
     out = out or job_folder(spark, "archive_ingest")
-    decoded = S.new_accepted_readings(message_source(spark, root, max_files_per_trigger=max_files_per_trigger),
-                                      _starts(spark, root, out))
-    S.await_all(S.ingest_to_archive(decoded, out, trigger))
+    starts = start_offsets(spark, root, out)
+    source = _messages(spark, root, starts, kafka_options, max_files_per_trigger)
+    S.await_all(S.ingest_to_archive(S.new_accepted_readings(source, starts), out))
     return read_archive(spark, f"{out}/archive")
 
 
@@ -67,95 +81,92 @@ def quarantined(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/quarantine").drop("batch_id")
 
 
-def _new_readings_stream(spark: SparkSession, root: str, out: str, max_files_per_trigger: int | None) -> DataFrame:
-    decoded = S.new_accepted_readings(message_source(spark, root, max_files_per_trigger=max_files_per_trigger),
-                                      _starts(spark, root, out))
-    return decoded.where(F.col("reject_reason").isNull())
+def _new_readings_stream(spark: SparkSession, root: str, out: str, kafka_options: dict | None,
+                         max_files_per_trigger: int | None) -> DataFrame:
+    starts = start_offsets(spark, root, out)
+    source = _messages(spark, root, starts, kafka_options, max_files_per_trigger)
+    return S.new_accepted_readings(source, starts).where(F.col("reject_reason").isNull())
 
 
 def live_total_view_job(spark: SparkSession, root: str, out: str | None = None, as_of=LIVE_AS_OF,
-                        max_files_per_trigger: int | None = None, trigger: dict | None = None) -> DataFrame:
+                        kafka_options: dict | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running totals of new readings upserted into the live totals view; returns the view."""
     out = out or job_folder(spark, "live_totals")
     store = ViewStore(spark, f"{out}/views")
-    readings = _new_readings_stream(spark, root, out, max_files_per_trigger)
-    S.await_all([S.live_totals_to_view(readings, store, f"{out}/_checkpoints/totals", as_of, trigger)])
+    readings = _new_readings_stream(spark, root, out, kafka_options, max_files_per_trigger)
+    S.await_all([S.live_totals_to_view(readings, store, f"{out}/_checkpoints/totals", as_of)])
     return store.read("total_equipment").select(
         "equipment_id", "record_date", "sensor_type", "total_count", "total_sum", "updated_at"
     )
 
 
 def live_window_view_job(spark: SparkSession, root: str, out: str | None = None, as_of=LIVE_AS_OF,
-                         max_files_per_trigger: int | None = None, trigger: dict | None = None) -> DataFrame:
+                         kafka_options: dict | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Sliding windows by arrival time; per key and day the latest window, upserted into the live window view."""
     out = out or job_folder(spark, "live_windows")
     store = S.window_view_store(spark, f"{out}/views")
-    readings = _new_readings_stream(spark, root, out, max_files_per_trigger)
-    S.await_all([S.live_windows_to_view(readings, store, f"{out}/_checkpoints/windows", as_of=as_of,
-                                        trigger=trigger)])
+    readings = _new_readings_stream(spark, root, out, kafka_options, max_files_per_trigger)
+    S.await_all([S.live_windows_to_view(readings, store, f"{out}/_checkpoints/windows", as_of=as_of)])
     return store.read("window_equipment").select(
         "equipment_id", "record_date", "sensor_type", "window_start", "window_end", "total_count", "total_sum"
     )
 
 
 def running_totals_stream(spark: SparkSession, root: str, out: str | None = None,
-                          max_files_per_trigger: int | None = None, trigger: dict | None = None) -> DataFrame:
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """The archive as a stream: per batch the cumulative totals of touched keys; returns each key's last row."""
     out = out or job_folder(spark, "running_totals")
     readings = stream_table(spark, root, "reading_archive", max_files_per_trigger)
-    S.await_all([S.running_totals_changelog(readings, f"{out}/changelog", f"{out}/_checkpoints/totals", trigger)])
-    return changelog.read_latest(spark, f"{out}/changelog", KEY)
+    S.await_all([S.running_totals_changelog(readings, f"{out}/changelog", f"{out}/_checkpoints/totals")])
+    return changelog.read_latest(
+        spark, f"{out}/changelog", KEY, "equipment_id string, sensor_type string, total_count long, total_sum long"
+    )
 
 
 def sliding_totals_event_time_watermark(spark: SparkSession, root: str, out: str | None = None,
-                                        max_files_per_trigger: int | None = None,
-                                        trigger: dict | None = None) -> DataFrame:
+                                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Event-time sliding windows of all accepted messages with a 30 s watermark; returns the closed windows."""
     out = out or job_folder(spark, "event_time_windows")
     msgs = message_source(spark, root, max_files_per_trigger=max_files_per_trigger)
     empty = spark.createDataFrame([], "topic string, kafka_partition int, start_offset long")
     readings = S.new_accepted_readings(msgs, empty).where(F.col("reject_reason").isNull())
-    S.await_all([S.event_time_windows(readings, f"{out}/windows", f"{out}/_checkpoints/windows", "30 seconds",
-                                      trigger)])
+    S.await_all([S.event_time_windows(readings, f"{out}/windows", f"{out}/_checkpoints/windows", "30 seconds")])
     return spark.read.parquet(f"{out}/windows")
 
 
 def expiring_totals_from_stream(spark: SparkSession, root: str, out: str | None = None,
-                                max_files_per_trigger: int | None = None, trigger: dict | None = None) -> DataFrame:
-    """Activity runs of the archive read as a stream with a 1 hour event-time idle timeout."""
+                                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Activity runs of the archive read as a stream: a pause of more than an hour ends a run."""
     out = out or job_folder(spark, "expiring_totals")
-    readings = stream_table(spark, root, "reading_archive", max_files_per_trigger).select(*KEY, "event_time", "value")
-    q = S._start(readings, "expiring_totals", f"{out}/_checkpoints/runs", trigger, "append",
-                 foreach_batch=expiring_runs_writer(f"{out}/runs", "1 hour", "1 hour"))
-    S.await_all([q])
-    return read_runs(spark, f"{out}/runs")
+    readings = stream_table(spark, root, "reading_archive", max_files_per_trigger)
+    S.await_all([S.runs_changelog(readings, f"{out}/runs", f"{out}/_checkpoints/runs")])
+    return S.read_runs(spark, f"{out}/runs")
 
 
-def telemetry_stream_app(spark: SparkSession, root: str, out: str | None = None,
-                         max_files_per_trigger: int | None = None, trigger: dict | None = None) -> DataFrame:
-    """The deployed application: one message stream feeding the archive, model stages and both live views.
+def telemetry_stream_app(spark: SparkSession, root: str, out: str | None = None, as_of=None,
+                         kafka_options: dict | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The deployed application on the messages that are there: archive, model scores and both live views.
 
-    The live views read the archive as a stream, so a reading reaches a view
-    only after it is archived.  Returns the live totals view after the run.
+    Runs ``run_pipeline`` until every query has worked off its input, then stops
+    it; the same folder goes on from there. Returns the live totals view. The
+    scored readings are in ``<out>/scored``.
     """
     out = out or job_folder(spark, "telemetry_app")
-    decoded = S.new_accepted_readings(message_source(spark, root, max_files_per_trigger=max_files_per_trigger),
-                                      _starts(spark, root, out))
-    S.await_all(S.ingest_to_archive(decoded, out, trigger))
-    archived = spark.readStream.schema(ARCHIVE).parquet(f"{out}/archive")
-    scored = apply_models(archived, default_stages(archive(spark, root)))
-    store = ViewStore(spark, f"{out}/views")
-    wstore = S.window_view_store(spark, f"{out}/views_windows")
-    S.await_all([
-        S.live_totals_to_view(scored, store, f"{out}/_checkpoints/totals", trigger=trigger),
-        S.live_windows_to_view(scored, wstore, f"{out}/_checkpoints/windows", time_col="event_time", trigger=trigger),
-    ])
-    return store.read("total_equipment")
+    starts = start_offsets(spark, root, out)
+    source = _messages(spark, root, starts, kafka_options, max_files_per_trigger)
+    stages = default_stages(archive(spark, root))
+    queries = S.run_pipeline(source, starts, out, stages, as_of, trigger={"processingTime": "0 seconds"})
+    try:
+        for q in queries:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    return ViewStore(spark, f"{out}/views").read("total_equipment")
 
 
 def stream_dedup_event_ids_from_stream(spark: SparkSession, root: str, out: str | None = None,
-                                       max_files_per_trigger: int | None = None,
-                                       trigger: dict | None = None) -> DataFrame:
+                                       max_files_per_trigger: int | None = None) -> DataFrame:
     """The broker log as a stream without producer retries: the first message of each event id."""
     out = out or job_folder(spark, "stream_dedup")
     msgs = message_source(spark, root, max_files_per_trigger=max_files_per_trigger)
@@ -163,6 +174,6 @@ def stream_dedup_event_ids_from_stream(spark: SparkSession, root: str, out: str
     accepted = S.new_accepted_readings(msgs, empty).where(F.col("reject_reason").isNull()).withColumn(
         "day_of_week", iso_weekday("event_time")
     )
-    S.await_all([S.first_messages_changelog(accepted, f"{out}/changelog", f"{out}/_checkpoints/first", trigger)])
-    latest = changelog.read_latest(spark, f"{out}/changelog", ["_group"])
+    S.await_all([S.first_messages_changelog(accepted, f"{out}/changelog", f"{out}/_checkpoints/first")])
+    latest = changelog.read_latest(spark, f"{out}/changelog", ["_group"], FIRST_MESSAGE)
     return latest.select("first.*").select(*ARCHIVE_COLUMNS)

@@ -78,7 +78,7 @@ def top_words_per_batch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def text_stream_stats_job(spark: SparkSession, root: str, out: str | None = None,
-                          max_files_per_trigger: int | None = None, trigger: dict | None = None) -> DataFrame:
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """The console demo as a stream: per 30 s batch, lines, length, words, distinct words, longest and top word.
 
     It also publishes each batch's word counts (sorted by falling count) and
@@ -86,8 +86,8 @@ def text_stream_stats_job(spark: SparkSession, root: str, out: str | None = None
     is ``text_stream_stats``.
     """
     out = out or job_folder(spark, "text_stream")
-    lines = console_source(spark, root, max_files_per_trigger=max_files_per_trigger)
-    S.await_all([S.text_batches(lines, out, f"{out}/_checkpoints/text", trigger=trigger)])
+    lines = console_source(spark, root, max_files_per_trigger)
+    S.await_all([S.text_batches(lines, out, f"{out}/_checkpoints/text")])
     return S.text_batch_outputs(spark, out)["stats"].select(
         "batch_start", "line_count", "total_length", "word_count", "distinct_words", "longest_word", "top_word"
     )

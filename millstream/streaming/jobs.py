@@ -27,21 +27,27 @@ from millstream.operators import views as V
 from millstream.operators.aggregates import sensor_totals
 from millstream.sources import changelog
 from millstream.sources.archive import archive_append
+from millstream.schemas import KEY
 from millstream.sources.views import ViewStore
+from millstream.streaming import keyed
 
 AVAILABLE_NOW = {"availableNow": True}
 
+RUN = (
+    "equipment_id string, sensor_type string, run_start timestamp, run_end timestamp, total_count long, "
+    "total_sum long, deleted boolean"
+)
+BATCH_WORDS = "batch_start timestamp, word string, word_count long"
+BATCH_STATS = (
+    "batch_start timestamp, line_count long, total_length long, word_count long, distinct_words long, "
+    "longest_word string, top_word string"
+)
 
-def await_all(queries: list[StreamingQuery], timeout_s: float = 900) -> None:
-    """Wait for ``availableNow`` queries to finish; stop and raise if one fails or runs too long."""
-    for q in queries:
-        q.awaitTermination(timeout_s)
+
+def await_all(queries: list[StreamingQuery]) -> None:
+    """Wait until ``availableNow`` queries have finished, however long that takes; raises if one fails."""
     for q in queries:
-        if q.isActive:
-            q.stop()
-            raise TimeoutError(f"stream query {q.name or q.id} did not finish in {timeout_s} s")
-        if q.exception() is not None:
-            raise RuntimeError(f"stream query {q.name or q.id} failed: {q.exception()}")
+        q.awaitTermination()
 
 
 def _start(df: DataFrame, name: str, checkpoint: str, trigger: dict | None, output_mode: str = "append",
@@ -110,24 +116,36 @@ def live_totals_to_view(readings: DataFrame, store: ViewStore, checkpoint: str,
 
 
 def live_windows_to_view(readings: DataFrame, store: ViewStore, checkpoint: str, time_col: str = "broker_time",
-                         delay: str = "10 minutes", as_of=None, trigger: dict | None = None) -> StreamingQuery:
-    """30 s / 5 s sliding totals per key; per key and day the latest window is kept in ``window_equipment``.
+                         as_of=None, trigger: dict | None = None) -> StreamingQuery:
+    """Per key and day, the last 30 s / 5 s window with readings, upserted into ``window_equipment``.
 
-    The view key has no window column, so the upsert's version is
-    ``window_end`` (then the count, which only grows while a window fills).
+    Readings may come in any order and at any age.
     """
-    wins = windows.sliding_totals(readings.withWatermark(time_col, delay), time_col=time_col)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         stamp = as_of if as_of is not None else F.current_timestamp()
         rows = V.stamp_view(batch.withColumn("record_date", utc_date("window_end")), V.WINDOW_VIEW, stamp)
         store.upsert(rows)
 
-    return _start(wins, "live_windows", checkpoint, trigger, "update", foreach_batch=upsert)
+    return _start(keyed.latest_windows(readings, time_col), "live_windows", checkpoint, trigger, "update",
+                  foreach_batch=upsert)
 
 
 def window_view_store(spark: SparkSession, path: str) -> ViewStore:
-    return ViewStore(spark, path, version=["window_end", "total_count", "total_sum", "updated_at"])
+    return ViewStore(spark, path, version=["window_end"])
+
+
+def runs_changelog(readings: DataFrame, path: str, checkpoint: str, idle: str = "1 hour",
+                   trigger: dict | None = None) -> StreamingQuery:
+    """Activity runs per key as a changelog: each batch's changed runs, and those that began elsewhere before."""
+    return _start(keyed.activity_runs(readings, idle), "activity_runs", checkpoint, trigger, "update",
+                  foreach_batch=changelog.batch_writer(path))
+
+
+def read_runs(spark: SparkSession, path: str) -> DataFrame:
+    """The current runs of a ``runs_changelog``."""
+    latest = changelog.read_latest(spark, path, KEY + ["run_start"], RUN)
+    return latest.where(~F.col("deleted")).drop("deleted")
 
 
 def running_totals_changelog(readings: DataFrame, path: str, checkpoint: str,
@@ -148,46 +166,42 @@ def event_time_windows(readings: DataFrame, path: str, checkpoint: str, delay: s
     return _start(wins, "event_time_windows", checkpoint, trigger, "append", sink_path=path)
 
 
-def text_batches(lines: DataFrame, out: str, checkpoint: str, seconds: int = 30, delay: str = "1 hour",
+def text_batches(lines: DataFrame, out: str, checkpoint: str, seconds: int = 30,
                  trigger: dict | None = None) -> StreamingQuery:
     """The console demo per ``seconds``-wide arrival batch: stats, word counts and the words without hello.
 
-    One windowed aggregate per (batch, word) carries everything; a marker
-    row per line (null word) gives the line count and total length.  In
-    update mode each micro-batch emits the new counts of the (batch, word)
-    pairs it changed; they are appended to ``<out>/counts`` and the batches
-    they touch are recomputed from the latest counts, so every output is
-    exact after every micro-batch, the newest batch included.  Outputs, one
-    ``batch_id`` partition per micro-batch (latest row per key wins):
-    ``<out>/stats`` (per batch), ``<out>/word_counts`` (per batch and word,
-    sorted by falling count) and ``<out>/filtered`` (the same without
-    ``hello``).  The watermark (``delay`` behind the newest line) lets the
-    state of old batches go.
+    Each micro-batch adds its own counts per (batch, word) to ``<out>/counts``,
+    partitioned by day; a null word stands for the lines and carries their
+    number and total length. The batches it touches are then summed up anew from
+    their days, so lines may arrive in any order and every output is exact after
+    every micro-batch. Outputs, one ``batch_id`` partition per micro-batch
+    (latest row per key wins): ``<out>/stats`` (per batch), ``<out>/word_counts``
+    (per batch and word, sorted by falling count) and ``<out>/filtered`` (the
+    same without ``hello``).
     """
-    rows = lines.withWatermark("received_at", delay).select(
-        F.window("received_at", f"{seconds} seconds").alias("w"),
-        F.explode(
-            F.concat(
-                F.array(F.struct(F.lit(None).cast("string").alias("word"), F.length("line").alias("len"))),
-                F.transform(line_words("line"), lambda x: F.struct(x.alias("word"), F.lit(0).alias("len"))),
-            )
-        ).alias("item"),
-    )
-    per_word = rows.groupBy("w", F.col("item.word").alias("word")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum("item.len").cast("long").alias("len")
-    )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        updates = batch.select(F.col("w.start").alias("batch_start"), "word", "n", "len")
-        changelog.write_batch(updates, f"{out}/counts", batch_id)
-        log = changelog.read_changelog(spark, f"{out}/counts").where(F.col("batch_id") <= batch_id)
-        touched = updates.select("batch_start").distinct()
+        rows = batch.select(
+            F.window("received_at", f"{seconds} seconds")["start"].alias("batch_start"),
+            F.explode(
+                F.concat(
+                    F.array(F.struct(F.lit(None).cast("string").alias("word"), F.length("line").alias("len"))),
+                    F.transform(line_words("line"), lambda x: F.struct(x.alias("word"), F.lit(0).alias("len"))),
+                )
+            ).alias("item"),
+        )
+        updates = rows.groupBy("batch_start", F.col("item.word").alias("word")).agg(
+            F.count(F.lit(1)).alias("n"), F.sum("item.len").cast("long").alias("len")
+        ).withColumn("day", utc_date("batch_start")).persist()
+        changelog.write_batch(updates, f"{out}/counts", batch_id, by=["day"])
+        first, last = updates.agg(F.min("day"), F.max("day")).first()
+        log = changelog.read_changelog(spark, f"{out}/counts", "batch_start timestamp, word string, n long, len long, day date")
+        log = log.where((F.col("batch_id") <= batch_id) & F.col("day").between(first, last))
         current = (
-            log.join(touched, "batch_start", "left_semi")
+            log.join(updates.select("batch_start").distinct(), "batch_start", "left_semi")
             .groupBy("batch_start", "word")
-            .agg(F.max(F.struct("batch_id", "n", "len")).alias("_r"))
-            .select("batch_start", "word", F.col("_r.n").alias("n"), F.col("_r.len").alias("len"))
+            .agg(F.sum("n").alias("n"), F.sum("len").alias("len"))
             .persist()
         )
         line_level = current.where(F.col("word").isNull()).select(
@@ -213,16 +227,18 @@ def text_batches(lines: DataFrame, out: str, checkpoint: str, seconds: int = 30,
                               batch_id)
         changelog.write_batch(T.filter_words(counts), f"{out}/filtered", batch_id)
         current.unpersist()
+        updates.unpersist()
 
-    return _start(per_word, "text_batches", checkpoint, trigger, "update", foreach_batch=publish)
+    return _start(lines, "text_batches", checkpoint, trigger, foreach_batch=publish)
 
 
 def text_batch_outputs(spark: SparkSession, out: str) -> dict[str, DataFrame]:
     """Current ``stats``, ``word_counts`` and ``filtered`` of a ``text_batches`` run under ``out``."""
+    latest = lambda name, key, schema: changelog.read_latest(spark, f"{out}/{name}", key, schema)
     return {
-        "stats": changelog.read_latest(spark, f"{out}/stats", ["batch_start"]),
-        "word_counts": changelog.read_latest(spark, f"{out}/word_counts", ["batch_start", "word"]),
-        "filtered": changelog.read_latest(spark, f"{out}/filtered", ["batch_start", "word"]),
+        "stats": latest("stats", ["batch_start"], BATCH_STATS),
+        "word_counts": latest("word_counts", ["batch_start", "word"], BATCH_WORDS),
+        "filtered": latest("filtered", ["batch_start", "word"], BATCH_WORDS),
     }
 
 
@@ -245,16 +261,15 @@ def first_messages_changelog(accepted: DataFrame, path: str, checkpoint: str,
                   foreach_batch=changelog.batch_writer(path))
 
 
-def run_pipeline(messages: DataFrame, starts: DataFrame, out: str, stages: list | None = None,
+def run_pipeline(messages: DataFrame, starts: DataFrame, out: str, stages: list | None = None, as_of=None,
                  trigger: dict | None = None) -> list[StreamingQuery]:
-    """Start the whole application on one message stream and return its running queries.
+    """Start the whole application on one message stream and return its running queries, sources first.
 
     Messages at or after ``starts`` are decoded; readings are archived and
-    rejects quarantined; the archive, read back as a stream, goes through
-    the model ``stages`` into the live totals and live window views.  The
-    live views read the archive, so a reading reaches them only once it is
-    archived.  With the default 5-second processing-time trigger all queries
-    run concurrently until stopped.
+    rejects quarantined; the archive, read back as a stream, goes through the
+    model ``stages`` into ``<out>/scored`` and feeds the live totals and live
+    window views, so a reading reaches these only once it is archived. With the default 5-second processing-time trigger all
+    queries run concurrently until stopped.
     """
     from millstream.operators.models import apply_models
     from millstream.schemas import ARCHIVE
@@ -266,7 +281,7 @@ def run_pipeline(messages: DataFrame, starts: DataFrame, out: str, stages: list
     scored = apply_models(archived, stages or [])
     totals = ViewStore(spark, f"{out}/views")
     wins = window_view_store(spark, f"{out}/views_windows")
-    queries.append(live_totals_to_view(scored, totals, f"{out}/_checkpoints/totals", trigger=trigger))
-    queries.append(live_windows_to_view(scored, wins, f"{out}/_checkpoints/windows", time_col="event_time",
-                                        trigger=trigger))
+    queries.append(_start(scored, "scored", f"{out}/_checkpoints/scored", trigger, sink_path=f"{out}/scored"))
+    queries.append(live_totals_to_view(archived, totals, f"{out}/_checkpoints/totals", as_of, trigger))
+    queries.append(live_windows_to_view(archived, wins, f"{out}/_checkpoints/windows", "event_time", as_of, trigger))
     return queries

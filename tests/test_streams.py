@@ -3,8 +3,10 @@
 import os
 import shutil
 
+import numpy as np
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from millstream.operators import text as T
@@ -14,9 +16,12 @@ from millstream.plans.archive_reports import sensor_totals
 from millstream.plans.common import archive
 from millstream.sources.changelog import read_changelog
 from millstream.streaming import jobs as S
-from millstream.streaming.sources import console_source
+from millstream.streaming.sources import console_source, message_source, starting_offsets_json
 from millstream.testing.compare import compare
-from millstream.plans.streams_sql import ARCHIVE_INGEST_STREAM_SQL, LIVE_TOTAL_VIEW_JOB_SQL
+from millstream.plans.archive_reports_sql import EXPIRING_TOTALS_SQL
+from millstream.plans.streams_sql import ARCHIVE_INGEST_STREAM_SQL, LIVE_TOTAL_VIEW_JOB_SQL, LIVE_WINDOW_VIEW_JOB_SQL
+from millstream.plans.text_reports import text_stream_stats_job
+from millstream.plans.text_reports_sql import TEXT_STREAM_STATS_JOB_SQL
 from tests.conftest import data_root
 
 
@@ -33,6 +38,18 @@ def _split(src_root, dst_root, table, order_col, parts, upto=None):
         os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
 
 
+def _shuffled(src_root, dst_root, table, parts, upto=None, seed=3):
+    """Write ``table`` as ``parts`` files that each hold rows of all times and offsets (only the first ``upto``)."""
+    t = pq.read_table(f"{src_root}/{table}.parquet")
+    t = t.take(np.random.default_rng(seed).permutation(t.num_rows))
+    os.makedirs(f"{dst_root}/{table}.parquet", exist_ok=True)
+    size = -(-t.num_rows // parts)
+    for i in range(parts if upto is None else upto):
+        path = f"{dst_root}/{table}.parquet/part-{i:03d}.parquet"
+        if not os.path.exists(path):
+            pq.write_table(t.slice(i * size, size), path)
+
+
 def _copy(src_root, dst_root, table):
     shutil.copy(f"{src_root}/{table}.parquet", f"{dst_root}/{table}.parquet")
 
@@ -71,7 +88,7 @@ def test_running_totals_over_many_batches(spark, scratch):
     _split(src, data, "reading_archive", "event_time", 5)
     out = f"{scratch}/job"
     latest = ST.running_totals_stream(spark, data, out=out, max_files_per_trigger=1)
-    assert read_changelog(spark, f"{out}/changelog").select("batch_id").distinct().count() == 5
+    assert read_changelog(spark, f"{out}/changelog", "equipment_id string").select("batch_id").distinct().count() == 5
     expected = sensor_totals(spark, src)
     assert latest.exceptAll(expected).count() == 0 and expected.exceptAll(latest).count() == 0
 
@@ -108,13 +125,12 @@ def test_text_batches_stream_equals_batch(spark, scratch):
 
 
 def test_run_pipeline_continuously(spark, scratch):
-    from millstream.plans.streams import _starts
+    from millstream.plans.streams import start_offsets
     from millstream.sources.views import ViewStore
-    from millstream.streaming.sources import message_source
 
     src = data_root("sf0.001")
     out = f"{scratch}/app"
-    queries = S.run_pipeline(message_source(spark, src), _starts(spark, src, out), out,
+    queries = S.run_pipeline(message_source(spark, src), start_offsets(spark, src, out), out,
                              trigger={"processingTime": "1 second"})
     try:
         for q in queries:
@@ -156,3 +172,67 @@ def test_late_reading_counts_in_totals_but_not_in_event_time_windows(spark, scra
     totals = ST.running_totals_stream(spark, f"{scratch}/data", out=f"{scratch}/rt", max_files_per_trigger=1)
     a_temp = totals.where("equipment_id = 'Equipment_A' and sensor_type = 'Temperature'").first()
     assert (a_temp.total_count, a_temp.total_sum) == (2, 15)
+
+
+@pytest.mark.parametrize("job, table, sql", [
+    (ST.archive_ingest_stream, "sensor_messages", ARCHIVE_INGEST_STREAM_SQL),
+    (ST.live_total_view_job, "sensor_messages", LIVE_TOTAL_VIEW_JOB_SQL),
+    (ST.live_window_view_job, "sensor_messages", LIVE_WINDOW_VIEW_JOB_SQL),
+    (ST.expiring_totals_from_stream, "reading_archive", EXPIRING_TOTALS_SQL),
+    (text_stream_stats_job, "console_lines", TEXT_STREAM_STATS_JOB_SQL),
+])
+def test_any_order_of_arrival_and_a_restart_give_the_batch_answer(spark, scratch, job, table, sql):
+    src, data = data_root("sf0.001"), f"{scratch}/data"
+    os.makedirs(data)
+    if table == "sensor_messages":
+        _copy(src, data, "reading_archive")
+    _shuffled(src, data, table, 4, upto=2)
+    job(spark, data, out=f"{scratch}/job", max_files_per_trigger=1)
+    _shuffled(src, data, table, 4)
+    assert compare(job(spark, data, out=f"{scratch}/job", max_files_per_trigger=1), sql, src) == []
+
+
+def test_an_archive_that_grows_while_the_job_is_stopped_changes_nothing(spark, scratch):
+    src, data = data_root("sf0.001"), f"{scratch}/data"
+    os.makedirs(f"{data}/reading_archive.parquet")
+    shutil.copy(f"{src}/reading_archive.parquet", f"{data}/reading_archive.parquet/part-0.parquet")
+    _shuffled(src, data, "sensor_messages", 4, upto=2)
+    ST.live_total_view_job(spark, data, out=f"{scratch}/job")
+    archived = ST.archive_ingest_stream(spark, src).coalesce(1).write
+    archived.parquet(f"{scratch}/more")
+    more = next(f for f in os.listdir(f"{scratch}/more") if f.endswith(".parquet"))
+    shutil.copy(f"{scratch}/more/{more}", f"{data}/reading_archive.parquet/part-1.parquet")
+    _shuffled(src, data, "sensor_messages", 4)
+    assert compare(ST.live_total_view_job(spark, data, out=f"{scratch}/job"), LIVE_TOTAL_VIEW_JOB_SQL, src) == []
+
+
+def test_rejects_come_after_a_stop_between_the_archive_and_the_quarantine(spark, scratch):
+    src, out = data_root("sf0.001"), f"{scratch}/job"
+    starts = ST.start_offsets(spark, src, out)
+    archive_query, side_query = S.ingest_to_archive(S.new_accepted_readings(message_source(spark, src), starts), out)
+    side_query.stop()
+    S.await_all([archive_query])
+    ST.archive_ingest_stream(spark, src, out=out)
+    whole = f"{scratch}/whole"
+    ST.archive_ingest_stream(spark, src, out=whole)
+    assert ST.quarantined(spark, out).count() == ST.quarantined(spark, whole).count() > 0
+
+
+def test_application_writes_scores_and_views_and_goes_on_after_a_restart(spark, scratch):
+    src, data, out = data_root("sf0.001"), f"{scratch}/data", f"{scratch}/app"
+    os.makedirs(data)
+    _copy(src, data, "reading_archive")
+    _shuffled(src, data, "sensor_messages", 3, upto=1)
+    ST.telemetry_stream_app(spark, data, out=out, as_of=ST.LIVE_AS_OF)
+    _shuffled(src, data, "sensor_messages", 3)
+    totals = ST.telemetry_stream_app(spark, data, out=out, as_of=ST.LIVE_AS_OF)
+    columns = ["equipment_id", "record_date", "sensor_type", "total_count", "total_sum", "updated_at"]
+    assert compare(totals.select(*columns), LIVE_TOTAL_VIEW_JOB_SQL, src) == []
+    scored = spark.read.parquet(f"{out}/scored")
+    assert scored.count() == totals.groupBy().sum("total_count").first()[0]
+    assert len(scored.columns) > len(archive(spark, src).columns)
+    assert S.window_view_store(spark, f"{out}/views_windows").read("window_equipment").count() > 0
+
+
+def test_kafka_starting_offsets():
+    assert starting_offsets_json([("a", 0, 5), ("a", 1, -2), ("b", 0, 7)]) == '{"a": {"0": 5, "1": -2}, "b": {"0": 7}}'
