@@ -7,6 +7,7 @@ folder per run unless a path is given) and returns what it wrote, read back.
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
 
 from pyspark import StorageLevel
@@ -28,6 +29,7 @@ from millstream.sources.views import ViewStore
 BATCH_AS_OF = utc("2025-03-24 02:00:00")
 REPLAY_START = utc("2025-03-10 00:00:00")
 REPLAY_END = utc("2025-03-11 00:00:00")
+VERSIONS = "written long, version string"
 BATCH_VIEW_COLUMNS = ["equipment_id", "record_date", "sensor_type", "total_count", "updated_at"]
 
 
@@ -63,35 +65,25 @@ def new_readings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incremental_daily_view_refresh(
-    spark: SparkSession, root: str, store_path: str | None = None, as_of=BATCH_AS_OF, max_dates: int = 10_000
+    spark: SparkSession, root: str, store_path: str | None = None, as_of=BATCH_AS_OF
 ) -> DataFrame:
     """Recount only the event days that new readings touch and upsert those days of the daily batch view.
 
-    The new readings are decoded once and kept for the run.  Up to
-    ``max_dates`` touched dates are collected and turned into
-    ``event_time`` ranges that the archive scan uses to skip row groups, or
-    whole directories when the archive is partitioned by event date; beyond
-    that the archive is semi-joined with the touched dates instead.
+    The new readings are decoded once and kept for the run. The archive scan
+    skips row groups outside their range of event times; within it, readings
+    are semi-joined with the touched dates.
     """
     store = _store(spark, store_path)
     fresh = new_readings(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         dates = fresh.select(utc_date("event_time").alias("record_date")).distinct()
-        few = [r[0] for r in dates.limit(max_dates + 1).collect()]
-        if not few:
+        first, last = dates.agg(F.min("record_date"), F.max("record_date")).first()
+        if first is None:
             return store.read(V.DAILY_BATCH_VIEW).limit(0).select(*BATCH_VIEW_COLUMNS)
-        old = archive(spark, root)
-        if len(few) <= max_dates:
-            in_days = None
-            for d in few:
-                start = dt.datetime.combine(d, dt.time(), tzinfo=dt.timezone.utc)
-                cond = (F.col("event_time") >= F.lit(start)) & (F.col("event_time") < F.lit(start + dt.timedelta(days=1)))
-                in_days = cond if in_days is None else in_days | cond
-            old = old.where(in_days)
-        else:
-            old = old.withColumn("record_date", utc_date("event_time")).join(dates, "record_date", "left_semi").drop(
-                "record_date"
-            )
+        day = lambda date: F.lit(dt.datetime.combine(date, dt.time(), tzinfo=dt.timezone.utc))
+        in_range = (F.col("event_time") >= day(first)) & (F.col("event_time") < day(last + dt.timedelta(days=1)))
+        old = archive(spark, root).where(in_range).withColumn("record_date", utc_date("event_time"))
+        old = old.join(dates, "record_date", "left_semi").drop("record_date")
         rows = V.stamp_view(agg.daily_counts(old.unionByName(fresh)), V.DAILY_BATCH_VIEW, as_of)
         store.upsert(rows)
         touched = store.read(V.DAILY_BATCH_VIEW).join(dates, "record_date", "left_semi")
@@ -145,21 +137,25 @@ def rebuild_archive_by_date(archive_rows: DataFrame, target: str, version: str |
     """Write a deduplicated copy of the archive partitioned by topic and event date, then switch to it.
 
     The copy goes to ``<target>/<version>``; only after that write has
-    committed is ``<target>/_current`` replaced with the version name, so
-    readers (``read_current_archive``) never see a half-written archive.
+    committed is its name added under ``<target>/_versions``, where readers
+    (``read_current_archive``) take the newest, so they always find a whole
+    archive. Older copies stay until someone deletes their folders.
     Identical rows archived twice collapse to one; rows differing in any
     column are all kept.  Rerunning gives the same archive.
     """
     spark = archive_rows.sparkSession
     version = version or uuid.uuid4().hex
     rows = archive_rows.select(*ARCHIVE_COLUMNS).distinct().withColumn("event_date", utc_date("event_time"))
+    # One task writes a date, or a part of a large one, so that files are few.
+    rows = rows.hint("rebalance", "topic", "event_date")
     rows.write.mode("overwrite").partitionBy("topic", "event_date").parquet(f"{target}/{version}")
-    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite").text(f"{target}/_current")
+    named = spark.createDataFrame([(time.time_ns(), version)], VERSIONS)
+    named.coalesce(1).write.mode("append").json(f"{target}/_versions")
     return read_current_archive(spark, target)
 
 
 def read_current_archive(spark: SparkSession, target: str) -> DataFrame:
-    version = spark.read.text(f"{target}/_current").first()[0]
+    version = spark.read.schema(VERSIONS).json(f"{target}/_versions").orderBy(F.desc("written")).first()["version"]
     schema = StructType(ARCHIVE.fields + [StructField("event_date", DateType())])
     return spark.read.schema(schema).parquet(f"{target}/{version}").select(*ARCHIVE_COLUMNS, "event_date")
 

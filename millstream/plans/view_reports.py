@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millstream.operators import views as V
+from millstream.session import job_folder
 from millstream.sources.tables import read_table
+from millstream.sources.views import ViewStore
 
 DASHBOARD_DATE = dt.date(2025, 3, 23)
 
@@ -19,8 +21,10 @@ def _views(spark: SparkSession, root: str) -> DataFrame:
 
 
 def view_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """The write log applied by primary key: latest version per view row."""
-    return _views(spark, root)
+    """The write log upserted by primary key into a view store; returns what the store holds."""
+    store = ViewStore(spark, job_folder(spark, "views"))
+    store.upsert(read_table(spark, root, "view_updates"))
+    return store.read()
 
 
 def view_by_date(spark: SparkSession, root: str) -> DataFrame:
