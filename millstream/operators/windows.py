@@ -68,28 +68,18 @@ def current_window_keep_stale(
     ``b + length - slide`` where ``b`` is the first slide boundary after
     ``t``; the shown window ends at ``min(F, b + length - slide)``.
 
-    Windows are whole slides, so readings are first reduced to one row per
-    key and slide (count, truncated sum); the per-key window ends are then
-    joined to those slide rows only, never to the raw readings.
+    The last reading of each key is found first; of all readings only those in
+    the keys' windows are then aggregated.
     """
     L, S = seconds_of(length), seconds_of(slide)
     f = floor_to(F.lit(as_of), S)
-    slots = (
-        readings.where(F.col("event_time") < f)
-        .groupBy(*KEY, floor_to("event_time", S).alias("_slot"))
-        .agg(F.count(F.lit(1)).alias("_n"), F.sum(truncated("value")).alias("_sum"))
-    )
-    last = slots.groupBy(*KEY).agg(F.max("_slot").alias("_last_slot"))
-    ends = last.select(
-        *[F.col(k).alias(f"_{k}") for k in KEY],
-        F.least(f, F.col("_last_slot") + F.expr(f"INTERVAL {L} SECONDS")).alias("window_end"),
-    ).withColumn("window_start", F.col("window_end") - F.expr(f"INTERVAL {L} SECONDS"))
-    cond = [slots[k] == ends[f"_{k}"] for k in KEY]
-    rows = slots.join(ends, cond).where(
-        (F.col("_slot") >= F.col("window_start")) & (F.col("_slot") < F.col("window_end"))
-    )
-    return rows.groupBy(*KEY, "window_start", "window_end").agg(
-        F.sum("_n").alias("total_count"), F.sum("_sum").alias("total_sum")
+    before = readings.where(F.col("event_time") < f).select(*KEY, "event_time", "value")
+    end = F.least(f, floor_to("last", S) + F.expr(f"INTERVAL {L} SECONDS"))
+    ends = before.groupBy(*KEY).agg(F.max("event_time").alias("last")).select(*KEY, end.alias("window_end"))
+    ends = ends.withColumn("window_start", F.col("window_end") - F.expr(f"INTERVAL {L} SECONDS"))
+    shown = (F.col("event_time") >= F.col("window_start")) & (F.col("event_time") < F.col("window_end"))
+    return before.join(ends, KEY).where(shown).groupBy(*KEY, "window_start", "window_end").agg(
+        F.count(F.lit(1)).alias("total_count"), F.sum(truncated("value")).alias("total_sum")
     ).select(
         "equipment_id",
         utc_date("window_end").alias("record_date"),
@@ -147,32 +137,28 @@ def reporting_gaps(readings: DataFrame, idle: str = "1 hour") -> DataFrame:
     )
 
 
-def late_readings(
-    decoded: DataFrame, delay: str = "30 seconds", order_time: str = "broker_time", bucket: str = "1 minute"
-) -> DataFrame:
+def late_readings(decoded: DataFrame, delay: str = "30 seconds", order_time: str = "broker_time") -> DataFrame:
     """Readings behind an event-time watermark: the greatest event time seen strictly before, minus ``delay``.
 
     Arrival order is ``(broker_time, topic, kafka_partition, kafka_offset)``.
-    The running maximum is computed in two levels: per arrival bucket (a
-    parallel aggregate, then a prefix maximum over the bounded bucket series)
-    and within each bucket, so no task ever holds the whole stream.
+    The running maximum is carried in levels: over the readings of a second of
+    arrival, the seconds of an hour and the hours, so no task holds more than one
+    second of the stream.
     """
     d = seconds_of(delay)
-    b = seconds_of(bucket)
     order = [order_time, "topic", "kafka_partition", "kafka_offset"]
-    rows = decoded.withColumn("_bucket", floor_to(order_time, b))
-    # One shuffle by arrival bucket serves both levels: the running maximum inside each bucket
-    # and each bucket's own maximum, from which the prefix over earlier buckets is built.
-    within = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy("_bucket")
-    rows = rows.withColumn("_within", F.max("event_time").over(within)).withColumn(
-        "_bucket_max", F.max("event_time").over(whole)
-    )
-    per_bucket = rows.groupBy("_bucket").agg(F.max("_bucket_max").alias("_bucket_max"))
-    prior = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = per_bucket.select("_bucket", F.max("_bucket_max").over(prior).alias("_before_bucket"))
-    rows = rows.join(prefix, "_bucket")
-    seen = F.greatest("_before_bucket", "_within")
+    rows = decoded.withColumn("_second", floor_to(order_time, 1))
+    before = lambda by, over: Window.partitionBy(*by).orderBy(*over).rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_within", F.max("event_time").over(before(["_second"], order)))
+    seconds = decoded.groupBy(floor_to(order_time, 1).alias("_second")).agg(F.max("event_time").alias("_max"))
+    seconds = seconds.withColumn("_hour", floor_to("_second", 3600))
+    hours = seconds.groupBy("_hour").agg(F.max("_max").alias("_max"))
+    hours = hours.select("_hour", F.max("_max").over(before([], ["_hour"])).alias("_before_hour"))
+    in_hour = F.max("_max").over(before(["_hour"], ["_second"]))
+    seconds = seconds.withColumn("_in_hour", in_hour).join(hours, "_hour")
+    prefix = seconds.select("_second", F.greatest("_before_hour", "_in_hour").alias("_before_second"))
+    rows = rows.join(prefix, "_second")
+    seen = F.greatest("_before_second", "_within")
     wm = seen - F.expr(f"INTERVAL {d} SECONDS")
     out = rows.withColumn("watermark", wm).where(F.col("event_time") < F.col("watermark"))
     return out.select(

@@ -153,8 +153,10 @@ def test_component_lives_from_a_maintenance_log(spark):
     assert got == [(1, 3, 1.0, False, 48.0), (3, 4, 0.0, False, 24.0), (4, 10, 0.0, True, 144.0)]
     # One failure in 216 hours of exposure: too few for covariates, so the fleet's exponential rate is used.
     life = models.remaining_life(readings_df, maint, utc("2024-01-10 00:00:00")).collect()
-    assert len(life) == 1 and life[0].method == "fleet_exponential"
-    assert life[0].remaining_hours == pytest.approx(216 * np.log(2))
+    assert len(life) == 1 and life[0].failures == 1
+    # One failure in this component's hours, and one more in the fleet's hours for each failure and a half.
+    hours = life[0].observed_hours
+    assert life[0].remaining_hours == pytest.approx((hours / 1.5 + hours) * (2**0.5 - 1))
 
 
 def test_a_stuck_sensor_keeps_all_its_readings(spark):
@@ -163,3 +165,22 @@ def test_a_stuck_sensor_keeps_all_its_readings(spark):
     rows = [("a", "s", 0.1)] * 3 + [("b", "s", 0.7)] * 10
     found = robust_baseline(spark.createDataFrame(rows, "equipment_id string, sensor_type string, value double"))
     assert sorted(map(tuple, found.collect())) == [("a", "s", 3, 0.1, 0.0, 1), ("b", "s", 10, 0.7, 0.0, 1)]
+
+
+@pytest.mark.parametrize("failures", [0, 1, 100])
+def test_remaining_life_with_any_number_of_failures(spark, failures):
+    from millstream.functions.time import utc
+
+    # Made-up machines: each runs from January; the first ones fail in February and are repaired, the last one is not.
+    count = 120
+    readings_df = spark.range(count).selectExpr(
+        "concat('M', id) equipment_id", "'s' sensor_type", "timestamp'2024-01-01 00:00:00' event_time", "1.0D value")
+    broken = [(f"M{i}", "s", utc("2024-02-01 00:00:00"), "inspect", True) for i in range(failures)]
+    repaired = [(m, s, utc("2024-02-02 00:00:00"), "repair", False) for m, s, *_ in broken[:-1]]
+    orders = spark.createDataFrame(
+        broken + repaired, "equipment_id string, sensor_type string, opened_at timestamp, action string, failure boolean")
+    life = {r.equipment_id: r for r in models.remaining_life(readings_df, orders, utc("2024-12-01 00:00:00")).collect()}
+    assert len(life) == count - (failures > 0) and f"M{failures - 1}" not in life
+    assert all(r.remaining_hours > 0 for r in life.values())
+    if failures == 100:
+        assert life["M0"].remaining_hours < life["M119"].remaining_hours < 24 * 365 * 3
