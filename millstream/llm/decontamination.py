@@ -107,15 +107,14 @@ def find_passages(documents: DataFrame, items: DataFrame, text: str = "text", wi
     for part in range(parts):
         of_part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
         shared = spark.sparkContext.broadcast([(i, bytes(t or b"")) for i, t in of_part.collect()])
-        found.append(F.pandas_udf(_searcher(shared, window), PASSAGES).asNondeterministic()(F.col(f"`{text}`").cast("binary")).alias(f"_part{part}"))
+        search = F.pandas_udf(_searcher(shared, window), PASSAGES).asNondeterministic()
+        found.append(search(F.col(f"`{text}`").cast("binary")).alias(f"_part{part}"))
     marked = documents.select(*columns, *found)
     if parts == 1:
         return marked.withColumnRenamed("_part0", "passages")
-    merged = lambda name: F.array_sort(F.array_distinct(F.concat(*[F.col(f"_part{p}.{name}") for p in range(parts)])))
-    return marked.select(
-        *columns,
-        F.struct(F.col("_part0.n_words"), merged("hit_words").alias("hit_words"), merged("item_ids").alias("item_ids")).alias("passages"),
-    )
+    every = lambda name: F.concat(*[F.col(f"_part{p}.{name}") for p in range(parts)])
+    merged = [F.array_sort(F.array_distinct(every(name))).alias(name) for name in ("hit_words", "item_ids")]
+    return marked.select(*columns, F.struct("_part0.n_words", *merged).alias("passages"))
 
 
 def remove_contaminated(documents: DataFrame, items: DataFrame, text: str = "text", window: int = WINDOW_WORDS) -> DataFrame:

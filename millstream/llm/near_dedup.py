@@ -61,7 +61,9 @@ def minima(shingles: np.ndarray) -> np.ndarray:
 
 
 def _describe(words: int):
-    schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.binary()), ("minima", pa.binary())])
+    schema = pa.schema(
+        [("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.binary()), ("minima", pa.binary())]
+    )
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -71,7 +73,8 @@ def _describe(words: int):
                 sizes.append(len(shingles))
                 names.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None)
                 signatures.append(minima(shingles).tobytes() if len(shingles) else None)
-            yield pa.record_batch([batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(names, pa.binary()), pa.array(signatures, pa.binary())], schema=schema)
+            columns = [pa.array(c, f.type) for c, f in zip((sizes, names, signatures), [*schema][1:])]
+            yield pa.record_batch([batch["doc_id"], *columns], schema=schema)
 
     return describe
 
@@ -136,13 +139,14 @@ def _in_cells(members: DataFrame) -> DataFrame:
     sizes = sizes.agg(F.max(F.struct("count", "component")).alias("main"), F.sum("count").alias("n"))
     blocks = lambda n: F.ceil(n / BLOCK_TEXTS).cast("int")
     placed = members.join(sizes, "bucket").select(
-        "bucket", "node", "component", "main", blocks(F.col("n") - F.col("main.count")).alias("rows"), blocks(F.col("n")).alias("columns")
+        "bucket", "node", "component", "main",
+        blocks(F.col("n") - F.col("main.count")).alias("rows"), blocks(F.col("n")).alias("columns"),
     )
     own = lambda n: F.pmod(F.hash("node"), n)
     each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    held = placed.select("bucket", each("rows").alias("i"), own(F.col("columns")).alias("j"), "node", "component", F.lit(False).alias("asked"))
-    asked = placed.where("component != main.component")
-    asked = asked.select("bucket", own(F.col("rows")).alias("i"), each("columns").alias("j"), "node", "component", F.lit(True).alias("asked"))
+    cell = lambda i, j, asked: ["bucket", i.alias("i"), j.alias("j"), "node", "component", F.lit(asked).alias("asked")]
+    held = placed.select(*cell(each("rows"), own(F.col("columns")), False))
+    asked = placed.where("component != main.component").select(*cell(own(F.col("rows")), each("columns"), True))
     return held.unionByName(asked)
 
 
@@ -164,7 +168,9 @@ def _components(documents: DataFrame, sets: DataFrame, words: int, percent: int)
     pivots = members.groupBy("bucket", part.alias("part")).agg(F.min("node").alias("pivot")).select("bucket", "pivot")
     pairs = members.join(pivots, "bucket").where("node != pivot")
     pairs = pairs.select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
-    side = lambda end: texts.select(*[F.col(c).alias(n) for c, n in (("node", end), ("text", f"text_{end}"), ("minima", f"minima_{end}"))])
+    side = lambda end: texts.select(
+        F.col("node").alias(end), F.col("text").alias(f"text_{end}"), F.col("minima").alias(f"minima_{end}")
+    )
     links = pairs.join(side("b"), "b").join(side("a"), "a").mapInArrow(_confirm(words, percent), "a long, b long")
     links = stored(links, "near-dedup")
     components = connected_components(links)
@@ -172,11 +178,14 @@ def _components(documents: DataFrame, sets: DataFrame, words: int, percent: int)
     rest = members.drop("component").join(pivots.withColumnRenamed("pivot", "node"), ["bucket", "node"], "left_anti")
     rest = rest.join(components, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
     cells = _in_cells(stored(_split(rest), "near-dedup")).join(texts.select("node", "text"), "node")
-    more = stored(cells.groupBy("bucket", "i", "j").applyInArrow(_compare_blocks(words, percent), "a long, b long"), "near-dedup")
+    more = cells.groupBy("bucket", "i", "j").applyInArrow(_compare_blocks(words, percent), "a long, b long")
+    more = stored(more, "near-dedup")
     return components if more.isEmpty() else connected_components(links.unionByName(more))
 
 
-def near_duplicates(documents: DataFrame, text: str = "text", words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
+def near_duplicates(
+    documents: DataFrame, text: str = "text", words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT
+) -> DataFrame:
     """doc_id, n_shingles and component_id of every row of ``documents``.
 
     Documents are linked if their sets of distinct word shingles share at least
@@ -190,7 +199,8 @@ def near_duplicates(documents: DataFrame, text: str = "text", words: int = SHING
     comparisons.
     """
     documents = documents.select("doc_id", F.col(f"`{text}`").cast("binary").alias("text"))
-    described = stored(documents.mapInArrow(_describe(words), "doc_id long, n_shingles long, set_id binary, minima binary"), "near-dedup")
+    described = documents.mapInArrow(_describe(words), "doc_id long, n_shingles long, set_id binary, minima binary")
+    described = stored(described, "near-dedup")
     sets = described.where("set_id is not null and doc_id is not null").groupBy("set_id")
     sets = stored(sets.agg(F.min("doc_id").alias("node"), F.any_value("minima").alias("minima")), "near-dedup")
     components = _components(documents, sets.select("node", "minima"), words, percent)
@@ -200,7 +210,9 @@ def near_duplicates(documents: DataFrame, text: str = "text", words: int = SHING
     )
 
 
-def keep_first(documents: DataFrame, text: str = "text", words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
+def keep_first(
+    documents: DataFrame, text: str = "text", words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT
+) -> DataFrame:
     """``documents`` without those that are near duplicates of one with a smaller doc_id in their component."""
     others = near_duplicates(documents, text, words, percent).where("component_id != doc_id").select("doc_id").distinct()
     return documents.join(others, "doc_id", "left_anti").select(*[f"`{c}`" for c in documents.columns])

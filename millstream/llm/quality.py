@@ -22,6 +22,8 @@ CHARACTERS = {
     "stops": b".,;:",
     "spaces": b" \t\n\r\x0b\x0c",
 }
+# About the share of each in ordinary prose.
+USUAL = (0.02, 0.01, 0.002, 0.02, 0.15)
 STATISTICS = [*CHARACTERS, "repeats", "distinct", "length"]
 
 
@@ -44,7 +46,9 @@ def text_statistics(text: Column) -> Column:
 def _measured(text: bytes) -> np.ndarray:
     words = text.split()
     n, w = len(text), len(words)
-    shares = [(n - len(text.translate(None, kind)) + usual * 200) / (n + 200) for kind, usual in zip(CHARACTERS.values(), (0.02, 0.01, 0.002, 0.02, 0.15))]
+    shares = [
+        (n - len(text.translate(None, kind)) + usual * 200) / (n + 200) for kind, usual in zip(CHARACTERS.values(), USUAL)
+    ]
     shares.append((sum(a == b for a, b in zip(words, words[1:])) + 0.2) / (w + 30))
     # The number of distinct words grows about as a power of the text's length.
     shares.append(min(0.99, (len(set(words)) + 30) / (w + 30) ** 0.9 / 2))

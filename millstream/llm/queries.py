@@ -15,7 +15,10 @@ def shard_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents over 16 equal shards by their id, with their places in the shard and their shards out of 17."""
     text = F.coalesce("text", F.lit("")).cast("binary")
     documents = read_table(spark, root, "documents").select(
-        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.lit("key").alias("law")
+        "doc_id",
+        (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("key").alias("law"),
     )
     placed = sharding.assign_shards(documents, "doc_id", dict.fromkeys(range(16), 1.0))
     placed = sharding.assign_shards(placed, "doc_id", dict.fromkeys(range(17), 1.0), into="grown_shard")
@@ -50,7 +53,9 @@ def score_quality(spark: SparkSession, root: str) -> DataFrame:
     """The quality score of every document, learned from the labels that are not held out."""
     documents = read_table(spark, root, "documents").select("doc_id", "text")
     scored = documents.select(
-        "doc_id", held_out(F.col("doc_id")).alias("held_out"), quality.quality_score(F.col("text"), quality_model(documents, root)).alias("score")
+        "doc_id",
+        held_out(F.col("doc_id")).alias("held_out"),
+        quality.quality_score(F.col("text"), quality_model(documents, root)).alias("score"),
     )
     return scored.withColumn("predicted", (F.col("score") >= quality.ACCEPTED).cast("int"))
 
@@ -103,7 +108,8 @@ def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 def search_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The five best matches, by inner product, of every fiftieth vector among all others."""
-    vectors = read_table(spark, root, "embeddings").select("vec_id", vector_search.scaled(F.col("embedding")).alias("vector"))
+    vectors = read_table(spark, root, "embeddings")
+    vectors = vectors.select("vec_id", vector_search.scaled(F.col("embedding")).alias("vector"))
     return vector_search.top_matches(vectors, vectors.where("vec_id % 50 = 0"))
 
 

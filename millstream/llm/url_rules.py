@@ -37,9 +37,9 @@ def alias_links(pages: DataFrame) -> DataFrame:
     pointed = F.array(target(CANONICAL), target(REFRESH))
     inside = lambda t: F.concat(F.lit("http://"), url_part(F.col("url"), 1), t)
     whole = F.transform(pointed, lambda t: F.when(t.contains("://"), t).when(t.startswith("/"), inside(t)))
+    others = F.filter(F.transform(whole, plain_address), lambda t: t != "")
     links = pages.where(url_part(F.col("url"), 1) != "").select(
-        F.col("url").alias("a"),
-        F.explode(F.array_append(F.filter(F.transform(whole, plain_address), lambda t: t != ""), plain_address(F.col("url")))).alias("b"),
+        F.col("url").alias("a"), F.explode(F.array_append(others, plain_address(F.col("url")))).alias("b")
     )
     return links.distinct()
 
@@ -55,7 +55,9 @@ def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     hosts = urls.select("host").distinct().select("host", F.explode(parents).alias("parent"))
     named = rules.select(
         F.col("host").alias("parent"),
-        F.struct(F.length(F.concat("host", "path")).alias("length"), F.concat("host", "path").alias("rule"), "path", "verdict").alias("of_host"),
+        F.struct(
+            F.length(F.concat("host", "path")).alias("length"), F.concat("host", "path").alias("rule"), "path", "verdict"
+        ).alias("of_host"),
     )
     of_hosts = hosts.join(named, "parent").groupBy("host").agg(F.collect_set("of_host").alias("_rules"))
     fitting = F.filter("_rules", lambda r: F.col("path").startswith(r["path"]))

@@ -21,6 +21,7 @@ from millstream.session import job_folder
 
 COPIED_BYTES = 1 << 20
 PAGE = "urn:page:"
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD = "record_id string, url string, record_type string, refers_to string, payload_digest string, payload_bytes long, payload binary"
 
 
@@ -47,7 +48,7 @@ def page_record(page_id: int | None, url: str | None, payload: bytes, refers_to:
     if url is not None:
         fields.append("WARC-Target-URI: " + re.sub(r"\s", lambda m: "%%%02X" % ord(m[0]), url))
     if refers_to is not None:
-        fields += [f"WARC-Refers-To: {name(refers_to)}", "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"]
+        fields += [f"WARC-Refers-To: {name(refers_to)}", f"WARC-Profile: {SAME_PAYLOAD}"]
     fields += ["Content-Type: application/http;msgtype=response", f"Content-Length: {len(block)}"]
     return "\r\n".join(fields).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
@@ -94,10 +95,12 @@ def read_member(data: bytes) -> tuple:
     http, _, payload = block[: int(fields["content-length"])].partition(b"\r\n\r\n")
     kind, refers_to = fields["warc-type"], fields.get("warc-refers-to")
     if kind == "revisit":
-        digest, length, payload = fields["warc-payload-digest"].removeprefix("sha1:"), int(re.search(rb"Content-Length: (\d+)", http)[1]), None
+        digest, payload = fields["warc-payload-digest"].removeprefix("sha1:"), None
+        length = int(re.search(rb"Content-Length: (\d+)", http)[1])
     else:
         digest, length = payload_digest(payload), len(payload)
-    return fields["warc-record-id"].strip("<>"), fields.get("warc-target-uri"), kind, refers_to and refers_to.strip("<>"), digest, length, payload
+    record_id, refers_to = fields["warc-record-id"].strip("<>"), refers_to and refers_to.strip("<>")
+    return record_id, fields.get("warc-target-uri"), kind, refers_to, digest, length, payload
 
 
 def with_revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
@@ -109,7 +112,8 @@ def with_revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     payload = F.coalesce("html", F.lit("")).cast("binary")
     whole = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("content"))
     small = whole.where(F.octet_length("payload") >= least_bytes).select("page_id", "content")
-    kept = small.groupBy("content").agg(F.max("page_id").alias("refers_to"), F.min("page_id").alias("least")).where("least < refers_to")
+    kept = small.groupBy("content").agg(F.max("page_id").alias("refers_to"), F.min("page_id").alias("least"))
+    kept = kept.where("least < refers_to")
     revisits = small.join(kept, "content").where("page_id < refers_to").select("page_id", "content", "refers_to").distinct()
     return whole.join(revisits, ["page_id", "content"], "left").select("page_id", "url", "payload", "refers_to")
 
@@ -181,7 +185,8 @@ def read_archives(archives: DataFrame) -> DataFrame:
     Digest and length of a response are those of the payload read; a revisit
     has no payload and gives those in its header.
     """
-    schema = pa.schema([(n, {"string": pa.string(), "long": pa.int64(), "binary": pa.binary()}[t]) for n, t in map(str.split, RECORD.split(", "))])
+    kinds = {"string": pa.string(), "long": pa.int64(), "binary": pa.binary()}
+    schema = pa.schema([(name, kinds[kind]) for name, kind in map(str.split, RECORD.split(", "))])
 
     def rows(records: list[tuple]) -> pa.RecordBatch:
         return pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*records), schema)], schema=schema)
