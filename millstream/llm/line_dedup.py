@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -18,6 +17,8 @@ WINDOW_LINES = 3
 LINE_WORDS = 16
 # Repeated passages of fewer words, such as headings, greetings and stock phrases, stay.
 LEAST_WORDS = 30
+# Texts that a task turns into lines at a time.
+HELD_TEXTS = 500
 
 _LINE = re.compile(rb"\s*(?:\S*[^\s.!?][ \t]++){0,%d}\S++\s*" % (LINE_WORDS - 1))
 
@@ -61,13 +62,18 @@ def without_repeats(text: bytes | None, seen: set[int]) -> bytes | None:
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        windows = [list(set(window_hashes(split_lines(t.as_py() or b"")))) for t in batch["text"]]
-        yield pa.record_batch([batch["doc_id"], pa.array(windows, pa.list_(pa.int64()))], names=["doc_id", "windows"])
+        for part in (batch.slice(i, HELD_TEXTS) for i in range(0, len(batch), HELD_TEXTS)):
+            windows = [list(set(window_hashes(split_lines(t.as_py() or b"")))) for t in part["text"]]
+            yield pa.record_batch([part["doc_id"], pa.array(windows, pa.list_(pa.int64()))], names=["doc_id", "windows"])
 
 
-def _clean(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+def _clean(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     for texts, seen in batches:
-        yield pd.Series([without_repeats(t, set(s) if s is not None else set()) for t, s in zip(texts, seen)], dtype=object)
+        parts = [pa.array([], pa.binary())]
+        for i in range(0, len(texts), HELD_TEXTS):
+            pairs = zip(texts[i : i + HELD_TEXTS], seen[i : i + HELD_TEXTS])
+            parts.append(pa.array([without_repeats(t.as_py(), set(s.as_py() or ())) for t, s in pairs], pa.binary()))
+        yield pa.concat_arrays(parts)
 
 
 def remove_repeated_lines(documents: DataFrame, text: str = "text") -> DataFrame:
@@ -88,7 +94,7 @@ def remove_repeated_lines(documents: DataFrame, text: str = "text") -> DataFrame
     repeated = windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     later = windows.join(repeated, "window").where("doc_id > first")
     seen = later.groupBy("doc_id").agg(F.collect_set("window").alias("_seen"))
-    clean = F.pandas_udf(_clean, "binary").asNondeterministic()(F.col("_text"), F.col("_seen"))
+    clean = F.arrow_udf(_clean, "binary").asNondeterministic()(F.col("_text"), F.col("_seen"))
     others = F.struct("doc_id", *[f"`{c}`" for c in columns if c not in ("doc_id", text)]).alias("_others")
     whole = documents.select(F.col("doc_id").alias("_id"), others, F.col(f"`{text}`").cast("binary").alias("_text"))
     cleaned = whole.join(seen.withColumnRenamed("doc_id", "_id"), "_id", "left")
