@@ -120,8 +120,8 @@ def replay_readings_to_topic(
     """Republish the archived readings of ``[start, end)`` as unkeyed wire messages.
 
     With ``kafka_options`` (``kafka.bootstrap.servers``, ``topic``) the
-    messages go to Kafka; enable ``kafka.enable.idempotence`` so producer
-    retries add nothing.  Otherwise a folder stands in for the topic and is
+    messages go to Kafka; consumers can drop those that a retry sends again
+    by their ``eventId``.  Otherwise a folder stands in for the topic and is
     replaced as a whole, so a retried replay leaves one copy of each message.
     """
     rows = agg.filter_time_range(archive(spark, root), start, end)

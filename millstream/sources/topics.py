@@ -12,9 +12,9 @@ def publish_readings(readings: DataFrame, kafka_options: dict | None = None, pat
                      checkpoint: str | None = None, trigger: dict | None = None) -> StreamingQuery | None:
     """Write readings (a table or a stream) as unkeyed JSON messages.
 
-    With ``kafka_options`` (``kafka.bootstrap.servers``, ``topic``; set
-    ``kafka.enable.idempotence`` so producer retries add nothing) the
-    messages go to Kafka; otherwise to Parquet under ``path``.  A batch
+    With ``kafka_options`` (``kafka.bootstrap.servers``, ``topic``) the messages
+    go to Kafka, where a task that Spark runs again sends its messages again:
+    consumers can drop repeats by ``eventId``, which stays the same. Otherwise to Parquet under ``path``.  A batch
     write replaces the folder; a stream appends through a file sink whose
     commit log keeps re-run batches from adding messages twice.
     """
