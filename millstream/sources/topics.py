@@ -14,9 +14,10 @@ def publish_readings(readings: DataFrame, kafka_options: dict | None = None, pat
 
     With ``kafka_options`` (``kafka.bootstrap.servers``, ``topic``) the messages
     go to Kafka, where a task that Spark runs again sends its messages again:
-    consumers can drop repeats by ``eventId``, which stays the same. Otherwise to Parquet under ``path``.  A batch
-    write replaces the folder; a stream appends through a file sink whose
-    commit log keeps re-run batches from adding messages twice.
+    consumers can drop repeats by ``eventId``, which stays the same. Otherwise
+    they go to Parquet under ``path``. A batch write replaces the folder; a stream
+    appends through a file sink whose commit log keeps re-run batches from adding
+    messages twice.
     """
     msgs = encode_readings(readings).select("value")
     if not readings.isStreaming:
