@@ -28,6 +28,25 @@ def sensor_totals(readings: DataFrame) -> DataFrame:
     )
 
 
+def merged_totals(archive: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Per key, the readings of the archive and those that came after it, with their total and average.
+
+    Rows archived twice by a replay count once; fresh messages all count.
+    """
+    columns = ["topic", "kafka_partition", "kafka_offset", *KEY, "event_time", "value"]
+    archived = archive.select(*columns).distinct().withColumn("_live", F.lit(False))
+    both = archived.unionByName(fresh.select(*columns, F.lit(True).alias("_live")))
+    totals = both.groupBy(*KEY).agg(
+        F.count_if(~F.col("_live")).alias("batch_count"),
+        F.count_if("_live").alias("live_count"),
+        F.count(F.lit(1)).alias("total_count"),
+        F.sum(truncated("value")).alias("total_sum"),
+        F.max("event_time").alias("last_event_time"),
+    )
+    average = half_up_average("total_sum", "total_count").alias("average")
+    return totals.select(*KEY, "batch_count", "live_count", "total_count", "total_sum", average, "last_event_time")
+
+
 def sensor_value_stats(readings: DataFrame) -> DataFrame:
     """Count, min, max, mean and sample standard deviation of raw values per key."""
     return readings.groupBy(*KEY).agg(

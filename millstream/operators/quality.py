@@ -51,15 +51,17 @@ def duplicate_event_ids(accepted: DataFrame) -> DataFrame:
     )
 
 
-def first_per_event_id(accepted: DataFrame, columns: list[str]) -> DataFrame:
-    """Keep the first message of each non-null event_id in (broker_time, topic, partition, offset) order.
+ARRIVAL = ["broker_time", "topic", "kafka_partition", "kafka_offset"]
+
+
+def first_per_event_id(accepted: DataFrame, columns: list[str], order: list[str] = ARRIVAL) -> DataFrame:
+    """Keep the first message of each non-null event_id in the given order.
 
     Messages without an event_id all pass: each is its own group, keyed by
-    its broker position (messages are unique per topic, partition and
-    offset).  One aggregate with partial aggregation does both, so the log
-    is read and decoded once.  ``columns`` are the output columns.
+    its broker position, so only copies of one message collapse.  One
+    aggregate with partial aggregation does both, so the log is read and
+    decoded once.  ``columns`` are the output columns.
     """
-    order = ["broker_time", "topic", "kafka_partition", "kafka_offset"]
     rest = [c for c in columns if c not in order and c != "event_id"]
     own_group = F.when(F.col("event_id").isNull(), F.struct("topic", "kafka_partition", "kafka_offset"))
     return (
@@ -187,6 +189,30 @@ def robust_baseline(readings: DataFrame, k: float = 3.0, checkpoint_every: int =
     )
 
 
+def drift_alerts(readings: DataFrame, baseline: DataFrame, k: float = 3.0, hours: int = 2) -> DataFrame:
+    """Per key and UTC hour with readings, for how many hours in a row the mean has been off the baseline.
+
+    An hour has drifted when its mean lies more than ``k`` baseline deviations
+    from the baseline mean; a key whose baseline has no deviation never drifts.
+    An hour without readings ends the run. ``alert`` is set from ``hours``
+    drifted hours in a row on.
+    """
+    means = readings.groupBy(*KEY, floor_to("event_time", 3600).alias("hour_start")).agg(F.avg("value").alias("mean_value"))
+    off = F.abs(F.col("mean_value") - F.col("baseline_mean")) > k * F.col("baseline_stddev")
+    units = means.join(baseline.select(*KEY, "baseline_mean", "baseline_stddev"), KEY).withColumns(
+        {"_drifted": (F.col("baseline_stddev") > 0) & off, "_hour": F.unix_seconds("hour_start") / 3600}
+    )
+    by_hour = Window.partitionBy(*KEY).orderBy("hour_start")
+    goes_on = F.lag("_drifted").over(by_hour) & (F.lag("_hour").over(by_hour) == F.col("_hour") - 1)
+    began = F.when(F.col("_drifted") & ~F.coalesce(goes_on, F.lit(False)), F.col("_hour"))
+    runs = units.withColumn("_began", began).withColumn("_began", F.last("_began", ignorenulls=True).over(by_hour))
+    length = F.when(F.col("_drifted"), F.col("_hour") - F.col("_began") + 1).otherwise(0).cast("long")
+    return runs.withColumn("drifted_hours", length).select(
+        *KEY, "hour_start", "mean_value", "baseline_mean", "baseline_stddev", "drifted_hours",
+        (F.col("drifted_hours") >= hours).alias("alert"),
+    )
+
+
 # Characters stripped from both ends of a tag before comparing spellings: space, no-break space, tab.
 TAG_PADDING = " \u00a0\t"
 

@@ -59,7 +59,7 @@ def batch_daily_view_job(spark: SparkSession, root: str, store_path: str | None
 
 def new_readings(spark: SparkSession, root: str) -> DataFrame:
     """Accepted messages at or after the offsets resumed from the archive, in archive row form."""
-    starts = offsets.start_offsets(messages(spark, root), archive(spark, root))
+    starts = offsets.resume_offsets(archive(spark, root)).withColumnRenamed("until_offset", "start_offset")
     fresh = ingest.from_start_offsets(messages(spark, root), starts)
     return ingest.attach_provenance(ingest.decode_readings(fresh))
 

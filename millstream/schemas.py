@@ -103,6 +103,12 @@ MAINTENANCE = StructType(
     ]
 )
 
+# Work orders of the earlier maintenance system.
+SERVICE_ORDER = StructType(
+    [f for f in MAINTENANCE.fields if f.name != "note"]
+    + [StructField("load_pct", DoubleType()), StructField("part_origin", StringType())]
+)
+
 DOCUMENT = StructType(
     [
         StructField("doc_id", LongType()),
@@ -120,5 +126,6 @@ TABLE_SCHEMAS = {
     "view_updates": VIEW_ROW,
     "console_lines": CONSOLE_LINE,
     "maintenance_log": MAINTENANCE,
+    "service_history": SERVICE_ORDER,
     "documents": DOCUMENT,
 }

@@ -21,6 +21,7 @@ TABLES = [
     "view_updates",
     "console_lines",
     "maintenance_log",
+    "service_history",
     "documents",
 ]
 
