@@ -13,21 +13,31 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from millstream.plans import archive_reports, jobs, message_reports, models, streams, text_reports, view_reports
+from millstream.plans import (
+    archive_reports,
+    fleet_reports,
+    jobs,
+    message_reports,
+    models,
+    service_reports,
+    streams,
+    text_reports,
+    view_reports,
+)
 from millstream.session import build_session
 
-JOB_MODULES = [archive_reports, message_reports, view_reports, text_reports, jobs, streams, models]
+JOB_MODULES = [archive_reports, message_reports, view_reports, text_reports, fleet_reports, service_reports, jobs, streams, models]
 
 
 def available_jobs() -> dict:
-    """Public functions of the plan modules whose signature starts with ``(spark, root)``."""
+    """Public functions of the plan modules that need no more than ``(spark, root)``."""
     found = {}
     for module in JOB_MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "root"]:
+            needed = [p.name for p in inspect.signature(fn).parameters.values() if p.default is inspect.Parameter.empty]
+            if needed == ["spark", "root"]:
                 found[name] = fn
     return found
 

@@ -8,22 +8,28 @@ which case it resumes from that folder's checkpoints.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import Row, StructType
 
 from millstream.functions.time import iso_weekday, utc
-from millstream.operators import offsets
-from millstream.operators.models import default_stages
+from millstream.operators import ingest, offsets
+from millstream.operators.models import ZScoreStage
+from millstream.operators.quality import robust_baseline
 from millstream.plans.common import archive
-from millstream.schemas import ARCHIVE_COLUMNS, KEY
+from millstream.schemas import ARCHIVE, ARCHIVE_COLUMNS, KEY
 from millstream.session import job_folder
 from millstream.sources import changelog
 from millstream.sources.archive import read_archive
 from millstream.sources.tables import stream_table, table_path
 from millstream.sources.views import ViewStore
 from millstream.streaming import jobs as S
-from millstream.streaming.sources import message_source
+from millstream.streaming.sources import message_source, message_table
 
 LIVE_AS_OF = utc("2025-03-24 00:00:00")
 FIRST_MESSAGE = (
@@ -34,6 +40,23 @@ FIRST_MESSAGE = (
 
 
 STARTS = "topic string, kafka_partition int, start_offset long"
+REJECTED = "topic string, kafka_partition int, kafka_offset long, broker_time timestamp, body binary, reject_reason string"
+LEVELS = "equipment_id string, sensor_type string, baseline_mean double, baseline_sd double"
+SCORED_COLUMNS = ["topic", "kafka_partition", "kafka_offset", *KEY, "event_time", "value"]
+
+
+def _decided_once(spark: SparkSession, path: str, schema: str, decide: Callable[[], tuple]) -> Row:
+    """The row saved at ``path``; at a job's first start, what ``decide`` returns is saved there."""
+    try:
+        row = spark.read.schema(schema).json(path).first()
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        row = None
+    if row is None:
+        spark.createDataFrame([decide()], schema).coalesce(1).write.mode("overwrite").json(path)
+        row = spark.read.schema(schema).json(path).first()
+    return row
 
 
 def start_offsets(spark: SparkSession, root: str, out: str) -> DataFrame:
@@ -42,21 +65,31 @@ def start_offsets(spark: SparkSession, root: str, out: str) -> DataFrame:
     They are saved in the job's folder and never change, whatever is archived
     later; after a restart the checkpoints know how far each query has come.
     """
-    path = f"{out}/start_offsets"
-    saved = "starts array<struct<topic: string, kafka_partition: int, start_offset: long>>"
-    try:
-        rows = spark.read.schema(saved).json(path).collect()
-    except AnalysisException as err:
-        if err.getCondition() != "PATH_NOT_FOUND":
-            raise
-        rows = []
-    if not rows:
+
+    def after_archive() -> tuple:
         # One row per topic partition.
         resume = offsets.resume_offsets(archive(spark, root)).collect()
-        starts = [(r["topic"], r["kafka_partition"], r["until_offset"]) for r in resume]
-        spark.createDataFrame([(starts,)], saved).coalesce(1).write.mode("overwrite").json(path)
-        rows = [(starts,)]
-    return spark.createDataFrame([tuple(s) for s in rows[0][0]], STARTS)
+        return ([(r["topic"], r["kafka_partition"], r["until_offset"]) for r in resume],)
+
+    saved = "starts array<struct<topic: string, kafka_partition: int, start_offset: long>>"
+    starts = _decided_once(spark, f"{out}/start_offsets", saved, after_archive)["starts"]
+    return spark.createDataFrame([tuple(s) for s in starts], STARTS)
+
+
+def normal_levels(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Each sensor's baseline over the archive of ``root`` as it stood when the job in ``out`` first started.
+
+    The table is named in the job's folder only once it is whole, and never changes.
+    """
+
+    def from_archive() -> tuple:
+        name = f"levels/{uuid.uuid4().hex}"
+        levels = robust_baseline(archive(spark, root)).withColumnRenamed("baseline_stddev", "baseline_sd")
+        levels.select(*KEY, "baseline_mean", "baseline_sd").write.parquet(f"{out}/{name}")
+        return (name,)
+
+    name = _decided_once(spark, f"{out}/normal_levels", "name string", from_archive)["name"]
+    return spark.read.schema(LEVELS).parquet(f"{out}/{name}")
 
 
 def _messages(spark: SparkSession, root: str, starts: DataFrame | None, kafka_options: dict | None,
@@ -78,7 +111,7 @@ def archive_ingest_stream(spark: SparkSession, root: str, out: str | None = None
 
 def quarantined(spark: SparkSession, out: str) -> DataFrame:
     """The quarantine table an ingest run under ``out`` wrote: rejected messages with body and reason."""
-    return spark.read.parquet(f"{out}/quarantine").drop("batch_id")
+    return changelog.read_changelog(spark, f"{out}/quarantine", REJECTED).drop("batch_id")
 
 
 def _new_readings_stream(spark: SparkSession, root: str, out: str, kafka_options: dict | None,
@@ -143,28 +176,87 @@ def expiring_totals_from_stream(spark: SparkSession, root: str, out: str | None
     return S.read_runs(spark, f"{out}/runs")
 
 
-def telemetry_stream_app(spark: SparkSession, root: str, out: str | None = None, as_of=None,
-                         kafka_options: dict | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The deployed application on the messages that are there: archive, model scores and both live views.
+def live_scoring_job(spark: SparkSession, root: str, out: str | None = None, kafka_options: dict | None = None,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Each new reading's distance from its sensor's normal level, in deviations; returns the table of scores.
 
-    Runs ``run_pipeline`` until every query has worked off its input, then stops
-    it; the same folder goes on from there. Returns the live totals view. The
-    scored readings are in ``<out>/scored``.
+    The score is null for sensors that the archive did not know at the first
+    start and for those whose normal readings were all equal.
+    """
+    out = out or job_folder(spark, "live_scores")
+    readings = _new_readings_stream(spark, root, out, kafka_options, max_files_per_trigger)
+    scores = ZScoreStage(normal_levels(spark, root, out)).transform(readings.select(*SCORED_COLUMNS))
+    S.await_all([S.scores_to_table(scores, out)])
+    return scored(spark, out)
+
+
+def scored(spark: SparkSession, out: str) -> DataFrame:
+    """The table of scores that a scoring job or the application wrote under ``out``."""
+    schema = StructType([ARCHIVE[c] for c in SCORED_COLUMNS]).add("zscore", "double")
+    return spark.read.schema(schema).parquet(f"{out}/scored").withColumnRenamed("zscore", "score")
+
+
+def start_application(spark: SparkSession, root: str, out: str, as_of=None, kafka_options: dict | None = None,
+                      max_files_per_trigger: int | None = None, trigger: dict | None = None) -> list[StreamingQuery]:
+    """Start archive, quarantine, model scores and both live views on one stream of new messages.
+
+    Returns the running queries; they refresh every 5 seconds unless ``trigger``
+    says otherwise. Started again with the same ``out``, they go on where they stopped.
     """
-    out = out or job_folder(spark, "telemetry_app")
     starts = start_offsets(spark, root, out)
     source = _messages(spark, root, starts, kafka_options, max_files_per_trigger)
-    stages = default_stages(archive(spark, root))
-    queries = S.run_pipeline(source, starts, out, stages, as_of, trigger={"processingTime": "0 seconds"})
+    return S.run_pipeline(source, starts, out, [ZScoreStage(normal_levels(spark, root, out))], as_of, trigger)
+
+
+def _work_off(queries: list[StreamingQuery]) -> None:
+    """Let every query finish the input that is there, sources first, then stop them."""
     try:
         for q in queries:
             q.processAllAvailable()
     finally:
         for q in queries:
             q.stop()
+
+
+def telemetry_stream_app(spark: SparkSession, root: str, out: str | None = None, as_of=None,
+                         kafka_options: dict | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The deployed application on the messages that are there; returns the live totals view.
+
+    Its scores are read with ``scored``, its rejected messages with ``quarantined``.
+    """
+    out = out or job_folder(spark, "telemetry_app")
+    at_once = {"processingTime": "0 seconds"}
+    _work_off(start_application(spark, root, out, as_of, kafka_options, max_files_per_trigger, at_once))
     return ViewStore(spark, f"{out}/views").read("total_equipment")
 
 
+def application_run_audit(spark: SparkSession, root: str, out: str | None = None, kafka_options: dict | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run the application and account for every new message: archived or quarantined, and scored.
+
+    One row per topic partition with new messages. These are counted in the
+    source after the run, the rest in what the application wrote, so a message
+    that came too late for the run, or was lost, shows as a difference.
+    """
+    out = out or job_folder(spark, "telemetry_app")
+    telemetry_stream_app(spark, root, out, None, kafka_options, max_files_per_trigger)
+    starts = start_offsets(spark, root, out)
+    sent = message_table(spark, root, kafka_options, [tuple(r) for r in starts.collect()])
+    ranges = offsets.offset_ranges(ingest.from_start_offsets(sent, starts)).join(F.broadcast(starts), offsets.PARTITION, "left")
+    audit = ranges.select(
+        *offsets.PARTITION,
+        F.coalesce("start_offset", "from_offset").alias("start_offset"),
+        "until_offset",
+        F.col("message_count").alias("messages"),
+    )
+    written = {"archived": read_archive(spark, f"{out}/archive"), "quarantined": quarantined(spark, out),
+               "scored": scored(spark, out)}
+    for name, table in written.items():
+        counts = table.groupBy(*offsets.PARTITION).agg(F.count(F.lit(1)).alias(name))
+        audit = audit.join(counts, offsets.PARTITION, "left").withColumn(name, F.coalesce(name, F.lit(0)))
+    return audit
+
+
 def stream_dedup_event_ids_from_stream(spark: SparkSession, root: str, out: str | None = None,
                                        max_files_per_trigger: int | None = None) -> DataFrame:
     """The broker log as a stream without producer retries: the first message of each event id."""

@@ -1,6 +1,6 @@
 """Expected-result SQL (DuckDB dialect) stating what the stream jobs of ``streams`` end with."""
 
-from millstream.plans.jobs_sql import NEW_READINGS_SQL
+from millstream.plans.jobs_sql import NEW_READINGS_SQL, ROBUST_BASELINE_SQL
 
 ARCHIVE_INGEST_STREAM_SQL = NEW_READINGS_SQL + """
 SELECT event_id, equipment_id, sensor_type, event_time, value, kafka_offset, topic, kafka_partition,
@@ -32,3 +32,18 @@ RUNNING_TOTALS_STREAM_SQL = """
 SELECT equipment_id, sensor_type, count(*) AS total_count, CAST(sum(trunc(value)) AS BIGINT) AS total_sum
 FROM reading_archive GROUP BY equipment_id, sensor_type
 """
+
+LIVE_SCORING_JOB_SQL = NEW_READINGS_SQL + ", levels AS (" + ROBUST_BASELINE_SQL + """)
+SELECT topic, kafka_partition, kafka_offset, equipment_id, sensor_type, event_time, value,
+       CASE WHEN baseline_stddev > 0 THEN (value - baseline_mean) / baseline_stddev END AS score
+FROM fresh LEFT JOIN levels USING (equipment_id, sensor_type)
+"""
+
+APPLICATION_RUN_AUDIT_SQL = NEW_READINGS_SQL + """
+SELECT topic, kafka_partition, coalesce(any_value(s.start), min(kafka_offset)) AS start_offset,
+       max(kafka_offset) + 1 AS until_offset, count(*) AS messages, count(*) FILTER (reject_reason IS NULL) AS archived,
+       count(reject_reason) AS quarantined, count(*) FILTER (reject_reason IS NULL) AS scored
+FROM readings r LEFT JOIN resume s USING (topic, kafka_partition)
+WHERE s.start IS NULL OR kafka_offset >= s.start
+GROUP BY topic, kafka_partition
+"""

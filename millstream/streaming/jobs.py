@@ -261,6 +261,11 @@ def first_messages_changelog(accepted: DataFrame, path: str, checkpoint: str,
                   foreach_batch=changelog.batch_writer(path))
 
 
+def scores_to_table(scores: DataFrame, out: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append scored readings to ``<out>/scored``; its commit log makes each land once."""
+    return _start(scores, "scored", f"{out}/_checkpoints/scored", trigger, sink_path=f"{out}/scored")
+
+
 def run_pipeline(messages: DataFrame, starts: DataFrame, out: str, stages: list | None = None, as_of=None,
                  trigger: dict | None = None) -> list[StreamingQuery]:
     """Start the whole application on one message stream and return its running queries, sources first.
@@ -281,7 +286,7 @@ def run_pipeline(messages: DataFrame, starts: DataFrame, out: str, stages: list
     scored = apply_models(archived, stages or [])
     totals = ViewStore(spark, f"{out}/views")
     wins = window_view_store(spark, f"{out}/views_windows")
-    queries.append(_start(scored, "scored", f"{out}/_checkpoints/scored", trigger, sink_path=f"{out}/scored"))
+    queries.append(scores_to_table(scored, out, trigger))
     queries.append(live_totals_to_view(archived, totals, f"{out}/_checkpoints/totals", as_of, trigger))
     queries.append(live_windows_to_view(archived, wins, f"{out}/_checkpoints/windows", "event_time", as_of, trigger))
     return queries

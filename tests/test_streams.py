@@ -19,7 +19,13 @@ from millstream.streaming import jobs as S
 from millstream.streaming.sources import console_source, message_source, starting_offsets_json
 from millstream.testing.compare import compare
 from millstream.plans.archive_reports_sql import EXPIRING_TOTALS_SQL
-from millstream.plans.streams_sql import ARCHIVE_INGEST_STREAM_SQL, LIVE_TOTAL_VIEW_JOB_SQL, LIVE_WINDOW_VIEW_JOB_SQL
+from millstream.plans.streams_sql import (
+    APPLICATION_RUN_AUDIT_SQL,
+    ARCHIVE_INGEST_STREAM_SQL,
+    LIVE_SCORING_JOB_SQL,
+    LIVE_TOTAL_VIEW_JOB_SQL,
+    LIVE_WINDOW_VIEW_JOB_SQL,
+)
 from millstream.plans.text_reports import text_stream_stats_job
 from millstream.plans.text_reports_sql import TEXT_STREAM_STATS_JOB_SQL
 from tests.conftest import data_root
@@ -177,6 +183,8 @@ def test_late_reading_counts_in_totals_but_not_in_event_time_windows(spark, scra
 @pytest.mark.parametrize("job, table, sql", [
     (ST.archive_ingest_stream, "sensor_messages", ARCHIVE_INGEST_STREAM_SQL),
     (ST.live_total_view_job, "sensor_messages", LIVE_TOTAL_VIEW_JOB_SQL),
+    (ST.live_scoring_job, "sensor_messages", LIVE_SCORING_JOB_SQL),
+    (ST.application_run_audit, "sensor_messages", APPLICATION_RUN_AUDIT_SQL),
     (ST.live_window_view_job, "sensor_messages", LIVE_WINDOW_VIEW_JOB_SQL),
     (ST.expiring_totals_from_stream, "reading_archive", EXPIRING_TOTALS_SQL),
     (text_stream_stats_job, "console_lines", TEXT_STREAM_STATS_JOB_SQL),
