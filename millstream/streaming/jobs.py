@@ -272,21 +272,24 @@ def run_pipeline(messages: DataFrame, starts: DataFrame, out: str, stages: list
 
     Messages at or after ``starts`` are decoded; readings are archived and
     rejects quarantined; the archive, read back as a stream, goes through the
-    model ``stages`` into ``<out>/scored`` and feeds the live totals and live
-    window views, so a reading reaches these only once it is archived. With the default 5-second processing-time trigger all
-    queries run concurrently until stopped.
+    model ``stages`` into ``<out>/scored`` and feeds the live totals, so a reading
+    reaches these only once it is archived. The live windows go by arrival time,
+    which only the messages carry. With the default 5-second processing-time
+    trigger all queries run concurrently until stopped.
     """
     from millstream.operators.models import apply_models
     from millstream.schemas import ARCHIVE
 
     trigger = trigger or {"processingTime": "5 seconds"}
     spark = messages.sparkSession
-    queries = ingest_to_archive(new_accepted_readings(messages, starts), out, trigger)
+    decoded = new_accepted_readings(messages, starts)
+    queries = ingest_to_archive(decoded, out, trigger)
     archived = spark.readStream.schema(ARCHIVE).parquet(f"{out}/archive")
     scored = apply_models(archived, stages or [])
     totals = ViewStore(spark, f"{out}/views")
     wins = window_view_store(spark, f"{out}/views_windows")
     queries.append(scores_to_table(scored, out, trigger))
     queries.append(live_totals_to_view(archived, totals, f"{out}/_checkpoints/totals", as_of, trigger))
-    queries.append(live_windows_to_view(archived, wins, f"{out}/_checkpoints/windows", "event_time", as_of, trigger))
+    arrived = ingest.accepted(decoded)
+    queries.append(live_windows_to_view(arrived, wins, f"{out}/_checkpoints/windows", as_of=as_of, trigger=trigger))
     return queries

@@ -239,7 +239,9 @@ def test_application_writes_scores_and_views_and_goes_on_after_a_restart(spark,
     scored = spark.read.parquet(f"{out}/scored")
     assert scored.count() == totals.groupBy().sum("total_count").first()[0]
     assert len(scored.columns) > len(archive(spark, src).columns)
-    assert S.window_view_store(spark, f"{out}/views_windows").read("window_equipment").count() > 0
+    windows = S.window_view_store(spark, f"{out}/views_windows").read("window_equipment").select(
+        "equipment_id", "record_date", "sensor_type", "window_start", "window_end", "total_count", "total_sum")
+    assert compare(windows, LIVE_WINDOW_VIEW_JOB_SQL, src) == []
 
 
 def test_kafka_starting_offsets():
