@@ -1,10 +1,11 @@
-"""Removing passages that occur before, found as repeated windows of three lines."""
+"""Removing passages that occur before, found as repeated windows of three lines and as repeated runs of words."""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -13,14 +14,21 @@ from pyspark.sql import functions as F
 from millstream.llm.storage import stored
 
 WINDOW_LINES = 3
-# A line ends at a line break, at the end of a sentence, or after so many words.
-LINE_WORDS = 16
 # Repeated passages of fewer words, such as headings, greetings and stock phrases, stay.
 LEAST_WORDS = 30
+# Of any RUN_CHOICES consecutive runs of RUN_WORDS words, the one with the least hash is compared. A
+# repeated passage of 50 words thus has at least 30 words in runs that are compared wherever it stands.
+RUN_WORDS, RUN_CHOICES = 20, 11
+# Lines of more words can hold parts of passages; shorter ones are repeated as a whole or not at all.
+LINE_WORDS = 16
 # Texts that a task turns into lines at a time.
 HELD_TEXTS = 500
 
-_LINE = re.compile(rb"\s*(?:\S*[^\s.!?][ \t]++){0,%d}\S++\s*" % (LINE_WORDS - 1))
+# A line ends at a line break or at the end of a sentence.
+_LINE = re.compile(rb"\s*(?:\S*[^\s.!?][ \t]++)*\S++\s*")
+_WORD = re.compile(rb"\s*\S++\s*")
+_FACTOR = 0x9E3779B97F4A7C15
+_INVERSE = pow(_FACTOR, -1, 1 << 64)
 
 
 def split_lines(text: bytes) -> list[bytes]:
@@ -38,32 +46,72 @@ def window_hashes(lines: list[bytes]) -> list[int]:
     return [xxhash.xxh3_64_intdigest(b"".join(hashes[i : i + WINDOW_LINES])) - (1 << 63) for i in range(ends)]
 
 
+def run_hashes(text: bytes) -> tuple[list[int], list[int]]:
+    """First words and signed 64-bit hashes of the runs of words to compare.
+
+    Which runs are chosen depends only on the words around them, so equal
+    passages have equal runs whatever stands before.
+    """
+    words = text.split()
+    if len(words) < LEAST_WORDS:
+        return [], []
+    powers = lambda factor: np.cumprod(np.full(len(words), factor, dtype=np.uint64))
+    hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in words], dtype=np.uint64)
+    sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(hashes * powers(_FACTOR))])
+    runs = (sums[RUN_WORDS:] - sums[:-RUN_WORDS]) * powers(_INVERSE)[: len(words) - RUN_WORDS + 1]
+    runs = (runs ^ (runs >> np.uint64(32))) * np.uint64(_FACTOR)
+    least = np.minimum.reduce([runs[i : len(runs) - RUN_CHOICES + 1 + i] for i in range(RUN_CHOICES)])
+    chosen = np.zeros(len(runs), dtype=bool)
+    for i in range(RUN_CHOICES):
+        chosen[i : len(least) + i] |= runs[i : len(least) + i] == least
+    starts = np.flatnonzero(chosen)
+    return starts.tolist(), runs[starts].view(np.int64).tolist()
+
+
+def _repeats(hashes: list[int], seen: set[int]) -> list[bool]:
+    """Whether each hash is in ``seen`` or stands earlier in the list."""
+    own: set[int] = set()
+    return [h in seen or h in own or own.add(h) is not None for h in hashes]
+
+
 def without_repeats(text: bytes | None, seen: set[int]) -> bytes | None:
-    """``text`` without the lines in windows that are in ``seen`` or occur earlier in it."""
-    if not text:
+    """``text`` without the passages whose windows and runs are in ``seen`` or occur earlier in it."""
+    if not text or text.isspace():
+        return text
+    lines = split_lines(text)
+    again = _repeats(window_hashes(lines), seen)
+    starts, runs = run_hashes(text)
+    runs_again = _repeats(runs, seen)
+    if not any(again) and not any(runs_again):
         return text
-    lines, own = split_lines(text), set()
-    covered = bytearray(len(lines))
-    for i, window in enumerate(window_hashes(lines)):
-        if window in seen or window in own:
-            covered[i : i + WINDOW_LINES] = b"\1" * len(covered[i : i + WINDOW_LINES])
-        own.add(window)
-    kept, i = [], 0
-    while i < len(lines):
-        end = i
-        while end < len(lines) and covered[end] == covered[i]:
-            end += 1
-        run = b"".join(lines[i:end])
-        if not covered[i] or len(run.split()) < LEAST_WORDS:
-            kept.append(run)
-        i = end
-    return b"".join(kept)
+    words = _WORD.findall(text)
+    ends = np.cumsum([0] + [len(line.split()) for line in lines]).tolist()
+    # Lines that begin after a line break, not within one after a sentence.
+    broken = [0] + [i for i in range(1, len(lines)) if lines[i - 1].rstrip(b" \t")[-1:].isspace()] + [len(lines)]
+    covered, long = bytearray(len(words)), bytearray(len(words))
+
+    def mark(marks: bytearray, start: int, end: int) -> None:
+        marks[start:end] = b"\1" * (end - start)
+
+    for i in (i for i, repeated in enumerate(again) if repeated):
+        mark(covered, ends[i], ends[min(i + WINDOW_LINES, len(lines))])
+    for start, end in zip(broken, broken[1:]):
+        if ends[end] - ends[start] > LINE_WORDS:
+            mark(long, ends[start], ends[end])
+    for start, repeated in zip(starts, runs_again):
+        if repeated and 1 in long[start : start + RUN_WORDS]:
+            mark(covered, start, start + RUN_WORDS)
+    removed = bytearray(len(words))
+    for stretch in re.finditer(rb"\x01{%d,}" % LEAST_WORDS, covered):
+        mark(removed, *stretch.span())
+    return b"".join(word for word, gone in zip(words, removed) if not gone)
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in (batch.slice(i, HELD_TEXTS) for i in range(0, len(batch), HELD_TEXTS)):
-            windows = [list(set(window_hashes(split_lines(t.as_py() or b"")))) for t in part["text"]]
+            texts = [t.as_py() or b"" for t in part["text"]]
+            windows = [list({*window_hashes(split_lines(t)), *run_hashes(t)[1]}) for t in texts]
             yield pa.record_batch([part["doc_id"], pa.array(windows, pa.list_(pa.int64()))], names=["doc_id", "windows"])
 
 
@@ -79,11 +127,13 @@ def _clean(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
 def remove_repeated_lines(documents: DataFrame, text: str = "text") -> DataFrame:
     """``documents`` with repeated passages cut from column ``text``; other columns and all rows stay.
 
-    Three consecutive lines that occur in a document with a smaller doc_id, or
-    earlier in the same text, are covered, and covered stretches of at least
-    ``LEAST_WORDS`` words are removed. Each removed line thus stays somewhere
-    before. A text of fewer lines is one window, so that of equal texts only the
-    first keeps its content, and the others become empty. Null and empty texts
+    Lines end at line breaks and sentence ends. Three consecutive lines that
+    occur in a document with a smaller doc_id, or earlier in the same text, are
+    covered, and so are repeated runs of ``RUN_WORDS`` words in or beside long
+    lines. Covered stretches of at least ``LEAST_WORDS`` words are removed. A
+    passage of 50 words in long lines is thus found wherever it stands; up to
+    ten words at an end that is not the end of a line can stay. What is removed stays somewhere before.
+    Null and empty texts
     stay as they are. Rows that share a doc_id do not count as repeats of each
     other. Rows without an id neither lose lines to other rows nor cost them any.
     """

@@ -51,3 +51,16 @@ def test_copies_become_empty_and_long_runs_shrink(spark):
     found = cleaned(spark, {1: prose(1), 2: prose(1), 5: "word " * 30000})
     assert (found[1], found[2]) == (prose(1), "")
     assert 0 < len(found[5]) < 200
+
+
+def test_long_passages_are_found_wherever_they_stand(spark):
+    rng = random.Random(8)
+    words = lambda n: sentence(rng, n).lower().rstrip(".")
+    for passage in (words(50), words(120), f"{words(9)}. {words(17)}. {words(14)}.\n{words(10)}"):
+        texts = {i: f"{words(20 + i)} {passage} {words(25)}" for i in range(20)}
+        found = cleaned(spark, texts)
+        assert found[0] == texts[0]
+        for i in range(1, 20):
+            own = texts[i].split(passage)
+            assert found[i].startswith(own[0]) and found[i].endswith(own[1])
+            assert len(found[i].split()) <= 45 + i + 20
