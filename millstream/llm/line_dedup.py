@@ -104,6 +104,10 @@ def without_repeats(text: bytes | None, seen: set[int]) -> bytes | None:
     removed = bytearray(len(words))
     for stretch in re.finditer(rb"\x01{%d,}" % LEAST_WORDS, covered):
         mark(removed, *stretch.span())
+    # Whole texts and three lines between line breaks go however short they are.
+    for start, end in [(0, len(lines)), *zip(broken, broken[WINDOW_LINES:])]:
+        if all(again[start : max(start + 1, end - WINDOW_LINES + 1)]):
+            mark(removed, ends[start], ends[end])
     return b"".join(word for word, gone in zip(words, removed) if not gone)
 
 
@@ -132,7 +136,10 @@ def remove_repeated_lines(documents: DataFrame, text: str = "text") -> DataFrame
     covered, and so are repeated runs of ``RUN_WORDS`` words in or beside long
     lines. Covered stretches of at least ``LEAST_WORDS`` words are removed. A
     passage of 50 words in long lines is thus found wherever it stands; up to
-    ten words at an end that is not the end of a line can stay. What is removed stays somewhere before.
+    ten words at an end that is not the end of a line can stay. Three lines
+    between line breaks, and texts that occur before as a whole, are removed
+    however short they are, so that of equal texts only the first keeps its
+    content, and the others become empty. What is removed stays somewhere before.
     Null and empty texts
     stay as they are. Rows that share a doc_id do not count as repeats of each
     other. Rows without an id neither lose lines to other rows nor cost them any.

@@ -64,3 +64,9 @@ def test_long_passages_are_found_wherever_they_stand(spark):
             own = texts[i].split(passage)
             assert found[i].startswith(own[0]) and found[i].endswith(own[1])
             assert len(found[i].split()) <= 45 + i + 20
+
+
+def test_short_footers_and_copies_go(spark):
+    footer = "Made by hand.\nAll rights reserved. Ask first.\nWrite to us"
+    found = cleaned(spark, {1: f"{prose(1)}\n{footer}", 2: f"{prose(2)}\n{footer}\n", 3: "One. Two. Three. Four.", 4: "One. Two. Three. Four."})
+    assert found == {1: f"{prose(1)}\n{footer}", 2: f"{prose(2)}\n", 3: "One. Two. Three. Four.", 4: ""}
