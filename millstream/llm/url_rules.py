@@ -27,21 +27,23 @@ def plain_address(url: Column) -> Column:
     return F.concat(host, F.regexp_replace(url_part(url, 2), r"(/|\.html?)$", ""))
 
 
-def alias_links(pages: DataFrame) -> DataFrame:
-    """Links (a, b) from the URLs of ``pages`` (url, html) to their plain address and to what their tags point to.
+def link_targets(pages: DataFrame) -> DataFrame:
+    """url and target of the canonical links and refresh tags in ``pages`` (url, html).
 
     Targets are taken as they stand if they hold a scheme, and below the page's
     host if they begin with a slash; others are left out.
     """
-    target = lambda pattern: F.regexp_extract("html", pattern, 1)
-    pointed = F.array(target(CANONICAL), target(REFRESH))
-    inside = lambda t: F.concat(F.lit("http://"), url_part(F.col("url"), 1), t)
-    whole = F.transform(pointed, lambda t: F.when(t.contains("://"), t).when(t.startswith("/"), inside(t)))
-    others = F.filter(F.transform(whole, plain_address), lambda t: t != "")
-    links = pages.where(url_part(F.col("url"), 1) != "").select(
-        F.col("url").alias("a"), F.explode(F.array_append(others, plain_address(F.col("url")))).alias("b")
-    )
-    return links.distinct()
+    pointed = F.array(*[F.regexp_extract("html", pattern, 1) for pattern in (CANONICAL, REFRESH)])
+    named = pages.where(url_part(F.col("url"), 1) != "").select("url", F.explode(F.filter(pointed, lambda t: t != "")).alias("t"))
+    t, inside = F.col("t"), F.concat(F.lit("http://"), url_part(F.col("url"), 1), F.col("t"))
+    whole = named.select("url", F.when(t.contains("://"), t).when(t.startswith("/"), inside).alias("target"))
+    return whole.where(url_part(F.col("target"), 1) != "").distinct()
+
+
+def alias_links(pages: DataFrame, targets: DataFrame) -> DataFrame:
+    """Links (a, b) from the URLs of ``pages`` to their plain address and to those of their ``targets`` (url, target)."""
+    own = pages.where(url_part(F.col("url"), 1) != "").select(F.col("url").alias("a"), plain_address(F.col("url")).alias("b"))
+    return own.unionByName(targets.select(F.col("url").alias("a"), plain_address(F.col("target")).alias("b"))).distinct()
 
 
 def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
@@ -70,13 +72,19 @@ def judge_pages(pages: DataFrame, rules: DataFrame) -> DataFrame:
     The longest fitting rule decides. Other pages follow the addresses they are
     linked with by redirects and canonical links, however indirectly: allowed if
     a rule allows one of these, else blocked if a rule blocks one, else allowed.
+    Addresses that are only named by links count as well as rows of ``pages``.
     A null or unusual URL has an empty host and path and stands alone.
     """
     narrow = pages.select("page_id", "url", url_part(F.col("url"), 1).alias("host"), url_part(F.col("url"), 2).alias("path"))
     own = match_rules(narrow, rules)
-    groups = connected_components(alias_links(pages)).withColumnRenamed("node", "url")
+    targets = stored(link_targets(pages), "url-rules")
+    groups = connected_components(alias_links(pages, targets)).withColumnRenamed("node", "url")
     own = stored(own.join(groups, "url", "left").withColumn("component", F.coalesce("component", "url")), "url-rules")
-    told = own.where("matched is not null and host != ''").groupBy("component").agg(F.min("matched.verdict").alias("told"))
+    target = F.col("target")
+    named = targets.select("url", url_part(target, 1).alias("host"), url_part(target, 2).alias("path")).distinct()
+    named = match_rules(named, rules).join(groups, "url", "left").withColumn("component", F.coalesce("component", "url"))
+    verdicts = own.where("host != ''").select("component", "matched").unionByName(named.select("component", "matched"))
+    told = verdicts.where("matched is not null").groupBy("component").agg(F.min("matched.verdict").alias("told"))
     return own.join(told, "component", "left").select(
         "page_id", "url", "host", "path", "matched.rule", F.coalesce("matched.verdict", "told", F.lit("allow")).alias("verdict")
     )
