@@ -27,16 +27,36 @@ def plain_address(url: Column) -> Column:
     return F.concat(host, F.regexp_replace(url_part(url, 2), r"(/|\.html?)$", ""))
 
 
+def without_dots(path: Column) -> Column:
+    """``path`` with its ``.`` and ``..`` steps taken."""
+    steps = F.split(F.regexp_replace(path, r"/(\.\.?)$", "/$1/"), "/")
+    back = lambda taken: F.slice(taken, 1, F.greatest(F.size(taken) - 1, F.lit(1)))
+    step = lambda taken, s: F.when(s == "..", back(taken)).when(s == ".", taken).otherwise(F.array_append(taken, s))
+    return F.array_join(F.aggregate(steps, F.array().cast("array<string>"), step), "/")
+
+
+def resolved(target: Column, url: Column) -> Column:
+    """The whole URL that a link ``target`` on the page ``url`` leads to; null for links such as ``mailto:``."""
+    scheme, host, path = F.regexp_extract(url, r"(?s)^(.*?)://", 1), url_part(url, 1), url_part(url, 2)
+    folder = F.concat(F.regexp_replace(path, r"[^/]*$", ""), F.when(path == "", "/").otherwise(""))
+    own = F.regexp_extract(target, r"(?s)^[^?#]*", 0)
+    inside = F.when(own == "", path).when(own.startswith("/"), own).otherwise(F.concat(folder, own))
+    whole = (
+        F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), target)
+        .when(target.startswith("//"), F.concat(scheme, F.lit(":"), target))
+        .when(~target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), F.concat(scheme, F.lit("://"), host, inside))
+    )
+    return F.when(whole.isNotNull(), F.concat(F.lit("http://"), url_part(whole, 1), without_dots(url_part(whole, 2))))
+
+
 def link_targets(pages: DataFrame) -> DataFrame:
     """url and target of the canonical links and refresh tags in ``pages`` (url, html).
 
-    Targets are taken as they stand if they hold a scheme, and below the page's
-    host if they begin with a slash; others are left out.
+    Relative targets are resolved against the page's URL.
     """
     pointed = F.array(*[F.regexp_extract("html", pattern, 1) for pattern in (CANONICAL, REFRESH)])
     named = pages.where(url_part(F.col("url"), 1) != "").select("url", F.explode(F.filter(pointed, lambda t: t != "")).alias("t"))
-    t, inside = F.col("t"), F.concat(F.lit("http://"), url_part(F.col("url"), 1), F.col("t"))
-    whole = named.select("url", F.when(t.contains("://"), t).when(t.startswith("/"), inside).alias("target"))
+    whole = named.select("url", resolved(F.col("t"), F.col("url")).alias("target"))
     return whole.where(url_part(F.col("target"), 1) != "").distinct()
 
 
