@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 WINDOW_WORDS = 10
 BLOCK_WORDS = 3
+# Items of fewer words also occur in texts that have nothing to do with them.
+TELLING_WORDS = 5
 # Bytes of item texts that one search holds; larger test sets are searched part by part.
 PART_BYTES = 64 << 20
 
@@ -118,6 +120,10 @@ def find_passages(documents: DataFrame, items: DataFrame, text: str = "text", wi
 
 
 def remove_contaminated(documents: DataFrame, items: DataFrame, text: str = "text", window: int = WINDOW_WORDS) -> DataFrame:
-    """The documents in which no passage of ``items`` occurs, with their columns."""
-    found = find_passages(documents, items, text, window)
+    """The documents in which no passage of ``items`` occurs, with their columns.
+
+    Items of fewer than ``TELLING_WORDS`` words cost no document.
+    """
+    words = F.regexp_extract_all(F.col("text").cast("string"), F.lit(r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"), F.lit(0))
+    found = find_passages(documents, items.where(F.size(words) >= TELLING_WORDS), text, window)
     return found.where(F.size("passages.hit_words") == 0).drop("passages")

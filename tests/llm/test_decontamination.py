@@ -50,3 +50,9 @@ def test_contaminated_documents_go(spark):
     assert [r.doc_id for r in kept.collect()] == [1]
     assert remove_contaminated(documents(spark, texts), items.limit(0)).count() == 2
     assert remove_contaminated(documents(spark, []), items).count() == 0
+
+
+def test_very_short_items_cost_no_documents(spark):
+    items = spark.createDataFrame([(1, "The answer"), (2, "É one two three four")], "item_id long, text string")
+    texts = {1: "Here is the answer to it.", 2: "So É, one two three four!"}
+    assert [r.doc_id for r in remove_contaminated(documents(spark, texts), items).collect()] == [1]
