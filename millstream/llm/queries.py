@@ -7,7 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millstream.llm import chat, decontamination, line_dedup, near_dedup, packing, quality, sharding, url_rules, vector_search, warc
+from millstream.llm import (
+    chat, collocations, decontamination, filter_audit, line_dedup, line_rules, near_dedup, packing, quality, sharding, url_rules,
+    vector_search, warc,
+)
+from millstream.llm.storage import stored
 from millstream.sources.tables import read_table
 
 
@@ -137,3 +141,50 @@ def judge_urls(spark: SparkSession, root: str) -> DataFrame:
     """Whether each page may be used by its URL's rule or, without one, by those of its other addresses."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return url_rules.judge_pages(read_table(spark, root, "pages"), rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+# Runs of anything but ASCII white space.
+WORDS = r"[^\x20\x09-\x0D]+"
+
+
+def audit_filters(spark: SparkSession, root: str) -> DataFrame:
+    """What five filters remove from each source of documents, in all 120 orders of applying them.
+
+    A fails texts under 200 words, B those with fewer distinct words than half
+    of all, C those with over 2 % capitals, D those with any of ``#$%&*|`` and
+    E copies. Documents of good quality and toxic ones are counted apart.
+    """
+    labels = read_table(spark, root, "labels").groupBy("doc_id").agg(F.max("quality").alias("good"), F.max("toxic").alias("toxic"))
+    text, words = F.col("text"), F.col("words")
+    documents = read_table(spark, root, "documents").withColumn("text", F.coalesce(text, F.lit("")))
+    documents = documents.withColumn("words", F.regexp_extract_all(text, F.lit(WORDS), F.lit(0))).join(labels, "doc_id", "left")
+    capitals = F.length(text) - F.length(F.translate(text, url_rules.CAPITALS, ""))
+    filters = {
+        "A": F.size(words) < 200,
+        "B": 100 * F.size(F.array_distinct(words)) < 50 * F.size(words),
+        "C": 100 * capitals > 2 * F.length(text),
+        "D": text.rlike(r"[#$%&*|]"),
+    }
+    cells = filter_audit.failures(documents, filters, F.col("source"), copies="E", counted=("good", "toxic"))
+    audit = filter_audit.audit_orders(cells, "ABCDE", {"good": "good_lost", "toxic": "toxic_lost"})
+    return audit.select(
+        "part", "filter_order", "step", "kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley"
+    )
+
+
+def mine_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words hold together best."""
+    return collocations.telling_phrases(read_table(spark, root, "documents"))
+
+
+def apply_quality_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Word and line counts of every document, and whether it passes the rules on them and on lines common in its source."""
+    documents = read_table(spark, root, "documents")
+    measured = documents.select("doc_id", F.col("source").alias("host"), line_rules.text_measures(F.col("text")).alias("measures"))
+    judged = line_rules.with_common_lines(stored(measured.select("doc_id", "host", "measures.*"), "line-rules"))
+    n_words = F.col("n_words")
+    failed = (n_words < 50) | (100 * F.col("n_repeat_words") > 50 * n_words)
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        failed.alias("base_failed"), (~failed & ~line_rules.is_depleted()).alias("kept"),
+    )
