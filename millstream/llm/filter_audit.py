@@ -38,42 +38,45 @@ def fates(spark: SparkSession, letters: str) -> DataFrame:
     return spark.sql(FATES.format(letters=letters, count=len(letters)))
 
 
-def failures(
-    documents: DataFrame, filters: dict[str, Column], part: Column, copies: str | None = None, text: str = "text",
-    counted: tuple[str, ...] = (),
-) -> DataFrame:
-    """Documents per part and set of failed filters: part, mask, documents and the sums of the columns ``counted``.
+def mark_failures(documents: DataFrame, filters: dict[str, Column], text: str = "text") -> DataFrame:
+    """``documents`` with ``mask``, the filters that they fail as bits, and ``digest`` of their text in its place.
 
     ``filters`` names each filter by one letter and tells when a document fails
-    it; null counts as passed. With ``copies``, one more filter of that letter
-    fails every document whose whole text, null being empty, is that of a
-    smaller doc_id; of rows that share text and doc_id one passes, and rows
-    without an id come last. A null part is the empty one.
+    it; null counts as passed. A null text has the digest of an empty one.
+    """
+    failed = [F.when(fails, 1 << i).otherwise(0) for i, fails in enumerate(filters.values())]
+    others = [F.col(f"`{c}`") for c in documents.columns if c.lower() not in (text.lower(), "mask", "digest")]
+    digest = F.unhex(F.sha2(F.coalesce(F.col(f"`{text}`"), F.lit("")).cast("binary"), 256))
+    return documents.select(*others, reduce(Column.bitwiseOR, failed, F.lit(0)).alias("mask"), digest.alias("digest"))
+
+
+def count_failures(marked: DataFrame, part: str, copies: int | None = None, counted: tuple[str, ...] = ()) -> DataFrame:
+    """Documents per part and set of failed filters: part, mask, documents and the sums of the columns ``counted``.
+
+    With ``copies``, one more filter with that bit fails every document whose
+    digest is that of a smaller doc_id; of rows that share both one passes, and
+    rows without an id come last. A null part is the empty one.
 
     Every row is counted as a copy first. Then the first of each text, found by
     an aggregate that combines before the shuffle, is moved to where it belongs,
     so that a text with a third of all rows is no burden.
     """
-    failed = [F.when(fails, 1 << i).otherwise(0) for i, fails in enumerate(filters.values())]
-    rows = documents.select(
-        F.coalesce(part, F.lit("")).alias("part"),
-        reduce(Column.bitwiseOR, failed, F.lit(0)).alias("mask"),
+    told = ["part", "mask", *[f"of_{c}" for c in counted]]
+    rows = marked.select(
+        F.coalesce(F.col(f"`{part}`"), F.lit("")).alias("part"),
+        "mask",
         *[F.coalesce(F.col(f"`{c}`").cast("long"), F.lit(0)).alias(f"of_{c}") for c in counted],
-        F.struct(F.col("doc_id").isNull(), "doc_id").alias("place"),
-        F.unhex(F.sha2(F.coalesce(F.col(f"`{text}`"), F.lit("")).cast("binary"), 256)).alias("digest"),
+        F.struct(F.col("doc_id").isNull().alias("last"), "doc_id").alias("place"),
+        "digest",
     )
-    told = ["part", "mask", *[f"of_{c}" for c in counted]]
-    if copies:
+    if copies is None:
+        rows = rows.select(*told, F.lit(1).alias("n"))
+    else:
         rows = stored(rows, "filter-audit")
         first = rows.groupBy("digest").agg(F.min(F.struct("place", *told)).alias("first")).select("first.*")
-        as_copy = F.col("mask").bitwiseOR(F.lit(1 << len(filters)))
-        rows = (
-            rows.select("*", F.lit(1).alias("n")).withColumn("mask", as_copy).select(*told, "n")
-            .unionByName(first.select(*told, F.lit(-1).alias("n")).withColumn("mask", as_copy))
-            .unionByName(first.select(*told, F.lit(1).alias("n")))
-        )
-    else:
-        rows = rows.select(*told, F.lit(1).alias("n"))
+        signed = lambda found, n: found.select(*told, F.lit(n).alias("n"))
+        copied = signed(rows, 1).unionByName(signed(first, -1)).withColumn("mask", F.col("mask").bitwiseOR(F.lit(copies)))
+        rows = copied.unionByName(signed(first, 1))
     sums = [F.sum(F.col(f"of_{c}") * F.col("n")).alias(c) for c in counted]
     return rows.groupBy("part", "mask").agg(F.sum("n").alias("documents"), *sums)
 

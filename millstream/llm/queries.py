@@ -154,18 +154,19 @@ def audit_filters(spark: SparkSession, root: str) -> DataFrame:
     of all, C those with over 2 % capitals, D those with any of ``#$%&*|`` and
     E copies. Documents of good quality and toxic ones are counted apart.
     """
-    labels = read_table(spark, root, "labels").groupBy("doc_id").agg(F.max("quality").alias("good"), F.max("toxic").alias("toxic"))
-    text, words = F.col("text"), F.col("words")
-    documents = read_table(spark, root, "documents").withColumn("text", F.coalesce(text, F.lit("")))
-    documents = documents.withColumn("words", F.regexp_extract_all(text, F.lit(WORDS), F.lit(0))).join(labels, "doc_id", "left")
-    capitals = F.length(text) - F.length(F.translate(text, url_rules.CAPITALS, ""))
+    text, words = F.coalesce("text", F.lit("")), F.col("words")
+    documents = read_table(spark, root, "documents").select("doc_id", "source", text.alias("text"))
+    documents = documents.withColumn("words", F.regexp_extract_all("text", F.lit(WORDS), F.lit(0)))
+    capitals = F.length("text") - F.length(F.translate("text", url_rules.CAPITALS, ""))
     filters = {
         "A": F.size(words) < 200,
         "B": 100 * F.size(F.array_distinct(words)) < 50 * F.size(words),
-        "C": 100 * capitals > 2 * F.length(text),
-        "D": text.rlike(r"[#$%&*|]"),
+        "C": 100 * capitals > 2 * F.length("text"),
+        "D": F.col("text").rlike(r"[#$%&*|]"),
     }
-    cells = filter_audit.failures(documents, filters, F.col("source"), copies="E", counted=("good", "toxic"))
+    marked = filter_audit.mark_failures(documents, filters).drop("words")
+    labels = read_table(spark, root, "labels").groupBy("doc_id").agg(F.max("quality").alias("good"), F.max("toxic").alias("toxic"))
+    cells = filter_audit.count_failures(marked.join(labels, "doc_id", "left"), "source", 1 << len(filters), ("good", "toxic"))
     audit = filter_audit.audit_orders(cells, "ABCDE", {"good": "good_lost", "toxic": "toxic_lost"})
     return audit.select(
         "part", "filter_order", "step", "kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley"
