@@ -14,6 +14,8 @@ that applies and null reading columns; it never raises.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,9 +62,11 @@ def decode_frame(df: DataFrame, body: str, carry: list[str]) -> DataFrame:
     names the columns to keep alongside.
     """
     text = F.col(body).cast("string")
-    # The parser ignores text after an object. Inside an array, before a last element, it cannot.
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
-    whole = (F.try_variant_get("_list", "$[1]", "string") == "end") & F.try_variant_get("_list", "$[2]", "variant").isNull()
+    # The parser ignores text after an object. Inside an array, before a last element, it cannot; that
+    # element is a new random text each time, which no body can hold.
+    end = uuid.uuid4().hex
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{end}"]')))
+    whole = (F.try_variant_get("_list", "$[1]", "string") == end) & F.try_variant_get("_list", "$[2]", "variant").isNull()
     parsed = df.select(*carry, listed.alias("_list"), text.rlike(r"^\s*\{").alias("_brace")).select(
         *carry, F.when(whole, F.try_variant_get("_list", "$[0]", "variant")).alias("_v"), "_brace"
     )

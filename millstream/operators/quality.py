@@ -84,9 +84,8 @@ def lag_percentiles(accepted: DataFrame, accuracy: int = 10_000) -> DataFrame:
 def zscore_outliers(archive: DataFrame, threshold: float = 4.0) -> DataFrame:
     """Archive rows more than ``threshold`` sample standard deviations from their key's mean, with z.
 
-    Key statistics are one row per key; they are broadcast when a size check
-    allows, and otherwise joined with a shuffle whose skewed partitions
-    adaptive execution splits.
+    Key statistics are one row per key; Spark chooses the join by their size and
+    splits skewed partitions.
     """
     stats = archive.groupBy(*KEY).agg(F.avg("value").alias("_mean"), F.stddev_samp("value").alias("_sd"))
     s = stats.select(*[F.col(k).alias(f"_{k}") for k in KEY], "_mean", "_sd").where(F.col("_sd") > 0)
@@ -213,6 +212,35 @@ def drift_alerts(readings: DataFrame, baseline: DataFrame, k: float = 3.0, hours
     )
 
 
+def judge_alarms(alarms: DataFrame, failures: DataFrame, lead: str, end) -> DataFrame:
+    """Per sensor type, how well ``alarms`` (key, detected_at) announce ``failures`` (key, opened_at) before ``end``.
+
+    An alarm announces a failure of its machine and sensor that opens after it,
+    at most ``lead`` later. Names are compared without case and padding. Failures
+    equal in name and time are one. Alarms less than ``lead`` before ``end``
+    can't be judged yet, so they count neither as alarms nor as false ones.
+    """
+    plain = [F.lower(F.trim(F.col(c), F.lit(" \u00a0"))).alias(c) for c in KEY]
+    span = F.expr(f"INTERVAL {seconds_of(lead)} SECONDS")
+    failures = failures.where(F.col("sensor_type").isNotNull()).select(*plain, "opened_at").distinct()
+    alarms = alarms.select(*plain, "detected_at", F.monotonically_increasing_id().alias("alarm"))
+    alarms = alarms.checkpoint(eager=True)
+    near = (F.col("opened_at") > F.col("detected_at")) & (F.col("opened_at") <= F.col("detected_at") + span)
+    pairs = alarms.join(failures, KEY).where(near)
+    first = pairs.groupBy(*KEY, "opened_at").agg(F.min("detected_at").alias("first_alarm"))
+    announced = failures.join(first, [*KEY, "opened_at"], "left").groupBy("sensor_type").agg(
+        F.count("*").alias("failures"), F.count("first_alarm").alias("announced"),
+        (F.avg(seconds_between("opened_at", "first_alarm")) / 3600).alias("mean_lead_hours"),
+    )
+    judged = alarms.join(pairs.select("alarm").distinct().withColumn("true", F.lit(True)), "alarm", "left")
+    due = F.col("detected_at") <= F.lit(end) - span
+    counts = judged.groupBy("sensor_type").agg(
+        F.count_if(due).alias("alarms"), F.count_if(due & F.col("true").isNull()).alias("false_alarms")
+    )
+    zero = [F.coalesce(c, F.lit(0)).alias(c) for c in ("failures", "announced", "alarms", "false_alarms")]
+    return announced.join(counts, "sensor_type", "full").select("sensor_type", *zero[:2], "mean_lead_hours", *zero[2:])
+
+
 # Characters stripped from both ends of a tag before comparing spellings: space, no-break space, tab.
 TAG_PADDING = " \u00a0\t"
 

@@ -91,7 +91,7 @@ def current_window_keep_stale(
     )
 
 
-def _buckets(readings: DataFrame, gap_seconds: int) -> DataFrame:
+def activity_buckets(readings: DataFrame, gap_seconds: int) -> DataFrame:
     """One row per key and gap-wide time bucket: first and last time, count and truncated sum."""
     return readings.where(F.col("event_time").isNotNull()).groupBy(
         *KEY, floor_to("event_time", gap_seconds).alias("_bucket")
@@ -112,8 +112,19 @@ def _with_gap_flags(buckets: DataFrame, gap_seconds: int) -> DataFrame:
 
 def activity_runs(readings: DataFrame, idle: str = "1 hour") -> DataFrame:
     """Runs of activity per key: a gap longer than ``idle`` starts a new run (a gap of exactly ``idle`` does not)."""
-    g = seconds_of(idle)
-    flagged = _with_gap_flags(_buckets(readings, g), g)
+    return runs_of_buckets(activity_buckets(readings, seconds_of(idle)), idle)
+
+
+def merged_buckets(parts: DataFrame) -> DataFrame:
+    """The ``activity_buckets`` of all readings from those of any parts of them."""
+    return parts.groupBy(*KEY, "_bucket").agg(
+        F.min("_first").alias("_first"), F.max("_last").alias("_last"), F.sum("_n").alias("_n"), F.sum("_sum").alias("_sum")
+    )
+
+
+def runs_of_buckets(buckets: DataFrame, idle: str = "1 hour") -> DataFrame:
+    """The runs of ``activity_runs`` from the readings' ``activity_buckets``."""
+    flagged = _with_gap_flags(buckets, seconds_of(idle))
     w = Window.partitionBy(*KEY).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     runs = flagged.withColumn("_run", F.sum(F.col("_starts_run").cast("long")).over(w))
     return runs.groupBy(*KEY, "_run").agg(
@@ -127,7 +138,7 @@ def activity_runs(readings: DataFrame, idle: str = "1 hour") -> DataFrame:
 def reporting_gaps(readings: DataFrame, idle: str = "1 hour") -> DataFrame:
     """Pairs of consecutive readings of a key more than ``idle`` apart: the boundaries between runs."""
     g = seconds_of(idle)
-    flagged = _with_gap_flags(_buckets(readings, g), g)
+    flagged = _with_gap_flags(activity_buckets(readings, g), g)
     gaps = flagged.where(F.col("_prev_last").isNotNull() & F.col("_starts_run"))
     return gaps.select(
         *KEY,

@@ -20,18 +20,24 @@ from pyspark.sql.types import Row, StructType
 from millstream.functions.time import iso_weekday, utc
 from millstream.operators import ingest, offsets
 from millstream.operators.models import ZScoreStage
-from millstream.operators.quality import robust_baseline
+from millstream.operators.quality import judge_alarms, robust_baseline
 from millstream.plans.common import archive
 from millstream.schemas import ARCHIVE, ARCHIVE_COLUMNS, KEY
 from millstream.session import job_folder
 from millstream.sources import changelog
 from millstream.sources.archive import read_archive
-from millstream.sources.tables import stream_table, table_path
+from millstream.sources.registry import ModelRegistry
+from millstream.sources.tables import read_table, stream_table
 from millstream.sources.views import ViewStore
 from millstream.streaming import jobs as S
+from millstream.streaming import shifts
 from millstream.streaming.sources import message_source, message_table
 
 LIVE_AS_OF = utc("2025-03-24 00:00:00")
+# When the second model version takes over in ``model_rollout_job``.
+ROBUST_FROM = utc("2025-03-22 12:00:00")
+# The time of the failures in ``shift_alarm_backtest``.
+BACKTEST = utc("2025-03-21 12:00:00"), utc("2025-03-24 00:00:00")
 FIRST_MESSAGE = (
     "_group struct<event_id: string, own: struct<topic: string, kafka_partition: int, kafka_offset: long>>, "
     "first struct<broker_time: timestamp, topic: string, kafka_partition: int, kafka_offset: long, event_id: string, "
@@ -196,6 +202,53 @@ def scored(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{out}/scored").withColumnRenamed("zscore", "score")
 
 
+def _value_levels(readings: DataFrame) -> DataFrame:
+    """Mean and population deviation of all of each sensor's values; no deviation if they are equal."""
+    spread = F.when(F.min("value") < F.max("value"), F.stddev_pop("value")).otherwise(0.0)
+    return readings.groupBy(*KEY).agg(F.avg("value").alias("centre"), spread.alias("spread"))
+
+
+def model_rollout_job(spark: SparkSession, root: str, out: str | None = None, kafka_options: dict | None = None,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Score new readings while the model is replaced: plain levels at first, from ``ROBUST_FROM`` on robust ones.
+
+    Both versions are learned from the archive at the first start. Further ones
+    can be published to the registry in ``<out>/models`` while the job runs.
+    Returns the table of scores, each with its model version.
+    """
+    out = out or job_folder(spark, "model_rollout")
+    models = ModelRegistry(spark, f"{out}/models")
+    if len(models.versions()) < 2:
+        history = archive(spark, root)
+        robust = robust_baseline(history).withColumnsRenamed({"baseline_mean": "centre", "baseline_stddev": "spread"})
+        models.publish(1, _value_levels(history))
+        models.publish(2, robust, ROBUST_FROM)
+    readings = _new_readings_stream(spark, root, out, kafka_options, max_files_per_trigger)
+    readings = readings.select(*SCORED_COLUMNS, "broker_time")
+    S.await_all([S.versioned_scores(readings, models, f"{out}/scored", f"{out}/_checkpoints/scored")])
+    schema = StructType([ARCHIVE[c] for c in SCORED_COLUMNS]).simpleString()[len("struct<") : -1].replace(":", " ")
+    return changelog.read_changelog(spark, f"{out}/scored", f"{schema}, model_version int, score double").drop("batch_id")
+
+
+def sensor_shift_job(spark: SparkSession, root: str, out: str | None = None, kafka_options: dict | None = None,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Alarms for sensors whose level has lastingly moved away from the normal one, up or down."""
+    out = out or job_folder(spark, "sensor_shifts")
+    readings = _new_readings_stream(spark, root, out, kafka_options, max_files_per_trigger)
+    scores = ZScoreStage(normal_levels(spark, root, out)).transform(readings.select(*SCORED_COLUMNS, "broker_time"))
+    scores = scores.withColumnRenamed("zscore", "score")
+    S.await_all([shifts.shifts_to_table(scores, out, f"{out}/_checkpoints/shifts")])
+    return shifts.read_alarms(spark, out)
+
+
+def shift_alarm_backtest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """How many of the failures in the work orders the shift alarms announced, how early, and the false alarms."""
+    failures = read_table(spark, root, "maintenance_log").where(
+        F.col("failure") & (F.col("opened_at") >= BACKTEST[0]) & (F.col("opened_at") < BACKTEST[1])
+    )
+    return judge_alarms(sensor_shift_job(spark, root, out), failures, "12 hours", BACKTEST[1])
+
+
 def start_application(spark: SparkSession, root: str, out: str, as_of=None, kafka_options: dict | None = None,
                       max_files_per_trigger: int | None = None, trigger: dict | None = None) -> list[StreamingQuery]:
     """Start archive, quarantine, model scores and both live views on one stream of new messages.

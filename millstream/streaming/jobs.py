@@ -20,22 +20,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millstream.functions.text import line_words
-from millstream.functions.time import utc_date
+from millstream.functions.time import seconds_of, utc_date
 from millstream.operators import ingest, offsets, windows
 from millstream.operators import text as T
 from millstream.operators import views as V
 from millstream.operators.aggregates import sensor_totals
 from millstream.sources import changelog
 from millstream.sources.archive import archive_append
+from millstream.sources.registry import ModelRegistry
 from millstream.schemas import KEY
 from millstream.sources.views import ViewStore
 from millstream.streaming import keyed
 
 AVAILABLE_NOW = {"availableNow": True}
 
-RUN = (
-    "equipment_id string, sensor_type string, run_start timestamp, run_end timestamp, total_count long, "
-    "total_sum long, deleted boolean"
+ACTIVITY = (
+    "equipment_id string, sensor_type string, _bucket timestamp, _first timestamp, _last timestamp, _n long, _sum long, day date"
 )
 BATCH_WORDS = "batch_start timestamp, word string, word_count long"
 BATCH_STATS = (
@@ -50,9 +50,10 @@ def await_all(queries: list[StreamingQuery]) -> None:
         q.awaitTermination()
 
 
-def _start(df: DataFrame, name: str, checkpoint: str, trigger: dict | None, output_mode: str = "append",
-           foreach_batch: Callable | None = None, sink_path: str | None = None,
-           partition_by: list[str] | None = None) -> StreamingQuery:
+def start_query(df: DataFrame, name: str, checkpoint: str, trigger: dict | None, output_mode: str = "append",
+                foreach_batch: Callable | None = None, sink_path: str | None = None,
+                partition_by: list[str] | None = None) -> StreamingQuery:
+    """Start a query that writes to ``foreach_batch`` or appends to Parquet files under ``sink_path``."""
     # Names must be unique among a session's active queries; runs of the same job may overlap.
     w = df.writeStream.queryName(f"{name}_{uuid.uuid4().hex[:8]}").option("checkpointLocation", checkpoint)
     w = w.outputMode(output_mode)
@@ -93,7 +94,7 @@ def ingest_to_archive(decoded: DataFrame, out: str, trigger: dict | None = None)
         changelog.write_batch(offsets.offset_ranges(envelope), f"{out}/offset_ranges", batch_id)
         b.unpersist()
 
-    side_q = _start(decoded, "quarantine_and_offsets", f"{out}/_checkpoints/side", trigger,
+    side_q = start_query(decoded, "quarantine_and_offsets", f"{out}/_checkpoints/side", trigger,
                     foreach_batch=side_outputs)
     return [archive_q, side_q]
 
@@ -112,7 +113,7 @@ def live_totals_to_view(readings: DataFrame, store: ViewStore, checkpoint: str,
         stamp = as_of if as_of is not None else F.current_timestamp()
         store.upsert(V.stamp_view(batch, V.TOTAL_VIEW, stamp))
 
-    return _start(totals, "live_totals", checkpoint, trigger, "update", foreach_batch=upsert)
+    return start_query(totals, "live_totals", checkpoint, trigger, "update", foreach_batch=upsert)
 
 
 def live_windows_to_view(readings: DataFrame, store: ViewStore, checkpoint: str, time_col: str = "broker_time",
@@ -127,7 +128,7 @@ def live_windows_to_view(readings: DataFrame, store: ViewStore, checkpoint: str,
         rows = V.stamp_view(batch.withColumn("record_date", utc_date("window_end")), V.WINDOW_VIEW, stamp)
         store.upsert(rows)
 
-    return _start(keyed.latest_windows(readings, time_col), "live_windows", checkpoint, trigger, "update",
+    return start_query(keyed.latest_windows(readings, time_col), "live_windows", checkpoint, trigger, "update",
                   foreach_batch=upsert)
 
 
@@ -137,21 +138,30 @@ def window_view_store(spark: SparkSession, path: str) -> ViewStore:
 
 def runs_changelog(readings: DataFrame, path: str, checkpoint: str, idle: str = "1 hour",
                    trigger: dict | None = None) -> StreamingQuery:
-    """Activity runs per key as a changelog: each batch's changed runs, and those that began elsewhere before."""
-    return _start(keyed.activity_runs(readings, idle), "activity_runs", checkpoint, trigger, "update",
-                  foreach_batch=changelog.batch_writer(path))
+    """Activity of each micro-batch, from which ``read_runs`` makes the runs per key.
+
+    A micro-batch adds the first and last time, count and sum of its readings
+    per key and ``idle``-wide bucket to a table partitioned by day. These merge
+    with whatever comes later, so the stream keeps no state, however many runs
+    there are and however late a reading is.
+    """
 
+    def add(batch: DataFrame, batch_id: int) -> None:
+        buckets = windows.activity_buckets(batch, seconds_of(idle))
+        changelog.write_batch(buckets.withColumn("day", utc_date("_bucket")), path, batch_id, by=["day"])
 
-def read_runs(spark: SparkSession, path: str) -> DataFrame:
-    """The current runs of a ``runs_changelog``."""
-    latest = changelog.read_latest(spark, path, KEY + ["run_start"], RUN)
-    return latest.where(~F.col("deleted")).drop("deleted")
+    return start_query(readings, "activity_runs", checkpoint, trigger, foreach_batch=add)
+
+
+def read_runs(spark: SparkSession, path: str, idle: str = "1 hour") -> DataFrame:
+    """The runs per key over all that a ``runs_changelog`` with the same ``idle`` has taken in."""
+    return windows.runs_of_buckets(windows.merged_buckets(changelog.read_changelog(spark, path, ACTIVITY)), idle)
 
 
 def running_totals_changelog(readings: DataFrame, path: str, checkpoint: str,
                              trigger: dict | None = None) -> StreamingQuery:
     """Per batch, the cumulative count and truncated sum of every key the batch touched, into a changelog."""
-    return _start(sensor_totals(readings), "running_totals", checkpoint, trigger, "update",
+    return start_query(sensor_totals(readings), "running_totals", checkpoint, trigger, "update",
                   foreach_batch=changelog.batch_writer(path))
 
 
@@ -163,7 +173,7 @@ def event_time_windows(readings: DataFrame, path: str, checkpoint: str, delay: s
     ``delay``) are dropped, so very late data never reopens a written window.
     """
     wins = windows.sliding_totals(readings.withWatermark("event_time", delay))
-    return _start(wins, "event_time_windows", checkpoint, trigger, "append", sink_path=path)
+    return start_query(wins, "event_time_windows", checkpoint, trigger, "append", sink_path=path)
 
 
 def text_batches(lines: DataFrame, out: str, checkpoint: str, seconds: int = 30,
@@ -229,7 +239,7 @@ def text_batches(lines: DataFrame, out: str, checkpoint: str, seconds: int = 30,
         current.unpersist()
         updates.unpersist()
 
-    return _start(lines, "text_batches", checkpoint, trigger, foreach_batch=publish)
+    return start_query(lines, "text_batches", checkpoint, trigger, foreach_batch=publish)
 
 
 def text_batch_outputs(spark: SparkSession, out: str) -> dict[str, DataFrame]:
@@ -257,13 +267,27 @@ def first_messages_changelog(accepted: DataFrame, path: str, checkpoint: str,
     own = F.when(F.col("event_id").isNull(), F.struct("topic", "kafka_partition", "kafka_offset"))
     group = F.struct(F.col("event_id"), own.alias("own")).alias("_group")
     firsts = accepted.groupBy(group).agg(F.min(F.struct(*order, *rest)).alias("first"))
-    return _start(firsts, "first_messages", checkpoint, trigger, "update",
+    return start_query(firsts, "first_messages", checkpoint, trigger, "update",
                   foreach_batch=changelog.batch_writer(path))
 
 
 def scores_to_table(scores: DataFrame, out: str, trigger: dict | None = None) -> StreamingQuery:
     """Append scored readings to ``<out>/scored``; its commit log makes each land once."""
-    return _start(scores, "scored", f"{out}/_checkpoints/scored", trigger, sink_path=f"{out}/scored")
+    return start_query(scores, "scored", f"{out}/_checkpoints/scored", trigger, sink_path=f"{out}/scored")
+
+
+def versioned_scores(readings: DataFrame, models: ModelRegistry, path: str, checkpoint: str,
+                     trigger: dict | None = None) -> StreamingQuery:
+    """Score ``readings`` (archive columns, broker_time) by the model version in force when each was sent.
+
+    Every micro-batch looks up the versions anew, so one that is published while
+    the stream runs needs no restart.
+    """
+
+    def score(batch: DataFrame, batch_id: int) -> None:
+        changelog.write_batch(models.score(batch), path, batch_id)
+
+    return start_query(readings, "versioned_scores", checkpoint, trigger, foreach_batch=score)
 
 
 def run_pipeline(messages: DataFrame, starts: DataFrame, out: str, stages: list | None = None, as_of=None,

@@ -149,3 +149,12 @@ def test_text_after_the_object_and_line_breaks_in_values_are_rejected(spark):
     decoded = decode_readings(spark.createDataFrame(rows, "topic string, partition int, offset long, value binary"))
     reasons = [r.reject_reason for r in decoded.orderBy("kafka_offset").collect()]
     assert reasons == [None, None] + ["malformed"] * 8 + ["bad_value"]
+
+
+def test_no_text_may_follow_the_object(spark):
+    body = '{"equipmentId":"E","sensorType":"S","timestamp":0,"value":1}'
+    tails = [',"end"]', ',"end":"end"}', ',"end"],"end":"end"}', ',"end":"end"},"end"]', ' {}', ',', ']', '}', ' \n']
+    rows = [("t", 0, i, (body + tail).encode()) for i, tail in enumerate(tails)]
+    decoded = decode_readings(spark.createDataFrame(rows, "topic string, partition int, offset long, value binary"))
+    reasons = {r.kafka_offset: r.reject_reason for r in decoded.collect()}
+    assert reasons == {i: None if tail.isspace() else "malformed" for i, tail in enumerate(tails)}
