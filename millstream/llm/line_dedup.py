@@ -1,8 +1,7 @@
-"""Removing passages that occur before, found as repeated windows of three lines and as repeated runs of words."""
+"""Removing passages that occur before, found as repeated windows of three lines."""
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,146 +13,167 @@ from pyspark.sql import functions as F
 from millstream.llm.storage import stored
 
 WINDOW_LINES = 3
-# Repeated passages of fewer words, such as headings, greetings and stock phrases, stay.
+# Repeated stretches of fewer words, such as headings, greetings and stock phrases, stay.
 LEAST_WORDS = 30
-# Of any RUN_CHOICES consecutive runs of RUN_WORDS words, the one with the least hash is compared. A
-# repeated passage of 50 words thus has at least 30 words in runs that are compared wherever it stands.
-RUN_WORDS, RUN_CHOICES = 20, 11
-# Lines of more words can hold parts of passages; shorter ones are repeated as a whole or not at all.
-LINE_WORDS = 16
+# A line is also cut before a word whose value is less than those of as many words on either side, on
+# average every 7 words. In 998 of 1,000 passages of 51 words three whole lines lie between such cuts.
+# The first words of sentences have the least values.
+REACH = 3
+# Stretches of more words without such a cut, as in endless repetitions of a word, are cut evenly.
+LONG_LINE, EVEN_LINE = 32, 8
 # Texts that a task turns into lines at a time.
 HELD_TEXTS = 500
 
-# A line ends at a line break or at the end of a sentence.
-_LINE = re.compile(rb"\s*(?:\S*[^\s.!?][ \t]++)*\S++\s*")
-_WORD = re.compile(rb"\s*\S++\s*")
-_FACTOR = 0x9E3779B97F4A7C15
-_INVERSE = pow(_FACTOR, -1, 1 << 64)
+WINDOW = "doc_id long, text_id long, window long, start int, end int"
+RANGES = "array<struct<start: int, end: int>>"
 
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(int(_FACTOR), -1, 1 << 64))
+_IS_SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
+_IS_STOP = np.isin(np.arange(256), list(b".!?"))
 
-def split_lines(text: bytes) -> list[bytes]:
-    """The lines of a text, with the white space around them; joined they are the text."""
-    return _LINE.findall(text) or ([text] if text else [])
 
+def _mixed(hashes: np.ndarray) -> np.ndarray:
+    return (hashes ^ (hashes >> np.uint64(32))) * _FACTOR
 
-def window_hashes(lines: list[bytes]) -> list[int]:
-    """A signed 64-bit hash of each window of consecutive lines; fewer lines are one window.
 
-    White space at the ends of lines does not count.
-    """
-    ends = max(1, len(lines) - WINDOW_LINES + 1) if lines else 0
-    hashes = [xxhash.xxh3_128_digest(line.strip()) for line in lines]
-    return [xxhash.xxh3_64_intdigest(b"".join(hashes[i : i + WINDOW_LINES])) - (1 << 63) for i in range(ends)]
-
-
-def run_hashes(text: bytes) -> tuple[list[int], list[int]]:
-    """First words and signed 64-bit hashes of the runs of words to compare.
+def split_lines(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where the lines of a text begin, as places in the text and as numbers of words, and the words' hashes.
 
-    Which runs are chosen depends only on the words around them, so equal
-    passages have equal runs whatever stands before.
+    A line ends at a line break and, if it is long, also where the words
+    themselves say so, best at the end of a sentence: equal passages are cut
+    alike, whatever stands around them. Leading white space belongs to the first line.
     """
-    words = text.split()
-    if len(words) < LEAST_WORDS:
-        return [], []
+    data = np.frombuffer(text, dtype=np.uint8)
+    edges = np.flatnonzero(np.diff(_IS_SPACE[data], prepend=True, append=True))
+    starts, ends = edges[::2], edges[1::2]
+    n = len(starts)
+    words = np.fromiter(map(xxhash.xxh3_64_intdigest, text.split()), dtype=np.uint64, count=n)
+    if not n:
+        return starts, starts, words
+    breaks = np.searchsorted(np.flatnonzero(data == 10), starts)
+    first = np.ones(n, dtype=bool)
+    first[1:] = breaks[1:] != breaks[:-1]
+    middle = n - 2 * REACH
+    if middle > 0:
+        # With the next word's, so that common words don't decide everything.
+        value = _mixed(words * _INVERSE + np.append(words[1:], words[-1:]))
+        value[1:][_IS_STOP[data[ends[:-1] - 1]]] >>= np.uint64(16)
+        inner = slice(REACH, REACH + middle)
+        least = ~first[inner]
+        for i in range(1, REACH + 1):
+            before, after = value[REACH - i : REACH - i + middle], value[REACH + i : REACH + i + middle]
+            least &= (value[inner] < before) & (value[inner] < after)
+            least &= ~first[REACH + i : REACH + i + middle]
+            if i < REACH:
+                least &= ~first[REACH - i : REACH - i + middle]
+        first[inner] |= least
+    lines = np.flatnonzero(first)
+    for line in np.flatnonzero(np.diff(np.append(lines, n)) > LONG_LINE):
+        first[lines[line] : np.append(lines, n)[line + 1] - REACH : EVEN_LINE] = True
+    lines = np.flatnonzero(first)
+    return np.append(0, starts[lines[1:]]), lines, words
+
+
+def line_windows(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Signed 64-bit hashes of the windows of consecutive lines, and where these start and end in the text.
+
+    Fewer lines are one window. White space does not count.
+    """
+    places, lines, words = split_lines(text)
+    if not len(words):
+        return places.astype(np.int64), places, places
     powers = lambda factor: np.cumprod(np.full(len(words), factor, dtype=np.uint64))
-    hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in words], dtype=np.uint64)
-    sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(hashes * powers(_FACTOR))])
-    runs = (sums[RUN_WORDS:] - sums[:-RUN_WORDS]) * powers(_INVERSE)[: len(words) - RUN_WORDS + 1]
-    runs = (runs ^ (runs >> np.uint64(32))) * np.uint64(_FACTOR)
-    least = np.minimum.reduce([runs[i : len(runs) - RUN_CHOICES + 1 + i] for i in range(RUN_CHOICES)])
-    chosen = np.zeros(len(runs), dtype=bool)
-    for i in range(RUN_CHOICES):
-        chosen[i : len(least) + i] |= runs[i : len(least) + i] == least
-    starts = np.flatnonzero(chosen)
-    return starts.tolist(), runs[starts].view(np.int64).tolist()
-
-
-def _repeats(hashes: list[int], seen: set[int]) -> list[bool]:
-    """Whether each hash is in ``seen`` or stands earlier in the list."""
-    own: set[int] = set()
-    return [h in seen or h in own or own.add(h) is not None for h in hashes]
-
-
-def without_repeats(text: bytes | None, seen: set[int]) -> bytes | None:
-    """``text`` without the passages whose windows and runs are in ``seen`` or occur earlier in it."""
-    if not text or text.isspace():
-        return text
-    lines = split_lines(text)
-    again = _repeats(window_hashes(lines), seen)
-    starts, runs = run_hashes(text)
-    runs_again = _repeats(runs, seen)
-    if not any(again) and not any(runs_again):
-        return text
-    words = _WORD.findall(text)
-    ends = np.cumsum([0] + [len(line.split()) for line in lines]).tolist()
-    # Lines that begin after a line break, not within one after a sentence.
-    broken = [0] + [i for i in range(1, len(lines)) if lines[i - 1].rstrip(b" \t")[-1:].isspace()] + [len(lines)]
-    covered, long = bytearray(len(words)), bytearray(len(words))
-
-    def mark(marks: bytearray, start: int, end: int) -> None:
-        marks[start:end] = b"\1" * (end - start)
-
-    for i in (i for i, repeated in enumerate(again) if repeated):
-        mark(covered, ends[i], ends[min(i + WINDOW_LINES, len(lines))])
-    for start, end in zip(broken, broken[1:]):
-        if ends[end] - ends[start] > LINE_WORDS:
-            mark(long, ends[start], ends[end])
-    for start, repeated in zip(starts, runs_again):
-        if repeated and 1 in long[start : start + RUN_WORDS]:
-            mark(covered, start, start + RUN_WORDS)
-    removed = bytearray(len(words))
-    for stretch in re.finditer(rb"\x01{%d,}" % LEAST_WORDS, covered):
-        mark(removed, *stretch.span())
-    # Whole texts and three lines between line breaks go however short they are.
-    for start, end in [(0, len(lines)), *zip(broken, broken[WINDOW_LINES:])]:
-        if all(again[start : max(start + 1, end - WINDOW_LINES + 1)]):
-            mark(removed, ends[start], ends[end])
-    return b"".join(word for word, gone in zip(words, removed) if not gone)
+    sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(words * powers(_FACTOR))])
+    count = max(1, len(lines) - WINDOW_LINES + 1)
+    after = np.append(lines, len(words))[min(WINDOW_LINES, len(lines)) :]
+    hashes = _mixed((sums[after] - sums[lines[:count]]) * powers(_INVERSE)[lines[:count]])
+    return hashes.view(np.int64), places[:count], np.append(places, len(text))[min(WINDOW_LINES, len(lines)) :]
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The windows of each text; those that stand earlier in the same text have no hash."""
     for batch in batches:
         for part in (batch.slice(i, HELD_TEXTS) for i in range(0, len(batch), HELD_TEXTS)):
-            texts = [t.as_py() or b"" for t in part["text"]]
-            windows = [list({*window_hashes(split_lines(t)), *run_hashes(t)[1]}) for t in texts]
-            yield pa.record_batch([part["doc_id"], pa.array(windows, pa.list_(pa.int64()))], names=["doc_id", "windows"])
-
-
-def _clean(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    for texts, seen in batches:
-        parts = [pa.array([], pa.binary())]
-        for i in range(0, len(texts), HELD_TEXTS):
-            pairs = zip(texts[i : i + HELD_TEXTS], seen[i : i + HELD_TEXTS])
-            parts.append(pa.array([without_repeats(t.as_py(), set(s.as_py() or ())) for t, s in pairs], pa.binary()))
-        yield pa.concat_arrays(parts)
-
-
-def remove_repeated_lines(documents: DataFrame, text: str = "text") -> DataFrame:
+            found = [line_windows(t.as_py() or b"") for t in part["text"]]
+            owners = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
+            hashes, starts, ends = map(np.concatenate, zip(*found))
+            again = np.ones(len(hashes), dtype=bool)
+            order = np.lexsort((starts, hashes, owners))
+            same = (hashes[order][1:] == hashes[order][:-1]) & (owners[order][1:] == owners[order][:-1])
+            again[order] = np.append(False, same)[: len(order)]
+            columns = [part["doc_id"].take(pa.array(owners)), part["text_id"].take(pa.array(owners))]
+            columns += [pa.array(hashes, pa.int64(), mask=again), pa.array(starts, pa.int32()), pa.array(ends, pa.int32())]
+            yield pa.record_batch(columns, names=["doc_id", "text_id", "window", "start", "end"])
+
+
+def _whole_lines(text: bytes, start: int, end: int) -> int:
+    """How many lines between line breaks lie in a stretch of ``text`` as a whole."""
+    at_break = lambda i: i == len(text) or not text[text.rfind(b"\n", 0, i) + 1 : i].strip()
+    lines = [line for line in text[start:end].split(b"\n") if line.strip()]
+    return len(lines) - (not at_break(start)) - (not at_break(end))
+
+
+def without_ranges(text: bytes, ranges: list[tuple[int, int]], least_words: int) -> bytes:
+    """``text`` without the merged ``ranges`` that are whole texts, hold three whole lines or ``least_words`` words."""
+    merged: list[list[int]] = []
+    for start, end in sorted(ranges):
+        if merged and start <= merged[-1][1]:
+            merged[-1][1] = max(end, merged[-1][1])
+        else:
+            merged.append([start, end])
+    kept, last = [], 0
+    for start, end in merged:
+        whole = (start, end) == (0, len(text)) or _whole_lines(text, start, end) >= WINDOW_LINES
+        if whole or len(text[start:end].split()) >= least_words:
+            kept.append(text[last:start])
+            last = end
+    return b"".join([*kept, text[last:]])
+
+
+def _cut(least_words: int):
+    def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, ranges in batches:
+            rows = ((t.as_py(), r.as_py()) for t, r in zip(texts, ranges))
+            yield pa.array(
+                [t and without_ranges(t, [(r["start"], r["end"]) for r in found], least_words) for t, found in rows], pa.binary()
+            )
+
+    return cut
+
+
+def remove_repeated_lines(documents: DataFrame, text: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
     """``documents`` with repeated passages cut from column ``text``; other columns and all rows stay.
 
-    Lines end at line breaks and sentence ends. Three consecutive lines that
-    occur in a document with a smaller doc_id, or earlier in the same text, are
-    covered, and so are repeated runs of ``RUN_WORDS`` words in or beside long
-    lines. Covered stretches of at least ``LEAST_WORDS`` words are removed. A
-    passage of 50 words in long lines is thus found wherever it stands; up to
-    ten words at an end that is not the end of a line can stay. Three lines
-    between line breaks, and texts that occur before as a whole, are removed
-    however short they are, so that of equal texts only the first keeps its
-    content, and the others become empty. What is removed stays somewhere before.
-    Null and empty texts
-    stay as they are. Rows that share a doc_id do not count as repeats of each
-    other. Rows without an id neither lose lines to other rows nor cost them any.
+    Lines end at line breaks, and long ones are also cut at ends of sentences and
+    where their words say so. Three consecutive lines that occur in a document with a
+    smaller doc_id, or earlier in the same text, are covered. Covered stretches
+    of at least ``least_words`` words are removed, and shorter ones if they hold
+    three lines between line breaks or are the whole text: of equal texts only
+    the first keeps its content, the others become empty. A passage of 51 words is
+    thus found wherever it stands; at an end that is not the end of a line or
+    sentence some words can stay. What is removed stays somewhere before.
+    Null and empty texts stay as they are. Rows that share a doc_id do not count
+    as repeats of each other. Rows without an id lose no lines to other rows and
+    cost them none.
     """
     columns = documents.columns
-    rows = documents.select(F.col("doc_id"), F.col(f"`{text}`").cast("binary").alias("text")).where("doc_id is not null")
-    windows = rows.mapInArrow(_windows, "doc_id long, windows array<long>")
-    windows = stored(windows.select("doc_id", F.explode("windows").alias("window")), "line-dedup")
-    repeated = windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    later = windows.join(repeated, "window").where("doc_id > first")
-    seen = later.groupBy("doc_id").agg(F.collect_set("window").alias("_seen"))
-    clean = F.arrow_udf(_clean, "binary").asNondeterministic()(F.col("_text"), F.col("_seen"))
+    text_id = lambda column: F.xxhash64(F.col(column).cast("binary"))
+    whole = F.col(f"`{text}`").cast("binary").alias("text")
+    rows = documents.where("doc_id is not null").select("doc_id", text_id(f"`{text}`").alias("text_id"), whole)
+    windows = stored(rows.mapInArrow(_windows, WINDOW), "line-dedup")
+    first_in_text = windows.where("window is not null")
+    repeated = first_in_text.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    later = first_in_text.join(repeated.where("first < last"), "window").where("doc_id > first").drop("window", "first", "last")
+    covered = later.unionByName(windows.where("window is null").drop("window"))
+    covered = covered.groupBy(F.col("doc_id").alias("_id"), F.col("text_id").alias("_text_id"))
+    covered = covered.agg(F.collect_list(F.struct("start", "end")).alias("_ranges"))
+
     others = F.struct("doc_id", *[f"`{c}`" for c in columns if c not in ("doc_id", text)]).alias("_others")
-    whole = documents.select(F.col("doc_id").alias("_id"), others, F.col(f"`{text}`").cast("binary").alias("_text"))
-    cleaned = whole.join(seen.withColumnRenamed("doc_id", "_id"), "_id", "left")
-    cleaned = cleaned.select("_others", clean.cast("string").alias("_text"))
+    keyed = documents.select(F.col("doc_id").alias("_id"), text_id(f"`{text}`").alias("_text_id"), others, whole.alias("_text"))
+    found = F.col("_ranges").isNotNull()
+    cut = F.arrow_udf(_cut(least_words), "binary").asNondeterministic()
+    cut = cut(F.when(found, F.col("_text")), F.coalesce("_ranges", F.array().cast(RANGES)))
+    cleaned = keyed.join(covered, ["_id", "_text_id"], "left").select("_others", "_text", found.alias("_found"), cut.alias("_cut"))
+    cleaned = cleaned.select("_others", F.when(F.col("_found"), F.col("_cut")).otherwise(F.col("_text")).cast("string").alias("_text"))
     return cleaned.select(*[F.col("_text").alias(c) if c == text else F.col(f"_others.`{c}`") for c in columns])

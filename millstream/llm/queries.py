@@ -100,7 +100,7 @@ def format_chats(conversations: DataFrame) -> DataFrame:
 def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Every document's text without the passages that occur before it in the corpus, and its lengths before and after."""
     documents = read_table(spark, root, "documents").select("doc_id", "text", F.length("text").alias("chars_before"))
-    cleaned = line_dedup.remove_repeated_lines(documents)
+    cleaned = line_dedup.remove_repeated_lines(documents, least_words=0)
     return cleaned.select("doc_id", "text", "chars_before", F.length("text").alias("chars_after"))
 
 
