@@ -9,6 +9,7 @@ words, two such runs one of four.
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections import defaultdict
 from collections.abc import Callable, Iterator
@@ -16,6 +17,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,8 +26,8 @@ from millstream.llm.storage import stored
 LEAST_COUNT = 30
 LONGEST = 4
 REPORTED = 2000
-# Words that are numbered together; a text between two marks stays whole.
-BLOCK_WORDS = 1 << 19
+# Words of a language that are numbered together; a text between two marks stays whole.
+BLOCK_WORDS = 1 << 20
 # Ids along a side of a tile are 2 ** TILE_BITS. A tile is counted by direct address if its pairs
 # fill at least this share of it, else by sorting.
 TILE_BITS = 9
@@ -38,9 +40,17 @@ _MARKS = rb".,;:!?\n-\r"
 _MARK = re.compile(rb"[%s]" % _MARKS)
 _TOKEN = re.compile(rb"[^ \t%s]+|[%s]+" % (_MARKS, _MARKS))
 
-BLOCK = "block long, lang string, codes binary, {keys}, counts array<long>"
-WORDS = BLOCK.format(keys="word array<string>")
-PAIRS = BLOCK.format(keys="left array<long>, right array<long>")
+WORD_BLOCK = "block long, lang string, n_words long, codes binary, word array<string>, counts array<long>"
+BLOCK = "block long, ids binary"
+PAIR = "block long, number int, left long, right long, n long"
+
+
+def _packed(numbers: np.ndarray) -> pa.Array:
+    return pa.array([zstandard.compress(numbers.tobytes())], pa.binary())
+
+
+def _unpacked(numbers: pa.BinaryScalar, kind: type) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(numbers.as_py()), dtype=kind)
 
 
 def _portions(text: bytes) -> Iterator[bytes]:
@@ -52,44 +62,46 @@ def _portions(text: bytes) -> Iterator[bytes]:
     yield text[start:]
 
 
-def _numbered_words(tokens: list[bytes]) -> tuple[bytes, pa.Array, np.ndarray]:
-    """The number of each word, -1 for marks, the distinct words and their counts."""
-    coded = pa.array(tokens, pa.binary()).dictionary_encode()
-    codes = coded.indices.to_numpy().astype(np.int32)
-    counts = np.bincount(codes, minlength=len(coded.dictionary))
-    marks = np.array([_MARK.match(word) is not None for word in coded.dictionary.to_pylist()], dtype=bool)
-    counts[marks] = 0
-    return np.where(marks[codes], np.int32(-1), codes).tobytes(), coded.dictionary.cast(pa.string()), counts
+class _Block:
+    """The numbers of a language's words in their order, -1 for marks."""
+
+    def __init__(self):
+        self.numbers: dict[bytes, int] = defaultdict(lambda: len(self.numbers))
+        self.codes: list[np.ndarray] = []
+        self.size = 0
+
+    def add(self, text: bytes) -> None:
+        tokens = _TOKEN.findall(text)
+        self.codes.append(np.fromiter(map(self.numbers.__getitem__, tokens), dtype=np.int32, count=len(tokens)))
+        self.size += len(tokens)
+
+    def row(self, block: int, lang: str) -> pa.RecordBatch:
+        words = pa.array(self.numbers, pa.string())
+        codes = np.concatenate(self.codes)
+        counts = np.bincount(codes, minlength=len(words))
+        marks = np.array([_MARK.match(word) is not None for word in self.numbers], dtype=bool)
+        counts[marks] = 0
+        codes = np.where(marks[codes], np.int32(-1), codes)
+        listed = [pa.ListArray.from_arrays([0, len(words)], c) for c in (words, pa.array(counts, pa.int64()))]
+        columns = [pa.array([block]), pa.array([lang]), pa.array([int(counts.sum())]), _packed(codes), *listed]
+        return pa.record_batch(columns, names=["block", "lang", "n_words", "codes", "word", "counts"])
 
 
 def _word_blocks(block_words: int) -> Callable:
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        block, held, size = TaskContext.get().partitionId() << 32, defaultdict(list), 0
-
-        def numbered() -> Iterator[pa.RecordBatch]:
-            nonlocal block, size
-            for lang, tokens in held.items():
-                codes, words, counts = _numbered_words(tokens)
-                columns = [pa.array([block]), pa.array([lang]), pa.array([codes], pa.binary())]
-                columns += [pa.ListArray.from_arrays([0, len(words)], c) for c in (words, pa.array(counts, pa.int64()))]
-                yield pa.record_batch(columns, names=["block", "lang", "codes", "word", "counts"])
-                block += 1
-            held.clear()
-            size = 0
-
+        ids, held = itertools.count(TaskContext.get().partitionId() << 32), defaultdict(_Block)
         for batch in batches:
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
-                for part in _portions((text.as_py() or b"").translate(_SMALL)):
-                    tokens = _TOKEN.findall(part)
-                    held[lang] += tokens
-                    size += len(tokens)
-                    if size >= block_words:
-                        yield from numbered()
-                if lang in held:
-                    held[lang].append(b"\n")
-        yield from numbered()
+                for part in _portions((text.as_py() or b"").translate(_SMALL) + b"\n"):
+                    held[lang].add(part)
+                    if held[lang].size >= block_words:
+                        yield held.pop(lang).row(next(ids), lang)
+                if sum(block.size for block in held.values()) >= 4 * block_words:
+                    yield from (block.row(next(ids), lang) for lang, block in held.items())
+                    held.clear()
+        yield from (block.row(next(ids), lang) for lang, block in held.items())
 
     return number
 
@@ -124,40 +136,53 @@ def number_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nd
     return numbers, *(np.concatenate([empty, *c]) for c in (zip(*parts) if parts else ((), (), ())))
 
 
-def _pair_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number the pairs of neighbours whose ids are known."""
-    for batch in batches:
-        for i in range(len(batch)):
-            codes = np.frombuffer(batch["codes"][i].as_py(), dtype=np.int32)
-            known = batch["known"][i].values
-            # The last place answers for the code -1.
-            ids = np.full(len(codes) + 1, -1, dtype=np.int64)
-            ids[known.field("number").to_numpy()] = known.field("id").to_numpy()
-            ids = ids[codes]
-            both = np.flatnonzero((ids[:-1] >= 0) & (ids[1:] >= 0))
-            pairs = np.full(max(0, len(codes) - 1), -1, dtype=np.int32)
-            pairs[both], *found = number_pairs(ids[both], ids[both + 1])
-            columns = [batch["block"][i : i + 1], batch["lang"][i : i + 1], pa.array([pairs.tobytes()], pa.binary())]
-            columns += [pa.ListArray.from_arrays([0, len(c)], pa.array(c, pa.int64())) for c in found]
-            yield pa.record_batch(columns, names=["block", "lang", "codes", "left", "right", "counts"])
-
+def _pairs(ids: np.ndarray) -> tuple[np.ndarray, tuple]:
+    """Where two neighbours both have ids, and these pairs numbered."""
+    places = np.flatnonzero((ids[:-1] >= 0) & (ids[1:] >= 0))
+    return places, number_pairs(ids[places], ids[places + 1])
 
-def _listed(blocks: DataFrame, keys: list[str]) -> DataFrame:
-    """block, lang, number, the columns ``keys`` and n of every distinct word or pair in ``blocks``."""
-    listed = blocks.select("block", "lang", F.posexplode(F.arrays_zip(*keys, "counts")).alias("number", "of"))
-    return listed.select("block", "lang", "number", *[f"of.{k}" for k in keys], F.col("of.counts").alias("n")).where("n > 0")
 
+def _list_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for block, ids in zip(batch["block"].to_pylist(), batch["ids"]):
+            _, (_, left, right, counts) = _pairs(_unpacked(ids, np.int64))
+            columns = [np.full(len(left), block), np.arange(len(left), dtype=np.int32), left, right, counts]
+            yield pa.record_batch([pa.array(c) for c in columns], names=["block", "number", "left", "right", "n"])
 
-def _ranked(listed: DataFrame, keys: list[str], least: int) -> DataFrame:
-    """Those with at least ``least`` occurrences in their language, a: their ids rise as their frequency falls."""
-    counts = listed.groupBy("lang", *keys).agg(F.sum("n").alias("a")).where(F.col("a") >= least)
-    return stored(counts.orderBy("lang", F.desc("a"), *keys).withColumn("id", F.monotonically_increasing_id()), "collocations")
 
+def _name(paired: bool) -> Callable:
+    """Put the ids in ``known`` in the places of the words or, if ``paired``, of the pairs with their numbers."""
 
-def _next_blocks(blocks: DataFrame, listed: DataFrame, ranked: DataFrame, keys: list[str]) -> DataFrame:
-    known = listed.join(ranked.select("lang", *keys, "id"), ["lang", *keys]).groupBy("block")
-    known = known.agg(F.collect_list(F.struct("number", "id")).alias("known"))
-    return stored(blocks.select("block", "lang", "codes").join(known, "block").mapInArrow(_pair_blocks, PAIRS), "collocations")
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, held, known in zip(batch["block"].to_pylist(), batch["held"], batch["known"]):
+                if paired:
+                    ids = _unpacked(held, np.int64)
+                    places, (numbers, *_) = _pairs(ids)
+                    codes = np.full(len(ids), -1, dtype=np.int32)
+                    codes[places] = numbers
+                else:
+                    codes = _unpacked(held, np.int32)
+                # The last place answers for the code -1.
+                named = np.full(len(codes) + 1, -1, dtype=np.int64)
+                named[known.values.field("number").to_numpy()] = known.values.field("id").to_numpy()
+                yield pa.record_batch([pa.array([block]), _packed(named[codes])], names=["block", "ids"])
+
+    return name
+
+
+def _ranked(listed: DataFrame, keys: list[str], least: int) -> tuple[DataFrame, DataFrame]:
+    """The words or pairs with at least ``least`` occurrences, a, and for each block the ids of those in it.
+
+    ``listed`` has a row per block and word or pair. It is shuffled once; few of
+    its rows are left after that. Ids rise as the frequency falls.
+    """
+    total = F.sum("n").over(Window.partitionBy(*keys))
+    frequent = stored(listed.withColumn("a", total).where(F.col("a") >= least).drop("n"), "collocations")
+    ranked = frequent.select(*keys, "a").distinct().orderBy(F.desc("a"), *keys)
+    ranked = stored(ranked.withColumn("id", F.monotonically_increasing_id()), "collocations")
+    known = frequent.join(ranked.drop("a"), keys).groupBy("block")
+    return ranked, known.agg(F.collect_list(F.struct("number", "id")).alias("known"))
 
 
 def _whole(number: Column) -> Column:
@@ -186,25 +211,29 @@ def frequent_phrases(
     """
     lang = F.coalesce(F.col("lang"), F.lit("und")).alias("lang")
     rows = documents.select(lang, F.col(f"`{text}`").cast("binary").alias("text"))
-    blocks, keys, found = stored(rows.mapInArrow(_word_blocks(block_words), WORDS), "collocations"), ["word"], []
-    for length in range(1, longest + 1):
-        listed = _listed(blocks, keys)
-        ranked = _ranked(listed, keys, least)
-        own = F.array("a")
-        if length == 1:
-            sizes = listed.groupBy("lang").agg(F.sum("n").alias("n"))
-            phrases = ranked.withColumns({"words": F.array("word"), "heads": own, "tails": own}).join(sizes, "lang")
-        else:
-            before, after = (found[-1].select(F.col("id").alias(end), F.col("words").alias(f"{end}_words"), part)
-                             for end, part in (("left", "heads"), ("right", "tails")))
-            phrases = ranked.join(before, "left").join(after, "right").select(
-                "lang", "id", "a", "left", "right",
-                F.concat("left_words", F.slice("right_words", -1, 1)).alias("words"),
-                F.concat("heads", own).alias("heads"), F.concat("tails", own).alias("tails"),
-            )
+    words = stored(rows.mapInArrow(_word_blocks(block_words), WORD_BLOCK), "collocations")
+    listed = words.select("block", "lang", F.posexplode(F.arrays_zip("word", "counts")).alias("number", "of"))
+    listed = listed.select("block", "lang", "number", "of.word", F.col("of.counts").alias("n")).where("n > 0")
+    ranked, known = _ranked(listed, ["lang", "word"], least)
+    own = F.array("a")
+    found = [
+        ranked.withColumns({"words": F.array("word"), "heads": own, "tails": own})
+        .join(words.groupBy("lang").agg(F.sum("n_words").alias("n")), "lang")
+    ]
+    blocks = words.select("block", F.col("codes").alias("held"))
+    for length in range(2, longest + 1):
+        blocks = stored(blocks.join(known, "block").mapInArrow(_name(paired=length > 2), BLOCK), "collocations")
+        ranked, known = _ranked(blocks.mapInArrow(_list_pairs, PAIR), ["left", "right"], least)
+        blocks = blocks.select("block", F.col("ids").alias("held"))
+        shorter = found[-1]
+        before = shorter.select("lang", F.col("id").alias("left"), F.col("words").alias("first_words"), "heads")
+        after = shorter.select(F.col("id").alias("right"), F.col("words").alias("last_words"), "tails")
+        phrases = ranked.join(before, "left").join(after, "right").select(
+            "lang", "id", "a", "left", "right",
+            F.concat("first_words", F.slice("last_words", -1, 1)).alias("words"),
+            F.concat("heads", own).alias("heads"), F.concat("tails", own).alias("tails"),
+        )
         found.append(stored(phrases, "collocations"))
-        if length < longest:
-            blocks, keys = _next_blocks(blocks, listed, ranked, keys), ["left", "right"]
     return found
 
 
