@@ -21,10 +21,18 @@ def url_part(url: Column, part: int) -> Column:
     return F.translate(found, CAPITALS, SMALL) if part == 1 else found
 
 
+def url_query(url: Column) -> Column:
+    """The query of a URL or relative link with its question mark, or an empty string."""
+    return F.regexp_replace(F.regexp_extract(url, r"(?s)^[^?#]*(\?[^#]*)", 1), r"^\?$", "")
+
+
 def plain_address(url: Column) -> Column:
-    """Where a site sends the variants of a URL: no scheme, ``www.`` or ``m.``, query, fragment, final slash or ``.html``."""
+    """Where a site sends the variants of a URL: no scheme, ``www.`` or ``m.``, fragment, final slash or ``.html``.
+
+    The query stays, as it often tells which page is meant.
+    """
     host = F.regexp_replace(url_part(url, 1), r"^(www|m)\.", "")
-    return F.concat(host, F.regexp_replace(url_part(url, 2), r"(/|\.html?)$", ""))
+    return F.concat(host, F.regexp_replace(url_part(url, 2), r"(/|\.html?)$", ""), url_query(url))
 
 
 def without_dots(path: Column) -> Column:
@@ -46,7 +54,8 @@ def resolved(target: Column, url: Column) -> Column:
         .when(target.startswith("//"), F.concat(scheme, F.lit(":"), target))
         .when(~target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), F.concat(scheme, F.lit("://"), host, inside))
     )
-    return F.when(whole.isNotNull(), F.concat(F.lit("http://"), url_part(whole, 1), without_dots(url_part(whole, 2))))
+    query = F.when((own == "") & ~target.startswith("?"), url_query(url)).otherwise(url_query(target))
+    return F.when(whole.isNotNull(), F.concat(F.lit("http://"), url_part(whole, 1), without_dots(url_part(whole, 2)), query))
 
 
 def link_targets(pages: DataFrame) -> DataFrame:
@@ -56,7 +65,7 @@ def link_targets(pages: DataFrame) -> DataFrame:
     """
     pointed = F.array(*[F.regexp_extract("html", pattern, 1) for pattern in (CANONICAL, REFRESH)])
     named = pages.where(url_part(F.col("url"), 1) != "").select("url", F.explode(F.filter(pointed, lambda t: t != "")).alias("t"))
-    whole = named.select("url", resolved(F.col("t"), F.col("url")).alias("target"))
+    whole = named.select("url", resolved(F.replace("t", F.lit("&amp;"), F.lit("&")), F.col("url")).alias("target"))
     return whole.where(url_part(F.col("target"), 1) != "").distinct()
 
 
@@ -93,6 +102,8 @@ def judge_pages(pages: DataFrame, rules: DataFrame) -> DataFrame:
     linked with by redirects and canonical links, however indirectly: allowed if
     a rule allows one of these, else blocked if a rule blocks one, else allowed.
     Addresses that are only named by links count as well as rows of ``pages``.
+    The scheme, ``www.`` or ``m.``, the fragment, a final slash and ``.html`` make
+    no other address, but the query does: only links tell which queries don't matter.
     A null or unusual URL has an empty host and path and stands alone.
     """
     narrow = pages.select("page_id", "url", url_part(F.col("url"), 1).alias("host"), url_part(F.col("url"), 2).alias("path"))
