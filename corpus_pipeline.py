@@ -15,10 +15,19 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return quality.keep_good(docs, queries.quality_model(docs, sf_dir))
 
 
+# Of a document with fewer of its characters left, the rest are scraps between passages that stand elsewhere.
+LEAST_LEFT = 0.5
+
+
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Texts without passages that occur before; documents without any text left go."""
-    cleaned = line_dedup.remove_repeated_lines(docs).where(F.length("text") > 0)
-    return cleaned.withColumn("n_chars", F.length("text").cast("long"))
+    """Texts without passages that occur before; documents that consist mostly of such passages go.
+
+    Among these are near copies, of which only scraps around the changed words
+    are left, too few to be recognised by the next stage.
+    """
+    cleaned = line_dedup.remove_repeated_lines(docs.withColumn("chars_before", F.length("text")))
+    kept = cleaned.where((F.length("text") > 0) & (F.length("text") >= LEAST_LEFT * F.col("chars_before")))
+    return kept.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

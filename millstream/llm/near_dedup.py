@@ -18,16 +18,15 @@ from millstream.llm.storage import stored
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 
-# With 32 bands of 4 minima, one pair in 20 million of similarity 0.8 shares no band.
-BANDS, BAND_MINIMA = 32, 4
-MINIMA = BANDS * BAND_MINIMA
-# Pairs whose share of equal minima lies further below the similarity than this, six
-# standard deviations at 0.8, are not compared in full.
-SIGNATURE_MARGIN = 0.21
+MINIMA = 128
+# Bands are as long as they can be while at most this share of pairs at the similarity share none.
+MISSED = 1e-7
+# Pairs whose share of equal minima lies more standard deviations below the similarity are not compared in full.
+SIGNATURE_MARGIN = 6
 # Members that all others of a bucket are compared with first.
 PIVOTS = 4
-# Texts of each side that one task compares after that.
-BLOCK_TEXTS = 2048
+# Texts of each side that one task compares after that, and the shingles that they may hold.
+BLOCK_TEXTS, BLOCK_SHINGLES = 2048, 1 << 21
 
 _random = np.random.default_rng(20240229)
 _FACTORS = _random.integers(0, 2**64, MINIMA, dtype=np.uint64) | np.uint64(1)
@@ -35,6 +34,15 @@ _TERMS = _random.integers(0, 2**64, MINIMA, dtype=np.uint64)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
+def band_minima(percent: int) -> int:
+    """How many minima make a band: 4 at 80 per cent, fewer below."""
+    similar = percent / 100
+    lengths = [n for n in range(1, MINIMA + 1) if (1 - similar**n) ** (MINIMA // n) <= MISSED]
+    if not lengths:
+        raise ValueError(f"{MINIMA} minima don't find pairs of {percent} per cent similarity")
+    return max(lengths)
+
+
 def shingle_set(text: bytes | None, words: int) -> np.ndarray:
     """Sorted 64-bit hashes of the distinct runs of ``words`` words; a shorter text is one run.
 
@@ -80,7 +88,8 @@ def _describe(words: int):
 
 
 def _confirm(words: int, percent: int):
-    enough = (percent / 100 - SIGNATURE_MARGIN) * MINIMA
+    similar = percent / 100
+    enough = similar * MINIMA - SIGNATURE_MARGIN * (similar * (1 - similar) * MINIMA) ** 0.5
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, first_set = None, None
@@ -135,12 +144,13 @@ def _split(members: DataFrame) -> DataFrame:
 
 def _in_cells(members: DataFrame) -> DataFrame:
     """Cells (bucket, i, j) in which each member outside its bucket's main component meets every member once."""
-    sizes = members.groupBy("bucket", "component").count().groupBy("bucket")
-    sizes = sizes.agg(F.max(F.struct("count", "component")).alias("main"), F.sum("count").alias("n"))
-    blocks = lambda n: F.ceil(n / BLOCK_TEXTS).cast("int")
-    placed = members.join(sizes, "bucket").select(
+    sizes = members.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.sum("size").alias("size")).groupBy("bucket")
+    sizes = sizes.agg(F.max(F.struct("n", "component", "size")).alias("main"), F.sum("n").alias("n"), F.sum("size").alias("size"))
+    blocks = lambda n, size: F.greatest(F.ceil(n / BLOCK_TEXTS), F.ceil(size / BLOCK_SHINGLES)).cast("int")
+    placed = members.drop("size").join(sizes, "bucket").select(
         "bucket", "node", "component", "main",
-        blocks(F.col("n") - F.col("main.count")).alias("rows"), blocks(F.col("n")).alias("columns"),
+        blocks(F.col("n") - F.col("main.n"), F.col("size") - F.col("main.size")).alias("rows"),
+        blocks(F.col("n"), F.col("size")).alias("columns"),
     )
     own = lambda n: F.pmod(F.hash("node"), n)
     each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
@@ -150,18 +160,19 @@ def _in_cells(members: DataFrame) -> DataFrame:
     return held.unionByName(asked)
 
 
-def _components(documents: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
-    """Components of the documents that stand for ``sets``, over the links between all that share a band.
+def _components(documents: DataFrame, sets: DataFrame, given: DataFrame, words: int, percent: int) -> DataFrame:
+    """Components of the documents that stand for ``sets``, over ``given`` links and those between all that share a band.
 
     The members of a bucket are first compared with a few of them, the pivots,
     which brings most of a large group of near copies into one component. Where
     the rest of a bucket still lies in several components, the members outside
     the largest are compared with all others, in blocks.
     """
-    keys = [F.xxhash64(F.lit(i), F.substring("minima", 4 * BAND_MINIMA * i + 1, 4 * BAND_MINIMA)) for i in range(BANDS)]
-    buckets = sets.select("node", F.explode(F.array(*keys)).alias("bucket")).withColumn("component", F.col("node"))
+    long = 4 * band_minima(percent)
+    keys = [F.xxhash64(F.lit(i), F.substring("minima", long * i + 1, long)) for i in range(4 * MINIMA // long)]
+    buckets = sets.select("node", "size", F.explode(F.array(*keys)).alias("bucket")).withColumn("component", F.col("node"))
     members = stored(_split(buckets), "near-dedup")
-    compared = sets.join(members.select("node").distinct(), "node")
+    compared = sets.drop("size").join(members.select("node").distinct(), "node")
     texts = stored(compared.join(documents.withColumnRenamed("doc_id", "node"), "node"), "near-dedup")
 
     part = F.pmod(F.xxhash64("node"), F.lit(PIVOTS))
@@ -172,17 +183,26 @@ def _components(documents: DataFrame, sets: DataFrame, words: int, percent: int)
         F.col("node").alias(end), F.col("text").alias(f"text_{end}"), F.col("minima").alias(f"minima_{end}")
     )
     links = pairs.join(side("b"), "b").join(side("a"), "a").mapInArrow(_confirm(words, percent), "a long, b long")
-    links = stored(links, "near-dedup")
+    links = stored(links.unionByName(given), "near-dedup")
     components = connected_components(links)
 
     rest = members.drop("component").join(pivots.withColumnRenamed("pivot", "node"), ["bucket", "node"], "left_anti")
-    rest = rest.join(components, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
+    rest = rest.join(components, "node", "left").select("bucket", "node", "size", F.coalesce("component", "node").alias("component"))
     cells = _in_cells(stored(_split(rest), "near-dedup")).join(texts.select("node", "text"), "node")
     more = cells.groupBy("bucket", "i", "j").applyInArrow(_compare_blocks(words, percent), "a long, b long")
     more = stored(more, "near-dedup")
     return components if more.isEmpty() else connected_components(links.unionByName(more))
 
 
+def _same_ids(described: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between the documents that stand for the different texts of one doc_id."""
+    texts = described.where("set_id is not null and doc_id is not null").select("doc_id", "set_id")
+    several = texts.groupBy("doc_id").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
+    of_one = texts.join(several.select("doc_id", F.col("low").alias("first")), "doc_id")
+    node = lambda end, key: sets.select(F.col("node").alias(end), F.col("set_id").alias(key))
+    return of_one.join(node("a", "first"), "first").join(node("b", "set_id"), "set_id").where("a != b").select("a", "b").distinct()
+
+
 def near_duplicates(
     documents: DataFrame, text: str = "text", words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT
 ) -> DataFrame:
@@ -202,8 +222,9 @@ def near_duplicates(
     described = documents.mapInArrow(_describe(words), "doc_id long, n_shingles long, set_id binary, minima binary")
     described = stored(described, "near-dedup")
     sets = described.where("set_id is not null and doc_id is not null").groupBy("set_id")
-    sets = stored(sets.agg(F.min("doc_id").alias("node"), F.any_value("minima").alias("minima")), "near-dedup")
-    components = _components(documents, sets.select("node", "minima"), words, percent)
+    first = [F.any_value(name).alias(alias) for name, alias in (("minima", "minima"), ("n_shingles", "size"))]
+    sets = stored(sets.agg(F.min("doc_id").alias("node"), *first), "near-dedup")
+    components = _components(documents, sets.drop("set_id"), _same_ids(described, sets), words, percent)
     named = sets.join(components, "node", "left").select("set_id", F.coalesce("component", "node").alias("node"))
     return described.join(named, "set_id", "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("node", "doc_id")).alias("component_id")

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import base64
 import itertools
-from collections.abc import Iterator
+import os
+import re
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +28,34 @@ ARROW_TYPES = {"long": pa.int64(), "binary": pa.binary(), "boolean": pa.bool_()}
 PIECE_SCHEMA = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in map(str.split, PIECE.split(", "))])
 
 
-def load_encoding(ranks_file: str):
-    """The byte-level BPE encoding of a file of base64 tokens and their ranks."""
+# Runs of white space from this length on are left to the slower tokenizer, which takes them of any length.
+LONG_SPACE = 20_000
+
+
+def load_encoder(ranks_file: str) -> Callable[[str], list[int]]:
+    """Token ids of a text by the byte-level BPE tokenizer whose ranks are in ``ranks_file``.
+
+    The tokenizer itself, a .json file of the same name beside it, encodes texts
+    with the strings of its special tokens, which become these tokens, and those
+    with very long runs of white space. For all others the ranks give the same
+    ids several times faster.
+    """
     import tiktoken
+    from tokenizers import Tokenizer
 
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    fast = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    whole = Tokenizer.from_file(os.path.splitext(ranks_file)[0] + ".json")
+    special = [token.content for token in whole.get_added_tokens_decoder().values()]
+    spaces = re.compile(r"\s{%d}" % LONG_SPACE)
+
+    def encode(text: str) -> list[int]:
+        if any(token in text for token in special) or len(text) >= LONG_SPACE and spaces.search(text):
+            return whole.encode(text, add_special_tokens=False).ids
+        return fast(text)
+
+    return encode
 
 
 class Packer:
@@ -122,7 +145,7 @@ def pack_documents(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encode = load_encoding(ranks_file).encode_ordinary
+        encode = load_encoder(ranks_file)
         packer = Packer(TaskContext.get().partitionId() << 40, size, windows)
         for batch in batches:
             for doc_id, content in zip(batch["doc_id"].to_pylist(), batch["text"]):

@@ -63,3 +63,25 @@ def test_components_of_chains_stars_and_loops(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(200, 200), (None, 5), (301, 300), (300, 301)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {**{i: 0 for i in range(1, 41)}, **{i: 100 for i in range(101, 160)}, 301: 300}
+
+
+def test_texts_of_one_id_belong_together(spark):
+    x, y, z = prose(1), prose(2), prose(3)
+    rows = documents(spark, [(3, x), (5, x), (5, y), (7, y), (8, z), (8, x + " end"), (9, z)])
+    found = {(r.doc_id, r.component_id) for r in near_duplicates(rows).collect()}
+    assert found == {(i, 3) for i in (3, 5, 7, 8, 9)}
+    assert [(r.doc_id, r.text) for r in keep_first(rows).collect()] == [(3, x)]
+
+
+@pytest.mark.parametrize("percent", [50, 65, 95])
+def test_other_similarities(spark, percent):
+    rng = random.Random(percent)
+    texts = {i: changed(prose(i % 8), rng, rng.randint(0, 40)) for i in range(100)}
+    rows = near_duplicates(documents(spark, texts), words=2, percent=percent).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == by_force(texts, 2, percent)
+
+
+def test_bands_fit_the_similarity():
+    assert [near_dedup.band_minima(p) for p in (50, 80)] == [2, 4]
+    with pytest.raises(ValueError):
+        near_dedup.band_minima(5)

@@ -30,8 +30,8 @@ def test_pieces_restore_every_document(spark):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     texts = {i: prose(i, i % 40) for i in range(150)} | {1000: "don't  stop\n\n  12345 <|endoftext|> été 漢字🙂 " * 500, 1001: None, 1002: ""}
+    texts |= {1003: "a" + " " * 1_000_000 + "b", 1004: "x\n" * 30_000, 1005: "\n\t " * 20_000 + "<|endoftext|>"}
     pieces = packed(documents(spark, texts).repartition(5), size=256, windows=8)
     sequences = check_sequences(pieces, 256)
     parts = defaultdict(dict)
