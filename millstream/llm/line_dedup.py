@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millstream.llm.storage import stored
@@ -24,7 +24,7 @@ LONG_LINE, EVEN_LINE = 32, 8
 # Texts that a task turns into lines at a time.
 HELD_TEXTS = 500
 
-WINDOW = "doc_id long, text_id long, window long, start int, end int"
+WINDOW = "doc_id long, text_id int, window long, start int, end int"
 RANGES = "array<struct<start: int, end: int>>"
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -92,16 +92,22 @@ def line_windows(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The windows of each text; those that stand earlier in the same text have no hash."""
+    """The windows of each text; those that stand before in the same text or group of texts have no hash.
+
+    So a window that very many documents share leaves each group only once.
+    """
     for batch in batches:
         for part in (batch.slice(i, HELD_TEXTS) for i in range(0, len(batch), HELD_TEXTS)):
             found = [line_windows(t.as_py() or b"") for t in part["text"]]
             owners = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
             hashes, starts, ends = map(np.concatenate, zip(*found))
-            again = np.ones(len(hashes), dtype=bool)
-            order = np.lexsort((starts, hashes, owners))
-            same = (hashes[order][1:] == hashes[order][:-1]) & (owners[order][1:] == owners[order][:-1])
-            again[order] = np.append(False, same)[: len(order)]
+            again = np.zeros(len(hashes), dtype=bool)
+            if len(hashes):
+                docs = part["doc_id"].to_numpy()[owners]
+                order = np.lexsort((starts, owners, docs, hashes))
+                new = np.append(True, np.diff(hashes[order]) != 0)
+                first_doc = docs[order][new][np.cumsum(new) - 1]
+                again[order] = (docs[order] > first_doc) | ~new & np.append(False, np.diff(owners[order]) == 0)
             columns = [part["doc_id"].take(pa.array(owners)), part["text_id"].take(pa.array(owners))]
             columns += [pa.array(hashes, pa.int64(), mask=again), pa.array(starts, pa.int32()), pa.array(ends, pa.int32())]
             yield pa.record_batch(columns, names=["doc_id", "text_id", "window", "start", "end"])
@@ -158,13 +164,13 @@ def remove_repeated_lines(documents: DataFrame, text: str = "text", least_words:
     cost them none.
     """
     columns = documents.columns
-    text_id = lambda column: F.xxhash64(F.col(column).cast("binary"))
+    # Tells different texts of one doc_id apart.
+    text_id = lambda column: F.hash(F.col(column).cast("binary"))
     whole = F.col(f"`{text}`").cast("binary").alias("text")
     rows = documents.where("doc_id is not null").select("doc_id", text_id(f"`{text}`").alias("text_id"), whole)
     windows = stored(rows.mapInArrow(_windows, WINDOW), "line-dedup")
-    first_in_text = windows.where("window is not null")
-    repeated = first_in_text.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    later = first_in_text.join(repeated.where("first < last"), "window").where("doc_id > first").drop("window", "first", "last")
+    first = F.min("doc_id").over(Window.partitionBy("window"))
+    later = windows.where("window is not null").withColumn("first", first).where("doc_id > first").drop("window", "first")
     covered = later.unionByName(windows.where("window is null").drop("window"))
     covered = covered.groupBy(F.col("doc_id").alias("_id"), F.col("text_id").alias("_text_id"))
     covered = covered.agg(F.collect_list(F.struct("start", "end")).alias("_ranges"))
