@@ -310,6 +310,18 @@ def application_run_audit(spark: SparkSession, root: str, out: str | None = None
     return audit
 
 
+def stream_health_job(spark: SparkSession, root: str, out: str | None = None, kafka_options: dict | None = None,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run the application and report for each micro-batch and topic partition whether it kept up.
+
+    The record is written while the application runs and goes on after a restart.
+    """
+    out = out or job_folder(spark, "telemetry_app")
+    telemetry_stream_app(spark, root, out, None, kafka_options, max_files_per_trigger)
+    record = changelog.read_changelog(spark, f"{out}/health", S.HEALTH)
+    return record.select("batch_id", *[c for c in record.columns if c != "batch_id"])
+
+
 def stream_dedup_event_ids_from_stream(spark: SparkSession, root: str, out: str | None = None,
                                        max_files_per_trigger: int | None = None) -> DataFrame:
     """The broker log as a stream without producer retries: the first message of each event id."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from millstream.operators import views as V
 from millstream.session import job_folder
 from millstream.sources.tables import read_table
-from millstream.sources.views import ViewStore
+from millstream.sources.views import DEFAULT_VERSION, ViewStore
 
 DASHBOARD_DATE = dt.date(2025, 3, 23)
 
@@ -22,7 +22,7 @@ def _views(spark: SparkSession, root: str) -> DataFrame:
 
 def view_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The write log upserted by primary key into a view store; returns what the store holds."""
-    store = ViewStore(spark, job_folder(spark, "views"))
+    store = ViewStore(spark, job_folder(spark, "views"), DEFAULT_VERSION)
     store.upsert(read_table(spark, root, "view_updates"))
     return store.read()
 

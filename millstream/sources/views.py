@@ -5,7 +5,9 @@ The store is partitioned by ``view_name`` and ``record_date``; an upsert
 rewrites only the partitions its rows touch (dynamic partition overwrite), so
 other dates are never read or written.  Within a key the latest version wins,
 and of equal versions the one written last, so a recount with the same stamp
-replaces a row, and the same write applied again leaves the store unchanged.
+replaces a row, and the same write applied again leaves the store unchanged. A
+store with ``version=DEFAULT_VERSION`` holds the same rows in whatever order the
+writes arrive.
 
 One writer at a time: the partition rewrite is not atomic across partitions.
 """
@@ -86,7 +88,9 @@ class ViewStore:
             held = self.read().where(F.col("record_date").between(first, last))
             held = held.join(touched, ["view_name", "record_date"], "left_semi").select(*VIEW_COLUMNS)
             both = held.withColumn("_written", F.lit(0)).unionByName(merged.withColumn("_written", F.lit(1)))
-            merged = latest_versions(both, self.version + ["_written"]).drop("_written")
+            # Where the whole content is the version, the order of writes plays no part.
+            by_content = set(DEFAULT_VERSION) <= set(self.version)
+            merged = latest_versions(both, self.version if by_content else self.version + ["_written"]).drop("_written")
         # Materialise before overwriting the partitions it was read from.
         checkpoint_root(self.spark)
         merged = merged.checkpoint(eager=True)

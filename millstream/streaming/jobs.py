@@ -11,6 +11,7 @@ to run continuously.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from collections.abc import Callable
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millstream.functions.text import line_words
-from millstream.functions.time import seconds_of, utc_date
+from millstream.functions.time import seconds_between, seconds_of, utc_date
 from millstream.operators import ingest, offsets, windows
 from millstream.operators import text as T
 from millstream.operators import views as V
@@ -33,10 +34,16 @@ from millstream.sources.views import ViewStore
 from millstream.streaming import keyed
 
 AVAILABLE_NOW = {"availableNow": True}
+# How often the running application starts a micro-batch, which should end within that time.
+INTERVAL_SECONDS = 5
 
 ACTIVITY = (
     "equipment_id string, sensor_type string, _bucket timestamp, _first timestamp, _last timestamp, _n long, _sum long, day date"
 )
+HEALTH = (
+    "topic string, kafka_partition int, from_offset long, until_offset long, messages long, rejected long, "
+    "max_lag_seconds double, duration_ms long, kept_up boolean"
+)
 BATCH_WORDS = "batch_start timestamp, word string, word_count long"
 BATCH_STATS = (
     "batch_start timestamp, line_count long, total_length long, word_count long, distinct_words long, "
@@ -80,19 +87,29 @@ def ingest_to_archive(decoded: DataFrame, out: str, trigger: dict | None = None)
     Rejects never stop the stream: a second query writes them, with their
     reason and untouched body, to ``<out>/quarantine``, and records the
     half-open offset range each micro-batch covered per topic partition in
-    ``<out>/offset_ranges``; both are written under ``batch_id=<n>``, which a
-    re-run batch replaces.
+    ``<out>/offset_ranges``, and in ``<out>/health`` how many messages and rejects
+    it held, the greatest lag behind the readings' own time and how long it took.
+    All are written under ``batch_id=<n>``, which a re-run batch replaces.
     """
     rows = ingest.attach_provenance(decoded)
     archive_q = archive_append(rows, f"{out}/archive", f"{out}/_checkpoints/archive", trigger or AVAILABLE_NOW)
 
     def side_outputs(batch: DataFrame, batch_id: int) -> None:
+        begun = time.monotonic()
         b = batch.persist()
         quarantine = ingest.rejected(b).select(*ingest.ENVELOPE, "broker_time", "body", "reject_reason")
         changelog.write_batch(quarantine, f"{out}/quarantine", batch_id)
         envelope = b.select("topic", F.col("kafka_partition").alias("partition"), F.col("kafka_offset").alias("offset"))
         changelog.write_batch(offsets.offset_ranges(envelope), f"{out}/offset_ranges", batch_id)
+        # One row per topic partition.
+        seen = b.groupBy("topic", "kafka_partition").agg(
+            F.min("kafka_offset"), F.max("kafka_offset") + 1, F.count("*"), F.count("reject_reason"),
+            F.max(F.when(F.col("reject_reason").isNull(), seconds_between("broker_time", "event_time"))),
+        ).collect()
         b.unpersist()
+        took = int((time.monotonic() - begun) * 1000)
+        health = b.sparkSession.createDataFrame([(*row, took, took <= 1000 * INTERVAL_SECONDS) for row in seen], HEALTH)
+        changelog.write_batch(health, f"{out}/health", batch_id)
 
     side_q = start_query(decoded, "quarantine_and_offsets", f"{out}/_checkpoints/side", trigger,
                     foreach_batch=side_outputs)
@@ -304,7 +321,7 @@ def run_pipeline(messages: DataFrame, starts: DataFrame, out: str, stages: list
     from millstream.operators.models import apply_models
     from millstream.schemas import ARCHIVE
 
-    trigger = trigger or {"processingTime": "5 seconds"}
+    trigger = trigger or {"processingTime": f"{INTERVAL_SECONDS} seconds"}
     spark = messages.sparkSession
     decoded = new_accepted_readings(messages, starts)
     queries = ingest_to_archive(decoded, out, trigger)

@@ -184,3 +184,12 @@ def test_remaining_life_with_any_number_of_failures(spark, failures):
     assert all(r.remaining_hours > 0 for r in life.values())
     if failures == 100:
         assert life["M0"].remaining_hours < life["M119"].remaining_hours < 24 * 365 * 3
+
+
+def test_models_without_readings_return_no_rows(spark, small_root):
+    from millstream.operators.models import anomaly_scores, equipment_profiles
+
+    archive = spark.read.parquet(f"{small_root}/reading_archive.parquet").limit(0)
+    work = spark.read.parquet(f"{small_root}/maintenance_log.parquet")
+    assert equipment_profiles(archive).count() == 0
+    assert anomaly_scores(archive, work, utc("2025-03-21 12:00:00")).count() == 0

@@ -16,7 +16,7 @@ from millstream.plans.archive_reports import sensor_totals
 from millstream.plans.common import archive
 from millstream.sources.changelog import read_changelog
 from millstream.streaming import jobs as S
-from millstream.streaming.sources import console_source, message_source, starting_offsets_json
+from millstream.streaming.sources import console_source, kafka_start, message_source, starting_offsets_json
 from millstream.testing.compare import compare
 from millstream.plans.archive_reports_sql import EXPIRING_TOTALS_SQL
 from millstream.plans.streams_sql import (
@@ -246,3 +246,26 @@ def test_application_writes_scores_and_views_and_goes_on_after_a_restart(spark,
 
 def test_kafka_starting_offsets():
     assert starting_offsets_json([("a", 0, 5), ("a", 1, -2), ("b", 0, 7)]) == '{"a": {"0": 5, "1": -2}, "b": {"0": 7}}'
+
+
+def test_kafka_starts_cover_partitions_that_were_never_archived():
+    starts = [("a", 0, 5), ("b", 3, 7)]
+    assert kafka_start({"subscribe": "a,b"}, starts) == {"startingOffsets": "earliest"}
+    assert kafka_start({"assign": '{"a": [0, 1]}'}, starts) == {"startingOffsets": '{"a": {"0": 5, "1": -2}}'}
+    assert kafka_start({"subscribe": "a"}, []) == kafka_start({"startingOffsets": "latest"}, starts) == {}
+
+
+def test_every_micro_batch_is_on_record_across_a_restart(spark, scratch):
+    src, data, out = data_root("sf0.001"), f"{scratch}/data", f"{scratch}/app"
+    os.makedirs(data)
+    _copy(src, data, "reading_archive")
+    _split(src, data, "sensor_messages", "timestamp", 4, upto=2)
+    ST.stream_health_job(spark, data, out=out, max_files_per_trigger=1)
+    _split(src, data, "sensor_messages", "timestamp", 4)
+    health = ST.stream_health_job(spark, data, out=out, max_files_per_trigger=1)
+    rows = health.collect()
+    assert len({r.batch_id for r in rows}) > 2
+    assert all(r.kept_up == (r.duration_ms <= 5000) and r.from_offset < r.until_offset and r.messages for r in rows)
+    found = health.groupBy("topic", "kafka_partition").agg(F.sum("messages"), F.sum("rejected")).collect()
+    audit = ST.application_run_audit(spark, data, out=out).select("topic", "kafka_partition", "messages", "quarantined").collect()
+    assert {tuple(r) for r in found} == {tuple(r) for r in audit}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millstream.operators import views as V
 from millstream.schemas import VIEW_ROW
-from millstream.sources.views import ViewStore
+from millstream.sources.views import DEFAULT_VERSION, ViewStore
 from tests.fixtures import ts
 
 D1, D2 = dt.date(2024, 1, 8), dt.date(2024, 1, 9)
@@ -121,3 +121,14 @@ def test_a_recount_with_the_same_stamp_replaces_the_row(spark, scratch):
     for _ in range(2):
         store.upsert(counted(readings(spark)))
         assert store.read().groupBy().sum("total_count").first()[0] == len(READINGS)
+
+
+def test_the_order_of_writes_does_not_matter_to_a_store_versioned_by_content(spark, scratch):
+    writes = [_row(1, 5), _row(1, 3), _row(2, 4), _row(2, 9), _row(2, 1)]
+    held = []
+    for name, order in (("a", writes), ("b", writes[::-1])):
+        store = ViewStore(spark, f"{scratch}/{name}", DEFAULT_VERSION)
+        for row in order:
+            store.upsert(spark.createDataFrame([row], VIEW_ROW))
+        held.append(store.read().collect())
+    assert held[0] == held[1] and held[0][0].total_count == 9
