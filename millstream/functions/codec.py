@@ -49,6 +49,8 @@ def _is_number(t: Column) -> Column:
     return t.isin(*_NUMERIC_TYPES) | t.startswith("DECIMAL")
 
 
+# The fields of a message that readings keep.
+WIRE_FIELDS = ["eventId", "equipmentId", "sensorType", "timestamp", "value"]
 DECODED_FIELDS = ["event_id", "equipment_id", "sensor_type", "event_time", "value", "reject_reason"]
 
 
@@ -126,6 +128,36 @@ def decode_frame(df: DataFrame, body: str, carry: list[str]) -> DataFrame:
     )
 
 
+def body_fields(body: Column) -> Column:
+    """The fields of a JSON object, as an array of ``key`` (escapes resolved) and ``json_type``.
+
+    Null unless the body is one valid JSON object in UTF-8. Only its own fields
+    are listed, not those of objects inside; of a repeated name the last value counts.
+    """
+    text = body.cast("string")
+    # As the only field of another object, besides a mark that no body can hold, the body cannot be followed by anything.
+    mark = uuid.uuid4().hex
+    wrapped = F.concat(F.lit('{"body":'), text, F.lit(f',"{mark}":1}}'))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = F.from_json(wrapped, f"body map<string, variant>, `{mark}` int", strict)
+    alone = F.json_object_keys(wrapped) == F.array(F.lit("body"), F.lit(mark))
+    whole = F.is_valid_utf8(text) & alone & (parsed[mark] == 1)
+    fields = F.map_entries(parsed["body"])
+    names = F.transform(fields, lambda f: f["key"])
+    is_last = lambda f, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), f["key"])
+    once = F.when(F.size(F.array_distinct(names)) < F.size(names), F.filter(fields, is_last)).otherwise(fields)
+    return F.when(whole, F.transform(once, lambda f: F.struct(f["key"].alias("key"), _wire_type(f["value"]).alias("json_type"))))
+
+
+def _wire_type(value: Column) -> Column:
+    """``string``, ``number``, ``boolean``, ``null``, ``object`` or ``array``, as the value is written."""
+    t = F.schema_of_variant(value)
+    return (
+        F.when(t.isNull() | (t == "VOID"), "null").when(t == "STRING", "string").when(t == "BOOLEAN", "boolean")
+        .when(t.startswith("OBJECT"), "object").when(t.startswith("ARRAY"), "array").otherwise("number")
+    )
+
+
 def encoded_message(
     event_id="event_id", equipment_id="equipment_id", sensor_type="sensor_type", event_time="event_time", value="value"
 ) -> Column:

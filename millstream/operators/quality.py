@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from millstream.functions.codec import WIRE_FIELDS, body_fields
 from millstream.functions.time import floor_to, seconds_between, seconds_of, utc_date
 from millstream.schemas import KEY
 
@@ -35,6 +36,20 @@ def ingest_rate_per_minute(decoded: DataFrame) -> DataFrame:
     )
 
 
+def field_inventory(messages: DataFrame) -> DataFrame:
+    """Every field of the message bodies per topic and JSON type: how often it came, when first and when last.
+
+    All bodies that are JSON objects count, whether or not they decode to a
+    reading. ``archived`` tells whether readings keep the field.
+    """
+    fields = messages.select("topic", "timestamp", F.explode(body_fields(F.col("value"))).alias("f"))
+    return fields.groupBy("topic", F.col("f.key").alias("field_name"), F.col("f.json_type").alias("json_type")).agg(
+        F.count(F.lit(1)).alias("message_count"),
+        F.min("timestamp").alias("first_seen"),
+        F.max("timestamp").alias("last_seen"),
+    ).withColumn("archived", F.col("field_name").isin(*WIRE_FIELDS))
+
+
 def duplicate_event_ids(accepted: DataFrame) -> DataFrame:
     """Event ids carried by two or more accepted messages, with copies, distinct readings and broker time span."""
     reading = F.struct("equipment_id", "sensor_type", "event_time", "value")

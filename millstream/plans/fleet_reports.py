@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millstream.operators import aggregates, fleet, quality
+from millstream.operators import aggregates, fleet, quality, series
 from millstream.plans.common import archive
 from millstream.plans.jobs import new_readings
 from millstream.session import job_folder
@@ -44,3 +44,13 @@ def sensor_drift_alerts(spark: SparkSession, root: str) -> DataFrame:
 def work_order_sensor_context(spark: SparkSession, root: str) -> DataFrame:
     """What each work order's component reported in the day before."""
     return fleet.readings_before_orders(read_table(spark, root, "maintenance_log"), archive(spark, root))
+
+
+def machine_uptime_report(spark: SparkSession, root: str) -> DataFrame:
+    """How long each registered machine ran on each day, and how often it stopped."""
+    return series.machine_uptime(archive(spark, root), read_table(spark, root, "equipment_roster"))
+
+
+def regular_hourly_series(spark: SparkSession, root: str) -> DataFrame:
+    """Each sensor's readings as hourly means on one time axis, weighted by time, with gaps shown."""
+    return series.hourly_series(archive(spark, root))

@@ -74,3 +74,47 @@ FROM maintenance_log m LEFT JOIN readings r
 WHERE m.sensor_type IS NOT NULL
 GROUP BY m.record_id, m.equipment_id, m.sensor_type
 """
+
+MACHINE_UPTIME_REPORT_SQL = """
+WITH times AS (
+  SELECT DISTINCT lower(trim(equipment_id, ' ' || chr(160))) AS machine, epoch_us(event_time) AS t FROM reading_archive),
+stretches AS (
+  SELECT machine, t, lead(t) OVER (PARTITION BY machine ORDER BY t) AS until FROM times),
+days AS (
+  SELECT DISTINCT epoch_us(event_time) // 86400000000 AS d FROM reading_archive),
+running AS (
+  SELECT machine, d, sum(least(until, (d + 1) * 86400000000) - greatest(t, d * 86400000000)) AS us
+  FROM stretches JOIN days ON t < (d + 1) * 86400000000 AND until > d * 86400000000
+  WHERE until - t <= 3600000000 GROUP BY ALL),
+marks AS (
+  SELECT machine, t // 86400000000 AS d, count(*) AS reading_times, count(*) FILTER (until - t > 3600000000) AS stops
+  FROM stretches GROUP BY ALL)
+SELECT e.equipment_id, CAST(make_timestamp(d * 86400000000) AS DATE) AS record_date, e.plant,
+       coalesce(reading_times, 0) AS reading_times, CAST(coalesce(us, 0) AS DOUBLE) / 1000000 AS running_seconds,
+       coalesce(stops, 0) AS stops
+FROM (SELECT *, lower(trim(equipment_id, ' ' || chr(160))) AS machine FROM equipment_roster) e CROSS JOIN days
+LEFT JOIN running USING (machine, d) LEFT JOIN marks USING (machine, d)
+"""
+
+REGULAR_HOURLY_SERIES_SQL = """
+WITH v AS (
+  SELECT equipment_id, sensor_type, epoch_us(event_time) AS t, max(value) AS value FROM reading_archive GROUP BY ALL),
+held AS (
+  SELECT *, least(coalesce(lead(t) OVER (PARTITION BY equipment_id, sensor_type ORDER BY t), t + 3600000000),
+                  t + 3600000000) AS until
+  FROM v),
+axis AS (
+  SELECT DISTINCT t // 3600000000 AS h FROM v),
+grid AS (
+  SELECT equipment_id, sensor_type, h
+  FROM (SELECT equipment_id, sensor_type, min(t) // 3600000000 AS a, max(t) // 3600000000 AS b FROM v GROUP BY ALL)
+  JOIN axis ON h BETWEEN a AND b),
+parts AS (
+  SELECT equipment_id, sensor_type, h, value, least(until, (h + 1) * 3600000000) - greatest(t, h * 3600000000) AS us
+  FROM (SELECT *, unnest([t // 3600000000, t // 3600000000 + 1]) AS h FROM held)
+  WHERE until > h * 3600000000)
+SELECT equipment_id, sensor_type, make_timestamp(h * 3600000000) AS hour_start,
+       CAST(coalesce(sum(us), 0) AS DOUBLE) / 1000000 AS covered_seconds, sum(value * us) / sum(us) AS mean_value
+FROM grid LEFT JOIN parts USING (equipment_id, sensor_type, h)
+GROUP BY equipment_id, sensor_type, h
+"""

@@ -170,3 +170,19 @@ SELECT event_id, equipment_id, sensor_type, event_time, value, kafka_offset, top
        CAST(isodow(event_time) AS INTEGER) AS day_of_week
 FROM acc WHERE event_id IS NULL OR rn = 1
 """
+
+MESSAGE_FIELD_INVENTORY_SQL = """
+WITH bodies AS (
+  SELECT topic, "timestamp" AS seen, CAST(decode(value) AS JSON) AS j
+  FROM sensor_messages WHERE value IS NOT NULL AND json_valid(decode(value))),
+fields AS (
+  SELECT topic, seen, j, unnest(json_keys(j)) AS field_name FROM bodies WHERE json_type(j) = 'OBJECT'),
+typed AS (
+  SELECT *, CASE json_type(j, '$."' || field_name || '"')
+              WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+              WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END AS json_type
+  FROM fields)
+SELECT topic, field_name, json_type, count(*) AS message_count, min(seen) AS first_seen, max(seen) AS last_seen,
+       field_name IN ('eventId', 'equipmentId', 'sensorType', 'timestamp', 'value') AS archived
+FROM typed GROUP BY topic, field_name, json_type
+"""
