@@ -40,6 +40,24 @@ def sliding_totals(
     )
 
 
+def sliding_totals_of_panes(
+    readings: DataFrame, length: str = "30 seconds", slide: str = "5 seconds", time_col: str = "event_time"
+) -> DataFrame:
+    """The windows of ``sliding_totals`` (``length`` a multiple of ``slide``) as sums of slide-wide panes.
+
+    On a stream this updates the state once per reading, not once for each window over it.
+    """
+    panes = readings.groupBy(F.window(time_col, slide).alias("pane"), *KEY).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(truncated("value")).alias("_sum")
+    )
+    sums = panes.groupBy(F.window("pane", length, slide).alias("w"), *KEY).agg(
+        F.sum("_n").alias("total_count"), F.sum("_sum").alias("total_sum")
+    )
+    return sums.select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *KEY, "total_count", "total_sum"
+    )
+
+
 def current_window(readings: DataFrame, as_of, length: str = "30 seconds", slide: str = "5 seconds") -> DataFrame:
     """The window ending at ``as_of`` floored to the slide: per key with a reading in it, count and sum."""
     end = floor_to(F.lit(as_of), seconds_of(slide))

@@ -25,9 +25,9 @@ from millstream.plans.common import archive
 from millstream.schemas import ARCHIVE, ARCHIVE_COLUMNS, KEY
 from millstream.session import job_folder
 from millstream.sources import changelog
-from millstream.sources.archive import read_archive
+from millstream.sources.archive import last_offsets, read_archive
 from millstream.sources.registry import ModelRegistry
-from millstream.sources.tables import read_table, stream_table
+from millstream.sources.tables import read_table, stream_table, table_path
 from millstream.sources.views import ViewStore
 from millstream.streaming import jobs as S
 from millstream.streaming import shifts
@@ -74,7 +74,7 @@ def start_offsets(spark: SparkSession, root: str, out: str) -> DataFrame:
 
     def after_archive() -> tuple:
         # One row per topic partition.
-        resume = offsets.resume_offsets(archive(spark, root)).collect()
+        resume = offsets.resume_offsets(last_offsets(spark, table_path(root, "reading_archive"))).collect()
         return ([(r["topic"], r["kafka_partition"], r["until_offset"]) for r in resume],)
 
     saved = "starts array<struct<topic: string, kafka_partition: int, start_offset: long>>"
@@ -182,6 +182,17 @@ def expiring_totals_from_stream(spark: SparkSession, root: str, out: str | None
     return S.read_runs(spark, f"{out}/runs")
 
 
+def retry_free_archive_stream(spark: SparkSession, root: str, out: str | None = None, kafka_options: dict | None = None,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """New readings without those that producers sent again within the hour; returns the table of the others."""
+    out = out or job_folder(spark, "retry_free")
+    readings = _new_readings_stream(spark, root, out, kafka_options, max_files_per_trigger)
+    readings = readings.withColumn("day_of_week", iso_weekday("event_time")).select(*ARCHIVE_COLUMNS, "broker_time")
+    S.await_all([S.without_retries(readings, out, f"{out}/_checkpoints/readings")])
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ARCHIVE)
+    return changelog.read_changelog(spark, f"{out}/readings", columns).drop("batch_id")
+
+
 def live_scoring_job(spark: SparkSession, root: str, out: str | None = None, kafka_options: dict | None = None,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Each new reading's distance from its sensor's normal level, in deviations; returns the table of scores.

@@ -47,3 +47,11 @@ FROM readings r LEFT JOIN resume s USING (topic, kafka_partition)
 WHERE s.start IS NULL OR kafka_offset >= s.start
 GROUP BY topic, kafka_partition
 """
+
+RETRY_FREE_ARCHIVE_SQL = NEW_READINGS_SQL + """
+SELECT event_id, equipment_id, sensor_type, event_time, value, kafka_offset, topic, kafka_partition,
+       CAST(isodow(event_time) AS INTEGER) AS day_of_week
+FROM fresh
+QUALIFY event_id IS NULL OR coalesce(broker_time - lag(broker_time) OVER (
+  PARTITION BY event_id ORDER BY broker_time, topic, kafka_partition, kafka_offset) > INTERVAL 1 HOUR, true)
+"""

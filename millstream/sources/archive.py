@@ -11,6 +11,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millstream.schemas import ARCHIVE, ARCHIVE_COLUMNS, READING_COLUMNS
@@ -24,6 +25,18 @@ def read_archive(spark: SparkSession, *paths: str) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def last_offsets(spark: SparkSession, path: str) -> DataFrame:
+    """The greatest archived offset of each archive partition, from the files' footers; no data pages are read.
+
+    The settings that this takes are made in a session of its own, to which the result belongs.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.sources.useV1SourceList", "")
+    session.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+    files = session.read.schema(ARCHIVE).parquet(path)
+    return files.groupBy(*ARCHIVE_PARTITIONS).agg(F.max("kafka_offset").alias("kafka_offset"))
+
+
 def archive_scan(archive: DataFrame) -> DataFrame:
     """The five reading columns of archive rows, unchanged; repeats kept."""
     return archive.select(*READING_COLUMNS)

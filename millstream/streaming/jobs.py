@@ -16,7 +16,7 @@ import uuid
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -29,7 +29,7 @@ from millstream.operators.aggregates import sensor_totals
 from millstream.sources import changelog
 from millstream.sources.archive import archive_append
 from millstream.sources.registry import ModelRegistry
-from millstream.schemas import KEY
+from millstream.schemas import ARCHIVE_COLUMNS, KEY
 from millstream.sources.views import ViewStore
 from millstream.streaming import keyed
 
@@ -44,6 +44,7 @@ HEALTH = (
     "topic string, kafka_partition int, from_offset long, until_offset long, messages long, rejected long, "
     "max_lag_seconds double, duration_ms long, kept_up boolean"
 )
+SEEN = "event_id string, slot long, first_seen timestamp, last_seen timestamp"
 BATCH_WORDS = "batch_start timestamp, word string, word_count long"
 BATCH_STATS = (
     "batch_start timestamp, line_count long, total_length long, word_count long, distinct_words long, "
@@ -188,8 +189,9 @@ def event_time_windows(readings: DataFrame, path: str, checkpoint: str, delay: s
 
     Readings older than the watermark (the greatest event time seen minus
     ``delay``) are dropped, so very late data never reopens a written window.
+    Each reading is counted once, in a pane of 5 s; the windows are sums of panes.
     """
-    wins = windows.sliding_totals(readings.withWatermark("event_time", delay))
+    wins = windows.sliding_totals_of_panes(readings.withWatermark("event_time", delay))
     return start_query(wins, "event_time_windows", checkpoint, trigger, "append", sink_path=path)
 
 
@@ -288,6 +290,51 @@ def first_messages_changelog(accepted: DataFrame, path: str, checkpoint: str,
                   foreach_batch=changelog.batch_writer(path))
 
 
+def without_retries(readings: DataFrame, out: str, checkpoint: str, delay: str = "1 hour",
+                    trigger: dict | None = None) -> StreamingQuery:
+    """Write readings (archive columns, broker_time) to ``<out>/readings`` but for repeats of an event id.
+
+    A message goes if one with its event id reached the broker up to ``delay``
+    before it; messages without an id stay. The stream keeps no state: the ids
+    of each micro-batch are saved under ``<out>/seen`` in slots as long as the
+    delay, and a micro-batch reads the slots around its own. Older ones may be
+    deleted. No message is dropped for being late.
+    """
+    width = seconds_of(delay)
+    slot = F.floor(F.unix_seconds("broker_time") / width)
+    order = ["broker_time", "topic", "kafka_partition", "kafka_offset"]
+    message = F.struct(*order, *[c for c in ARCHIVE_COLUMNS if c not in order])
+    near = lambda later, earlier: F.coalesce(seconds_between(later, earlier) <= width, F.lit(False))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.persist()
+        ids = rows.where(F.col("event_id").isNotNull()).groupBy("event_id", slot.alias("slot")).agg(
+            F.min(message).alias("_first"), F.min("broker_time").alias("first_seen"), F.max("broker_time").alias("last_seen")
+        ).persist()
+        lowest, highest = ids.agg(F.coalesce(F.min("slot"), F.lit(0)), F.coalesce(F.max("slot"), F.lit(0))).first()
+        seen = changelog.read_changelog(batch.sparkSession, f"{out}/seen", SEEN).where(
+            (F.col("batch_id") < batch_id) & F.col("slot").between(lowest - 1, highest + 1)
+        )
+        known = seen.drop("batch_id").withColumn("_known", F.lit(True))
+        slots = known.unionByName(ids, True).groupBy("event_id", "slot").agg(
+            *[F.max(c).alias(c) for c in ("_first", "_known", "last_seen")], F.min("first_seen").alias("first_seen")
+        )
+        by_time = Window.partitionBy("event_id").orderBy("slot")
+        slots = slots.withColumns({
+            "_before": F.lag("last_seen").over(by_time),
+            "_after": F.lead(F.when(F.col("_known"), F.col("first_seen"))).over(by_time),
+        }).where(F.col("_first").isNotNull() & F.col("_known").isNull())
+        first = slots.where(~near("_first.broker_time", "_before") & ~near("_after", "_first.broker_time")).select("_first.*")
+        unnamed = rows.where(F.col("event_id").isNull())
+        kept = first.select(*ARCHIVE_COLUMNS).unionByName(unnamed.select(*ARCHIVE_COLUMNS))
+        changelog.write_batch(kept, f"{out}/readings", batch_id)
+        changelog.write_batch(ids.drop("_first"), f"{out}/seen", batch_id, by=["slot"])
+        ids.unpersist()
+        rows.unpersist()
+
+    return start_query(readings, "without_retries", checkpoint, trigger, foreach_batch=add)
+
+
 def scores_to_table(scores: DataFrame, out: str, trigger: dict | None = None) -> StreamingQuery:
     """Append scored readings to ``<out>/scored``; its commit log makes each land once."""
     return start_query(scores, "scored", f"{out}/_checkpoints/scored", trigger, sink_path=f"{out}/scored")

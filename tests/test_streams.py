@@ -2,18 +2,23 @@
 
 import os
 import shutil
+from datetime import timedelta
 
 import numpy as np
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from millstream.operators import text as T
 from millstream.operators import windows as W
+from millstream.operators.offsets import resume_offsets
 from millstream.plans import streams as ST
 from millstream.plans.archive_reports import sensor_totals
 from millstream.plans.common import archive
+from millstream.schemas import ARCHIVE
+from millstream.sources.archive import archive_append, last_offsets
 from millstream.sources.changelog import read_changelog
 from millstream.streaming import jobs as S
 from millstream.streaming.sources import console_source, kafka_start, message_source, starting_offsets_json
@@ -25,10 +30,12 @@ from millstream.plans.streams_sql import (
     LIVE_SCORING_JOB_SQL,
     LIVE_TOTAL_VIEW_JOB_SQL,
     LIVE_WINDOW_VIEW_JOB_SQL,
+    RETRY_FREE_ARCHIVE_SQL,
 )
 from millstream.plans.text_reports import text_stream_stats_job
 from millstream.plans.text_reports_sql import TEXT_STREAM_STATS_JOB_SQL
 from tests.conftest import data_root
+from tests.fixtures import ts
 
 
 def _split(src_root, dst_root, table, order_col, parts, upto=None):
@@ -269,3 +276,41 @@ def test_every_micro_batch_is_on_record_across_a_restart(spark, scratch):
     found = health.groupBy("topic", "kafka_partition").agg(F.sum("messages"), F.sum("rejected")).collect()
     audit = ST.application_run_audit(spark, data, out=out).select("topic", "kafka_partition", "messages", "quarantined").collect()
     assert {tuple(r) for r in found} == {tuple(r) for r in audit}
+
+
+def test_retries_go_across_micro_batches_and_a_restart(spark, scratch):
+    src = data_root("sf0.001")
+    data, out = f"{scratch}/data", f"{scratch}/job"
+    os.makedirs(data)
+    _copy(src, data, "reading_archive")
+    _split(src, data, "sensor_messages", "timestamp", 6, upto=3)
+    ST.retry_free_archive_stream(spark, data, out=out, max_files_per_trigger=1)
+    _split(src, data, "sensor_messages", "timestamp", 6)
+    kept = ST.retry_free_archive_stream(spark, data, out=out, max_files_per_trigger=1)
+    assert compare(kept, RETRY_FREE_ARCHIVE_SQL, src) == []
+
+
+def test_retries_are_known_by_the_last_delay_only(spark, scratch):
+    # Made-up messages: one event sent at these minutes, each in a micro-batch of its own.
+    minutes = [0, 50, 100, 170, 165, 400]
+    schema = StructType(list(ARCHIVE.fields)).add("broker_time", "timestamp")
+    for i, minute in enumerate(minutes):
+        at = ts("2024-01-07 10:00:00") + timedelta(minutes=minute)
+        rows = [(event, "M1", "Level", at, 1.0, i, "t", p, 7, at) for p, event in enumerate(["e1", None])]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/sent")
+        S.await_all([S.without_retries(spark.readStream.schema(schema).parquet(f"{scratch}/sent"), scratch, f"{scratch}/_ck")])
+        if minute == 170:
+            # What is older than the delay is not needed any more.
+            shutil.rmtree(f"{scratch}/seen/slot={int(ts('2024-01-07 10:00:00').timestamp()) // 3600}")
+    kept = spark.read.parquet(f"{scratch}/readings")
+    assert sorted(r["kafka_offset"] for r in kept.where("event_id = 'e1'").collect()) == [0, 3, 5]
+    assert kept.where("event_id IS NULL").count() == len(minutes)
+
+
+def test_start_offsets_come_from_the_footers(spark, small_root, scratch):
+    rows = archive(spark, small_root)
+    archive_append(rows, f"{scratch}/archive")
+    last = last_offsets(spark, f"{scratch}/archive")
+    assert "PushedAggregation: [MAX(kafka_offset)]" in last._jdf.queryExecution().executedPlan().toString()
+    expected = {tuple(r) for r in resume_offsets(rows).collect()}
+    assert {tuple(r) for r in resume_offsets(last).collect()} == expected
