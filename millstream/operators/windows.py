@@ -1,7 +1,8 @@
 """Time-window operators: sliding totals, the current window, activity runs and gaps.
 
-Sliding windows use Spark's ``window`` (an ``Expand`` of each row into its
-length/slide windows, then a keyed aggregate).  Runs and gaps are found
+Sliding windows on streams use Spark's ``window`` (an ``Expand`` of each row
+into its length/slide windows, then a keyed aggregate); on tables they are sums
+of neighbouring slide-wide panes.  Runs and gaps are found
 without a window function over a whole series: readings are first reduced to
 one row per key and time bucket as wide as the gap threshold, and only that
 bounded series (one row per active bucket) is ordered.  A gap longer than the
@@ -26,6 +27,8 @@ def sliding_totals(
 
     Works on streams too (add a watermark on ``time_col`` first).
     """
+    if not readings.isStreaming and seconds_of(length) % seconds_of(slide) == 0:
+        return _sums_of_neighbours(readings, seconds_of(length), seconds_of(slide), time_col)
     w = F.window(time_col, length, slide)
     return (
         readings.groupBy(w.alias("w"), *KEY)
@@ -40,6 +43,39 @@ def sliding_totals(
     )
 
 
+def _sums_of_neighbours(readings: DataFrame, length: int, slide: int, time_col: str) -> DataFrame:
+    """The windows of ``sliding_totals`` over a table, in seconds.
+
+    Each reading is held once, in its pane, and not once for every window over it.
+    A window comes from its first pane with readings, which sees those after it.
+    Series are cut into stretches of 120 lengths, so no task holds a whole one; a
+    pane whose windows start in two stretches is in both.
+    """
+    length, slide = length * 1_000_000, slide * 1_000_000
+    stretch = 120 * length
+    floor = lambda micros, unit: micros - F.pmod(micros, F.lit(unit))
+    pane = F.col("_pane")
+    panes = readings.where(F.col(time_col).isNotNull()).groupBy(*KEY, floor(F.unix_micros(time_col), slide).alias("_pane")).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(truncated("value")).alias("_sum")
+    )
+    stretches = F.array_distinct(F.array(floor(pane, stretch), floor(pane - length + slide, stretch)))
+    by_time = Window.partitionBy(*KEY, "_stretch").orderBy("_pane")
+    rows = panes.withColumn("_stretch", F.explode(stretches)).withColumns({
+        "_before": F.lag("_pane").over(by_time),
+        "_near": F.collect_list(F.struct("_pane", "_n", "_sum")).over(by_time.rangeBetween(0, length - slide)),
+    })
+    first = F.greatest(pane - length + slide, F.col("_before") + slide, F.col("_stretch"))
+    last = F.least(pane, F.col("_stretch") + stretch - slide)
+    wins = rows.where(first <= last).withColumn("_start", F.explode(F.sequence(first, last, F.lit(slide))))
+    end = F.col("_start") + length
+    inside = F.filter("_near", lambda p: p["_pane"] < end)
+    total = lambda c: F.aggregate(inside[c], F.lit(None).cast("long"), lambda a, b: F.coalesce(a + b, a, b))
+    return wins.select(
+        F.timestamp_micros("_start").alias("window_start"), F.timestamp_micros(end).alias("window_end"), *KEY,
+        total("_n").alias("total_count"), total("_sum").alias("total_sum"),
+    )
+
+
 def sliding_totals_of_panes(
     readings: DataFrame, length: str = "30 seconds", slide: str = "5 seconds", time_col: str = "event_time"
 ) -> DataFrame:

@@ -1,5 +1,9 @@
 """Sliding windows, current windows, runs and gaps on a hand-built fixture."""
 
+from datetime import timedelta
+
+from pyspark.sql import functions as F
+
 from millstream.functions.time import utc
 from millstream.operators import aggregates as agg
 from millstream.operators import windows as W
@@ -41,6 +45,21 @@ def test_sliding_windows(spark):
     assert a[_naive(ts("2024-01-07 23:59:45"))] == (2, 50)
 
 
+def test_sliding_windows_hold_each_reading_once_and_agree_with_spark(spark):
+    # Made-up readings around the hour, some without a value or a time.
+    seconds = [-3600, -31, -26, -25, -5, -1, 0, 0, 4, 5, 24, 25, 29, 30, 3570, 3575, 3599.999, 3600, None]
+    at = lambda s: None if s is None else ts("2024-01-08 01:00:00") + timedelta(seconds=s)
+    rows = [("e", "E", kind, at(s), None if i % 5 == 0 else i - 7.5) for i, s in enumerate(seconds) for kind in ("S", None)]
+    df = spark.createDataFrame(rows, readings(spark).schema)
+    found = W.sliding_totals(df)
+    assert "Expand" not in found._jdf.queryExecution().optimizedPlan().toString()
+    w = F.window("event_time", "30 seconds", "5 seconds")
+    expected = df.groupBy(w.alias("w"), "equipment_id", "sensor_type").agg(F.count("*"), F.sum(F.col("value").cast("long")))
+    expected = expected.select("w.start", "w.end", *expected.columns[1:])
+    key = lambda r: tuple(map(str, r))
+    assert sorted(map(key, found.collect())) == sorted(map(key, expected.collect()))
+
+
 def test_current_window_and_keep_stale(spark):
     now = W.current_window(readings(spark), utc("2024-01-08 00:00:15")).collect()
     assert {(r.equipment_id, r.sensor_type): (r.total_count, r.total_sum) for r in now} == {
