@@ -251,6 +251,19 @@ def test_application_writes_scores_and_views_and_goes_on_after_a_restart(spark,
     assert compare(windows, LIVE_WINDOW_VIEW_JOB_SQL, src) == []
 
 
+def test_a_machines_sensors_share_one_state_of_live_windows(spark, scratch):
+    # Made-up readings: three sensors of one machine within a minute.
+    rows = [("e", "M1", kind, ts("2024-01-07 10:00:00") + timedelta(seconds=s), 1.5) for kind in ("A", "B", "C") for s in (0, 20, 40)]
+    spark.createDataFrame(rows, StructType(ARCHIVE.fields[:5])).coalesce(1).write.parquet(f"{scratch}/sent")
+    sent = spark.readStream.schema(StructType(ARCHIVE.fields[:5])).parquet(f"{scratch}/sent")
+    store = S.window_view_store(spark, f"{scratch}/views")
+    query = S.live_windows_to_view(sent, store, f"{scratch}/_ck", "event_time", ST.LIVE_AS_OF)
+    S.await_all([query])
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
+    found = store.read("window_equipment").select("sensor_type", "total_count", "total_sum").collect()
+    assert sorted(map(tuple, found)) == [("A", 1, 1), ("B", 1, 1), ("C", 1, 1)]
+
+
 def test_kafka_starting_offsets():
     assert starting_offsets_json([("a", 0, 5), ("a", 1, -2), ("b", 0, 7)]) == '{"a": {"0": 5, "1": -2}, "b": {"0": 7}}'
 
