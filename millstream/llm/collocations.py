@@ -5,6 +5,10 @@ frequency, so that common pairs of neighbours fall into few square tiles of the
 id table; these are counted by direct address. Frequent pairs then get ids of
 their own and stand for their places: two pairs side by side are a run of three
 words, two such runs one of four.
+
+Each block lists its different pairs once, dealt into parts by their hash and packed.
+A part is counted as a whole, and answers with the pairs' ids in the order of the
+lists, so neither pairs nor places travel as rows.
 """
 
 from __future__ import annotations
@@ -32,6 +36,9 @@ BLOCK_WORDS = 1 << 20
 # fill at least this share of it, else by sorting.
 TILE_BITS = 9
 DENSE_SHARE = 1 / 16
+# Pairs are dealt into a part for every PART_WORDS words of the corpus, and into LEAST_PARTS at least.
+PART_WORDS = 1 << 20
+LEAST_PARTS = 512
 # Bytes of a long text that are split at a time.
 PORTION = 1 << 20
 
@@ -42,15 +49,19 @@ _TOKEN = re.compile(rb"[^ \t%s]+|[%s]+" % (_MARKS, _MARKS))
 
 WORD_BLOCK = "block long, lang string, n_words long, codes binary, word array<string>, counts array<long>"
 BLOCK = "block long, ids binary"
-PAIR = "block long, number int, left long, right long, n long"
+LISTED = "block long, part int, pairs binary"
+# A row for each block with the ids of its listed pairs, and one for each frequent pair.
+COUNTED = "block long, part int, ids binary, id long, left long, right long, a long"
 
 
-def _packed(numbers: np.ndarray) -> pa.Array:
-    return pa.array([zstandard.compress(numbers.tobytes())], pa.binary())
+def _packed(numbers: np.ndarray) -> bytes:
+    """Compressed with all lowest bytes first, then the next ones, as the highest are mostly equal."""
+    return zstandard.compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes())
 
 
-def _unpacked(numbers: pa.BinaryScalar, kind: type) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(numbers.as_py()), dtype=kind)
+def _unpacked(packed: pa.BinaryScalar, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.frombuffer(np.frombuffer(zstandard.decompress(packed.as_py()), np.uint8).reshape(size, -1).T.tobytes(), kind)
 
 
 def _portions(text: bytes) -> Iterator[bytes]:
@@ -83,7 +94,7 @@ class _Block:
         counts[marks] = 0
         codes = np.where(marks[codes], np.int32(-1), codes)
         listed = [pa.ListArray.from_arrays([0, len(words)], c) for c in (words, pa.array(counts, pa.int64()))]
-        columns = [pa.array([block]), pa.array([lang]), pa.array([int(counts.sum())]), _packed(codes), *listed]
+        columns = [pa.array([block]), pa.array([lang]), pa.array([int(counts.sum())]), pa.array([_packed(codes)]), *listed]
         return pa.record_batch(columns, names=["block", "lang", "n_words", "codes", "word", "counts"])
 
 
@@ -142,41 +153,94 @@ def _pairs(ids: np.ndarray) -> tuple[np.ndarray, tuple]:
     return places, number_pairs(ids[places], ids[places + 1])
 
 
-def _list_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _dealt(left: np.ndarray, right: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order of pairs by their parts, and where each part begins and the last one ends."""
+    mixed = (left.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + right.astype(np.uint64)) * np.uint64(0xC2B2AE3D27D4EB4F)
+    part = ((mixed >> np.uint64(32)) % np.uint64(parts)).astype(np.int32)
+    return np.argsort(part, kind="stable"), np.concatenate([[0], np.cumsum(np.bincount(part, minlength=parts))])
+
+
+def _list_pairs(parts: int) -> Callable:
+    """The different pairs of each block with their counts, packed by part."""
+
+    def list_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, ids in zip(batch["block"].to_pylist(), batch["ids"]):
+                _, (_, left, right, counts) = _pairs(_unpacked(ids, np.int64))
+                order, bounds = _dealt(left, right, parts)
+                pairs = np.stack([left, right, counts])[:, order]
+                filled = np.flatnonzero(np.diff(bounds))
+                packed = []
+                for part in filled:
+                    here = pairs[:, bounds[part] : bounds[part + 1]].copy()
+                    here[0, 1:] -= here[0, :-1].copy()
+                    packed.append(_packed(here.ravel()))
+                columns = [pa.array(np.full(len(filled), block)), pa.array(filled.astype(np.int32)), pa.array(packed, pa.binary())]
+                yield pa.record_batch(columns, names=["block", "part", "pairs"])
+
+    return list_pairs
+
+
+def _count_pairs(parts: int, least: int) -> Callable:
+    """Number the frequent pairs of a part. As parts are alike, ids rise as the frequency falls, nearly so across parts."""
+
+    def count(listed: pa.Table) -> pa.Table:
+        part = listed["part"][0].as_py()
+        held = [_unpacked(pairs, np.int64).reshape(3, -1) for pairs in listed["pairs"]]
+        ends = np.cumsum([pairs.shape[1] for pairs in held])
+        left = np.concatenate([np.cumsum(pairs[0]) for pairs in held])
+        numbers, left, right, _ = number_pairs(left, np.concatenate([pairs[1] for pairs in held]))
+        total = np.zeros(len(left), dtype=np.int64)
+        np.add.at(total, numbers, np.concatenate([pairs[2] for pairs in held]))
+        frequent = np.flatnonzero(total >= least)
+        frequent = frequent[np.argsort(-total[frequent], kind="stable")]
+        new = np.arange(len(frequent), dtype=np.int64) * parts + part
+        ids = np.full(len(left), -1, dtype=np.int64)
+        ids[frequent] = new
+        answers = [_packed(known) for known in np.split(ids[numbers], ends[:-1])]
+        known = pa.table({"block": listed["block"], "part": listed["part"], "ids": pa.array(answers, pa.binary())})
+        found = pa.table({"id": new, "left": left[frequent], "right": right[frequent], "a": total[frequent]})
+        return pa.concat_tables([known, found], promote_options="default")
+
+    return count
+
+
+def _name_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put the ids in ``known`` in the places of the words with their numbers."""
     for batch in batches:
-        for block, ids in zip(batch["block"].to_pylist(), batch["ids"]):
-            _, (_, left, right, counts) = _pairs(_unpacked(ids, np.int64))
-            columns = [np.full(len(left), block), np.arange(len(left), dtype=np.int32), left, right, counts]
-            yield pa.record_batch([pa.array(c) for c in columns], names=["block", "number", "left", "right", "n"])
+        for block, held, known in zip(batch["block"].to_pylist(), batch["held"], batch["known"]):
+            codes = _unpacked(held, np.int32)
+            # The last place answers for the code -1.
+            named = np.full(len(codes) + 1, -1, dtype=np.int64)
+            named[known.values.field("number").to_numpy()] = known.values.field("id").to_numpy()
+            yield pa.record_batch([pa.array([block]), pa.array([_packed(named[codes])])], names=["block", "ids"])
 
 
-def _name(paired: bool) -> Callable:
-    """Put the ids in ``known`` in the places of the words or, if ``paired``, of the pairs with their numbers."""
+def _name_pairs(parts: int) -> Callable:
+    """Put the ids in ``known``, part by part, in the places of the pairs."""
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, held, known in zip(batch["block"].to_pylist(), batch["held"], batch["known"]):
-                if paired:
-                    ids = _unpacked(held, np.int64)
-                    places, (numbers, *_) = _pairs(ids)
-                    codes = np.full(len(ids), -1, dtype=np.int32)
-                    codes[places] = numbers
-                else:
-                    codes = _unpacked(held, np.int32)
-                # The last place answers for the code -1.
-                named = np.full(len(codes) + 1, -1, dtype=np.int64)
-                named[known.values.field("number").to_numpy()] = known.values.field("id").to_numpy()
-                yield pa.record_batch([pa.array([block]), _packed(named[codes])], names=["block", "ids"])
+                ids = _unpacked(held, np.int64)
+                places, (numbers, left, right, _) = _pairs(ids)
+                order, _ = _dealt(left, right, parts)
+                named = np.empty(len(left), dtype=np.int64)
+                named[order] = np.concatenate([_unpacked(part, np.int64) for part in known.values.field("ids")])
+                paired = np.full(len(ids), -1, dtype=np.int64)
+                paired[places] = named[numbers]
+                yield pa.record_batch([pa.array([block]), pa.array([_packed(paired)])], names=["block", "ids"])
 
     return name
 
 
-def _ranked(listed: DataFrame, keys: list[str], least: int) -> tuple[DataFrame, DataFrame]:
-    """The words or pairs with at least ``least`` occurrences, a, and for each block the ids of those in it.
+def _ranked_words(listed: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
+    """The words with at least ``least`` occurrences, a, and for each block the ids of those in it.
 
-    ``listed`` has a row per block and word or pair. It is shuffled once; few of
-    its rows are left after that. Ids rise as the frequency falls.
+    ``listed`` has a row per block and word. It is shuffled once; few of its rows
+    are left after that. Ids rise as the frequency falls.
     """
+    keys = ["lang", "word"]
     total = F.sum("n").over(Window.partitionBy(*keys))
     frequent = stored(listed.withColumn("a", total).where(F.col("a") >= least).drop("n"), "collocations")
     ranked = frequent.select(*keys, "a").distinct().orderBy(F.desc("a"), *keys)
@@ -185,6 +249,15 @@ def _ranked(listed: DataFrame, keys: list[str], least: int) -> tuple[DataFrame,
     return ranked, known.agg(F.collect_list(F.struct("number", "id")).alias("known"))
 
 
+def _ranked_pairs(blocks: DataFrame, parts: int, least: int) -> tuple[DataFrame, DataFrame]:
+    """The pairs with at least ``least`` occurrences, a, and for each block the ids of all its pairs, -1 for rare ones."""
+    listed = blocks.mapInArrow(_list_pairs(parts), LISTED)
+    counted = stored(listed.groupBy("part").applyInArrow(_count_pairs(parts, least), COUNTED), "collocations")
+    known = counted.where("block IS NOT NULL").groupBy("block")
+    known = known.agg(F.sort_array(F.collect_list(F.struct("part", "ids"))).alias("known"))
+    return counted.where("block IS NULL").select("id", "left", "right", "a"), known
+
+
 def _whole(number: Column) -> Column:
     return number.cast("decimal(19,0)")
 
@@ -214,16 +287,18 @@ def frequent_phrases(
     words = stored(rows.mapInArrow(_word_blocks(block_words), WORD_BLOCK), "collocations")
     listed = words.select("block", "lang", F.posexplode(F.arrays_zip("word", "counts")).alias("number", "of"))
     listed = listed.select("block", "lang", "number", "of.word", F.col("of.counts").alias("n")).where("n > 0")
-    ranked, known = _ranked(listed, ["lang", "word"], least)
+    ranked, known = _ranked_words(listed, least)
     own = F.array("a")
     found = [
         ranked.withColumns({"words": F.array("word"), "heads": own, "tails": own})
         .join(words.groupBy("lang").agg(F.sum("n_words").alias("n")), "lang")
     ]
     blocks = words.select("block", F.col("codes").alias("held"))
+    parts = max((words.agg(F.sum("n_words")).first()[0] or 0) // PART_WORDS, LEAST_PARTS)
     for length in range(2, longest + 1):
-        blocks = stored(blocks.join(known, "block").mapInArrow(_name(paired=length > 2), BLOCK), "collocations")
-        ranked, known = _ranked(blocks.mapInArrow(_list_pairs, PAIR), ["left", "right"], least)
+        name = _name_words if length == 2 else _name_pairs(parts)
+        blocks = stored(blocks.join(known, "block").mapInArrow(name, BLOCK), "collocations")
+        ranked, known = _ranked_pairs(blocks, parts, least)
         blocks = blocks.select("block", F.col("ids").alias("held"))
         shorter = found[-1]
         before = shorter.select("lang", F.col("id").alias("left"), F.col("words").alias("first_words"), "heads")

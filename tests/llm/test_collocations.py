@@ -3,6 +3,8 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute
 import pytest
 
 from millstream.llm import collocations
@@ -82,3 +84,23 @@ def test_pairs_are_numbered_alike_dense_and_sparse():
     numbers, lefts, rights, counts = number_pairs(left, right)
     assert (lefts[numbers] == left).all() and (rights[numbers] == right).all()
     assert Counter(zip(left.tolist(), right.tolist())) == dict(zip(zip(lefts.tolist(), rights.tolist()), counts.tolist()))
+
+
+def test_pairs_travel_in_parts_and_come_back_in_place():
+    """However many different pairs a block has, it lists a row per part, and gets back the ids of its pairs."""
+    rng = np.random.default_rng(5)
+    blocks = [rng.integers(0, 200, 20_000) for _ in range(3)]
+    batch = pa.record_batch([pa.array(range(3)), pa.array(map(collocations._packed, blocks))], names=["block", "ids"])
+    listed = pa.Table.from_batches(collocations._list_pairs(4)(iter([batch])))
+    assert listed.num_rows == 3 * 4
+    counted = pa.concat_tables(
+        collocations._count_pairs(4, 3)(listed.filter(pa.compute.equal(listed["part"], part))) for part in range(4)
+    ).to_pylist()
+    pairs = Counter(pair for ids in blocks for pair in zip(ids[:-1].tolist(), ids[1:].tolist()))
+    frequent = {row["id"]: (row["left"], row["right"]) for row in counted if row["block"] is None}
+    assert {(row["left"], row["right"]): row["a"] for row in counted if row["block"] is None} == {p: a for p, a in pairs.items() if a >= 3}
+    known = [[{"part": r["part"], "ids": r["ids"]} for r in counted if r["block"] == block] for block in range(3)]
+    held = pa.record_batch([batch["block"], batch["ids"], pa.array(known)], names=["block", "held", "known"])
+    for named, ids in zip(collocations._name_pairs(4)(iter([held])), blocks):
+        found = [frequent.get(i) for i in collocations._unpacked(named["ids"][0], np.int64).tolist()]
+        assert found == [p if pairs[p] >= 3 else None for p in zip(ids[:-1].tolist(), ids[1:].tolist())] + [None]
