@@ -14,6 +14,7 @@ needs them; nothing here does that.
 from __future__ import annotations
 
 import uuid
+from itertools import accumulate
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -97,7 +98,8 @@ class CompactedArchive:
             F.sum("length").alias("_bytes"), F.count(F.lit(1)).alias("_files"), F.min("copied").alias("_old")
         )
         # A partition whose only small file is the end of an earlier run stays as it is.
-        merged = small.join(per_partition.where((F.col("_files") > 1) | ~F.col("_old")), ARCHIVE_PARTITIONS).persist()
+        due = per_partition.where((F.col("_files") > 1) | ~F.col("_old"))
+        merged = small.join(F.broadcast(due), ARCHIVE_PARTITIONS).persist()
         try:
             chosen = merged.select("path", "copied").collect()
             if not chosen:
@@ -110,11 +112,18 @@ class CompactedArchive:
 
     def _write_run(self, files: DataFrame, merged: DataFrame, chosen: list, target_bytes: int) -> None:
         run = f"run-{uuid.uuid4().hex}"
-        shares = merged.select(*ARCHIVE_PARTITIONS, F.greatest(F.floor(F.col("_bytes") / target_bytes), F.lit(1)).alias("_n")).distinct()
-        rows = self._rows(chosen).join(F.broadcast(shares), ARCHIVE_PARTITIONS, "left")
-        # Each share of a partition goes to one task, which writes one file for it, in the order of time.
-        rows = rows.withColumn("_share", F.pmod(F.xxhash64("kafka_offset", "equipment_id", "event_time"), F.coalesce("_n", F.lit(1))))
-        rows = rows.repartition(*ARCHIVE_PARTITIONS, "_share").sortWithinPartitions(*ARCHIVE_PARTITIONS, "event_time")
+        count = F.greatest(F.floor(F.col("_bytes") / target_bytes), F.lit(1)).cast("int")
+        counts = merged.select(*ARCHIVE_PARTITIONS, count.alias("_n")).distinct().collect()
+        *firsts, total = accumulate((c["_n"] for c in counts), initial=0)
+        numbered = self.spark.createDataFrame(
+            [(*c, first) for c, first in zip(counts, firsts, strict=True)],
+            "topic string, kafka_partition int, day_of_week int, _n int, _first int",
+        )
+        rows = self._rows(chosen).join(F.broadcast(numbered), ARCHIVE_PARTITIONS, "left")
+        # Each new file has a task of its own, which writes it in the order of time.
+        share = F.pmod(F.xxhash64("kafka_offset", "equipment_id", "event_time"), F.coalesce("_n", F.lit(1)))
+        rows = rows.repartitionById(total, (F.coalesce("_first", F.lit(0)) + share).cast("int"))
+        rows = rows.sortWithinPartitions(*ARCHIVE_PARTITIONS, "event_time")
         rows.select(*ARCHIVE_COLUMNS).write.partitionBy(*ARCHIVE_PARTITIONS).parquet(f"{self.compacted}/data/written={run}")
 
         listing = lambda df, kind: df.select("path", "length", *ARCHIVE_PARTITIONS).write.parquet(

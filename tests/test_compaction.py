@@ -1,6 +1,7 @@
 """Compaction leaves every row once, whatever is appended, followed or interrupted meanwhile."""
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -92,6 +93,17 @@ def test_large_partitions_get_several_files_that_are_not_copied_again(spark, sma
     assert store.read().count() == rows.count() + 10
 
 
+def test_each_new_file_is_written_by_a_task_of_its_own(spark, small_root, scratch):
+    rows = archive(spark, small_root)
+    for _ in range(2):
+        archive_append(rows, f"{scratch}/archive")
+    store = CompactedArchive(spark, f"{scratch}/archive", f"{scratch}/compacted")
+    assert store.compact()
+    files = [r["path"] for r in store.current_files().collect()]
+    assert len(files) == rows.select(*ARCHIVE_PARTITIONS).distinct().count() > 1
+    assert len({re.search(r"/part-(\d+)", path)[1] for path in files}) == len(files)
+
+
 def test_an_archive_without_files_is_empty(spark, scratch):
     store = CompactedArchive(spark, f"{scratch}/archive", f"{scratch}/compacted")
     assert store.read().count() == 0 and not store.compact()
