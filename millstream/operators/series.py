regular_hourly_series: shuffle each reading once

Symptom: The hourly series moved several times more data between tasks than it read.
Evidence: Readings were shuffled once to drop repeats and again by hour; the hourly rows were then merged with silent and carried-over hours in a further shuffle. Over 0.1 million readings: 15 MB shuffled, 875 CPU seconds a GB, 301,950 rows read.
Fix: Repeats are passed over in the ordering by hour, and silent and carried-over hours follow from a key's neighbouring hours, so readings are shuffled once and hourly rows once.
Effect: at 1 GB of input CPU 507 -> 250 s, shuffle 1.73 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.20 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 604 -> 134 MB; at 6 GB of input CPU 1996 -> 741 s, shuffle 10.67 -> 3.00 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 1.19 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 638 -> 302 MB; with hot keys, at 1 GB of input CPU 483 -> 243 s, shuffle 1.61 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.20 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 639 -> 134 MB.

@@ -35,34 +35,44 @@ def hourly_series(readings: DataFrame) -> DataFrame:
     in which no value holds have a null mean.
     """
     hour = floor_to("event_time", 3600)
-    values = readings.groupBy(*KEY, hour.alias("hour_start"), F.unix_micros("event_time").alias("_at")).agg(
-        F.max("value").alias("_value")
-    )
+    values = readings.select(*KEY, hour.alias("hour_start"), F.unix_micros("event_time").alias("_at"), F.col("value").alias("_value"))
     start = F.unix_micros("hour_start")
-    later = F.lead("_at").over(Window.partitionBy(*KEY, "hour_start").orderBy("_at"))
+    # The last of several values at one time is the greatest; the others hold for no time.
+    later = F.lead("_at").over(Window.partitionBy(*KEY, "hour_start").orderBy("_at", "_value"))
     held = values.withColumn("_held", F.coalesce(later, start + HOUR) - F.col("_at"))
     hours = held.groupBy(*KEY, "hour_start").agg(
         F.min("_at").alias("_first"),
-        F.sum(F.col("_value") * F.col("_held")).alias("_area"),
+        F.sum(F.when(F.col("_held") > 0, F.col("_value") * F.col("_held"))).alias("_area"),
         F.max(F.struct("_at", "_value")).alias("_last"),
     )
-    # The last value of an hour may hold on into the next one.
-    carried = hours.select(
-        *KEY, (F.col("hour_start") + F.expr("INTERVAL 1 HOUR")).alias("hour_start"), F.col("_last").alias("_before")
+    # The places of the hours on the axis are whole numbers, so a key's silent hours are those up to its next hour's place.
+    axis = F.broadcast(_axis(readings.select(hour.alias("hour_start"))).select(F.posexplode("_axis").alias("_place", "hour_start")))
+    by_time = Window.partitionBy(*KEY).orderBy("_place")
+    linked = hours.join(axis, "hour_start").drop("hour_start").withColumns(
+        {"_before": F.lag("_last").over(by_time), "_next": F.lead("_place").over(by_time)}
+    )
+    until_next = F.sequence("_place", F.coalesce(F.col("_next") - 1, "_place"))
+    shown = linked.select(
+        *KEY, "_first", "_area", "_before", "_last", F.posexplode(until_next).alias("_since", "_place")
+    )
+    silent = F.col("_since") > 0
+    merged = shown.join(axis, "_place").select(
+        *KEY,
+        "hour_start",
+        F.when(~silent, F.col("_first")).alias("_first"),
+        F.when(~silent, F.col("_area")).alias("_area"),
+        F.when(silent, F.col("_last")).otherwise(F.col("_before")).alias("_before"),
     )
-    spans = hours.groupBy(*KEY).agg(F.min("hour_start").alias("_from"), F.max("hour_start").alias("_to"))
-    axis = _axis(readings.select(hour.alias("hour_start")))
-    within = F.filter("_axis", lambda h: (h >= F.col("_from")) & (h <= F.col("_to")))
-    shown = spans.crossJoin(F.broadcast(axis)).select(*KEY, F.explode(within).alias("hour_start"), F.lit(True).alias("_shown"))
-    parts = shown.unionByName(hours.drop("_last"), True).unionByName(carried, True)
-    merged = parts.groupBy(*KEY, "hour_start").agg(*[F.max(c).alias(c) for c in ("_shown", "_first", "_area", "_before")])
+    # The last value of an hour may hold on into the next one.
     end_of_carried = F.least(F.col("_before._at") + HOUR, F.coalesce("_first", start + HOUR))
-    merged = merged.where("_shown").withColumns({
-        "_carried": F.when(F.col("_before").isNotNull(), end_of_carried - start).otherwise(0),
+    merged = merged.withColumns({
+        "_carried": F.when(F.col("_before").isNotNull(), F.greatest(end_of_carried - start, F.lit(0))).otherwise(0),
         "_own": F.coalesce(start + HOUR - F.col("_first"), F.lit(0)),
     })
     covered = F.col("_carried") + F.col("_own")
-    area = F.coalesce("_area", F.lit(0.0)) + F.coalesce(F.col("_before._value") * F.col("_carried"), F.lit(0.0))
+    area = F.coalesce("_area", F.lit(0.0)) + F.coalesce(
+        F.when(F.col("_carried") > 0, F.col("_before._value") * F.col("_carried")), F.lit(0.0)
+    )
     return merged.select(
         *KEY,
         "hour_start",

@@ -26,6 +26,27 @@ def test_values_hold_for_an_hour_at_most_and_silent_hours_are_shown(spark):
     assert [(r["hour_start"].hour, r["covered_seconds"]) for r in found] == [(12, 1.0), (13, 3599.0), (15, 3600.0)]
 
 
+def test_hourly_series_with_repeats_missing_names_and_missing_values(spark):
+    # Made-up readings: two rows twice, one without a machine, one without a time, one without a value.
+    rows = spark.createDataFrame([
+        ("M1", "Level", ts("2024-01-07 10:15:00"), 3.0), ("M1", "Level", ts("2024-01-07 10:15:00"), 3.0),
+        ("M1", "Level", ts("2024-01-07 10:45:00"), None), ("M1", "Level", ts("2024-01-07 11:30:00"), 5.0),
+        ("M1", "Level", ts("2024-01-07 11:30:00"), 5.0), ("M1", "Level", ts("2024-01-07 11:30:00"), float("-inf")),
+        (None, "Level", ts("2024-01-07 10:00:00"), 1.0), (None, "Level", ts("2024-01-07 12:00:00"), 1.0),
+        ("M2", "Level", None, 1.0),
+    ], "equipment_id string, sensor_type string, event_time timestamp, value double")
+    found = hourly_series(rows).orderBy("equipment_id", "hour_start").collect()
+    assert [(r["equipment_id"], r["hour_start"].hour, r["covered_seconds"], r["mean_value"]) for r in found] == [
+        (None, 10, 3600.0, 1.0), (None, 11, 0.0, None), (None, 12, 3600.0, 1.0),
+        ("M1", 10, 2700.0, 2.0), ("M1", 11, 3600.0, 2.5)]
+
+
+def test_hourly_series_shuffles_each_reading_once(spark):
+    plan = hourly_series(archive_rows(spark))._jdf.queryExecution().executedPlan().toString()
+    # Readings by key and hour, hours by key, and twice the hours of the axis.
+    assert plan.count("Exchange hashpartitioning") + plan.count("Exchange SinglePartition") <= 6, plan
+
+
 def test_running_time_is_divided_at_midnight_and_stops_belong_to_their_first_day(spark):
     roster = spark.createDataFrame(
         [("M1", "P01", "CMP", None, ["Level"], None), ("M9", "P02", "CMP", None, ["Level"], None)], ROSTER)
