archive_ingest_stream: look up the fields of a message in one step

Symptom: Most of the job's CPU time went into decoding, which both of its queries do for every message.
Evidence: A profile showed each field looked up by name two or three times, numbers read from texts at the cost of an exception, and times parsed by a format. 769 CPU seconds a GB over 0.1 GB.
Fix: The five fields come from the parsed body in one step, each is read only as the type it has, and times, checked by a pattern before, are cast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1046 -> 756 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 9.02 -> 3.05 GB, longest task 42 -> 33 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 5390 -> 3187 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 43.42 -> 18.33 GB, longest task 71 -> 46 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1130 -> 863 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 9.02 -> 3.05 GB, longest task 45 -> 32 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -40,11 +40,6 @@ LONG_UPPER = 9.223372036854775808e18
 _NUMERIC_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 
-def _json_type(v: Column, field: str) -> Column:
-    """JSON type name of ``field`` in the object ``v`` (STRING, BIGINT, DECIMAL(p,s), VOID...), null if absent."""
-    return F.schema_of_variant(F.variant_get(v, f"$.{field}", "variant"))
-
-
 def _is_number(t: Column) -> Column:
     return t.isin(*_NUMERIC_TYPES) | t.startswith("DECIMAL")
 
@@ -58,10 +53,10 @@ def decode_frame(df: DataFrame, body: str, carry: list[str]) -> DataFrame:
     """Add the decoded reading columns and ``reject_reason`` for the message body column ``body``.
 
     The work is staged in projections so that every row's body is parsed
-    once and each field is looked up once: the parsed ``VARIANT`` and the
-    field values are columns of one projection and are only referenced by
-    the next, never re-evaluated inside each output expression.  ``carry``
-    names the columns to keep alongside.
+    once and searched for its fields once: the parsed fields and their values
+    are columns of one projection and are only referenced by the next, never
+    re-evaluated inside each output expression.  ``carry`` names the columns to
+    keep alongside.
     """
     text = F.col(body).cast("string")
     # The parser ignores text after an object. Inside an array, before a last element, it cannot; that
@@ -69,57 +64,52 @@ def decode_frame(df: DataFrame, body: str, carry: list[str]) -> DataFrame:
     end = uuid.uuid4().hex
     listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{end}"]')))
     whole = (F.try_variant_get("_list", "$[1]", "string") == end) & F.try_variant_get("_list", "$[2]", "variant").isNull()
+    # All fields in one step, as each look-up by name compares it with every name in the body.
+    wanted = "struct<" + ", ".join(f"{name}: variant" for name in WIRE_FIELDS) + ">"
     parsed = df.select(*carry, listed.alias("_list"), text.rlike(r"^\s*\{").alias("_brace")).select(
-        *carry, F.when(whole, F.try_variant_get("_list", "$[0]", "variant")).alias("_v"), "_brace"
+        *carry, F.when(whole, F.try_variant_get("_list", "$[0]", wanted)).alias("_fields"), "_brace"
     )
-    fields = parsed.select(
+    types = [F.schema_of_variant(f"_fields.{name}").alias(f"_type_{name}") for name in WIRE_FIELDS]
+    found = parsed.select(*carry, "_fields", (F.col("_fields").isNotNull() & F.col("_brace")).alias("_object"), *types)
+    # A field is only read as what it is: reading a text as a number costs an exception.
+    read = lambda name, kind: F.try_variant_get(f"_fields.{name}", "$", kind)
+    text_of = lambda name: F.when(F.col(f"_type_{name}") == "STRING", read(name, "string"))
+    number_of = lambda name, kind: F.when(_is_number(F.col(f"_type_{name}")), read(name, kind))
+    fields = found.select(
         *carry,
-        (F.col("_v").isNotNull() & F.col("_brace")).alias("_object"),
-        _json_type(F.col("_v"), "equipmentId").alias("_eq_t"),
-        _json_type(F.col("_v"), "sensorType").alias("_st_t"),
-        _json_type(F.col("_v"), "timestamp").alias("_ts_t"),
-        _json_type(F.col("_v"), "value").alias("_val_t"),
-        _json_type(F.col("_v"), "eventId").alias("_id_t"),
-        F.try_variant_get("_v", "$.equipmentId", "string").alias("_eq"),
-        F.try_variant_get("_v", "$.sensorType", "string").alias("_st"),
-        F.try_variant_get("_v", "$.eventId", "string").alias("_id"),
-        F.try_variant_get("_v", "$.timestamp", "string").alias("_ts_text"),
-        F.try_variant_get("_v", "$.timestamp", "decimal(38,6)").alias("_ms"),
-        F.try_variant_get("_v", "$.value", "string").alias("_val_text"),
-        F.try_variant_get("_v", "$.value", "double").alias("_val_num"),
+        "_object",
+        text_of("equipmentId").alias("_eq"),
+        text_of("sensorType").alias("_st"),
+        text_of("eventId").alias("_id"),
+        text_of("timestamp").alias("_ts_text"),
+        number_of("timestamp", "decimal(38,6)").alias("_ms"),
+        text_of("value").alias("_val_text"),
+        number_of("value", "double").alias("_val_num"),
     )
-    ts_t, ts_text, ms = F.col("_ts_t"), F.col("_ts_text"), F.col("_ms")
-    ms_ok = ms.isNotNull() & (ms == F.floor(ms)) & ms.between(MIN_EPOCH_MILLIS, MAX_EPOCH_MILLIS)
+    ts_text, ms, val_text = F.col("_ts_text"), F.col("_ms"), F.col("_val_text")
+    ms_ok = (ms == F.floor(ms)) & ms.between(MIN_EPOCH_MILLIS, MAX_EPOCH_MILLIS)
+    # The pattern leaves nothing for a time format to decide, and a cast is several times as fast.
     event_time = (
-        F.when((ts_t == "STRING") & ts_text.rlike(WIRE_TIME_PATTERN),
-               F.try_to_timestamp(F.concat(ts_text, F.lit("Z")), F.lit(WIRE_TIME_FORMAT + "X")))
-        .when(_is_number(ts_t) & ms_ok, F.timestamp_millis(ms.cast("long")))
-    )
-    val_t, val_text = F.col("_val_t"), F.col("_val_text")
-    value = (
-        F.when(_is_number(val_t), F.col("_val_num"))
-        .when((val_t == "STRING") & val_text.rlike(DECIMAL_TEXT_PATTERN), val_text.try_cast("double"))
-    )
-    typed = fields.select(
-        *carry, "_object", "_eq_t", "_st_t", "_id_t", "_eq", "_st", "_id",
-        event_time.alias("_time"), value.alias("_value"),
+        F.when(ts_text.rlike(WIRE_TIME_PATTERN), F.concat(ts_text, F.lit("Z")).try_cast("timestamp"))
+        .when(ms_ok, F.timestamp_millis(ms.cast("long")))
     )
+    value = F.coalesce("_val_num", F.when(val_text.rlike(DECIMAL_TEXT_PATTERN), val_text.try_cast("double")))
+    typed = fields.select(*carry, "_object", "_eq", "_st", "_id", event_time.alias("_time"), value.alias("_value"))
     value_ok = (
         F.col("_value").isNotNull() & ~F.isnan("_value")
         & (F.col("_value") >= F.lit(LONG_LOWER)) & (F.col("_value") < F.lit(LONG_UPPER))
     )
     reason = (
         F.when(~F.col("_object"), F.lit(MALFORMED))
-        .when(~F.coalesce((F.col("_eq_t") == "STRING") & (F.col("_st_t") == "STRING"), F.lit(False)),
-              F.lit(MISSING_KEY))
+        .when(F.col("_eq").isNull() | F.col("_st").isNull(), F.lit(MISSING_KEY))
         .when(F.col("_time").isNull(), F.lit(BAD_TIMESTAMP))
         .when(~F.coalesce(value_ok, F.lit(False)), F.lit(BAD_VALUE))
     )
-    judged = typed.select(*carry, "_id_t", "_eq", "_st", "_id", "_time", "_value", reason.alias("reject_reason"))
+    judged = typed.select(*carry, "_eq", "_st", "_id", "_time", "_value", reason.alias("reject_reason"))
     ok = F.col("reject_reason").isNull()
     return judged.select(
         *carry,
-        F.when(ok & (F.col("_id_t") == "STRING"), F.col("_id")).alias("event_id"),
+        F.when(ok, F.col("_id")).alias("event_id"),
         F.when(ok, F.col("_eq")).alias("equipment_id"),
         F.when(ok, F.col("_st")).alias("sensor_type"),
         F.when(ok, F.col("_time")).alias("event_time"),

@@ -158,3 +158,21 @@ def test_no_text_may_follow_the_object(spark):
     decoded = decode_readings(spark.createDataFrame(rows, "topic string, partition int, offset long, value binary"))
     reasons = {r.kafka_offset: r.reject_reason for r in decoded.collect()}
     assert reasons == {i: None if tail.isspace() else "malformed" for i, tail in enumerate(tails)}
+
+
+def test_wire_times_at_the_edges_of_the_calendar(spark):
+    # Made-up times; None stands for those that do not exist.
+    times = {"2024-02-29 00:00:00": 1709164800, "2023-02-29 00:00:00": None, "2024-01-01 24:00:00": None,
+             "2024-01-01 23:59:60": None, "2024-13-01 00:00:00": None, "1582-10-10 00:00:00": -12219724800,
+             "0000-01-01 00:00:00": -62167219200, "9999-12-31 23:59:59": 253402300799, "0000-00-00 00:00:00": None}
+    rows = [("t", 0, i, ts("2024-01-08 00:00:00"), _with(timestamp=t)) for i, t in enumerate(times)]
+    decoded = decode_readings(spark.createDataFrame(rows, MESSAGE)).orderBy("kafka_offset")
+    got = [tuple(r) for r in decoded.select(F.unix_seconds("event_time"), "reject_reason").collect()]
+    assert got == [(t, None if t is not None else "bad_timestamp") for t in times.values()]
+
+
+def test_the_fields_of_a_body_are_looked_up_in_one_step(spark):
+    decoded = decode_readings(spark.createDataFrame([], MESSAGE))
+    plan = decoded._jdf.queryExecution().optimizedPlan().toString()
+    # The body and what may follow it; no field by its name.
+    assert plan.count(", $[") == 3 and ", $." not in plan
