archive_ingest_stream: keep only rejected bodies in memory for the side outputs

Symptom: The query that writes quarantine, offset ranges and health kept every decoded message of a batch in memory, body included.
Evidence: It needs offsets and lag of all messages, but the body only of rejected ones. Peak memory of an executor over 0.1 GB: 1,936 MB.
Fix: Bodies of accepted messages and the reading columns are left out before the batch is kept.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1046 -> 756 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 9.02 -> 3.05 GB, longest task 42 -> 33 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 5390 -> 3187 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 43.42 -> 18.33 GB, longest task 71 -> 46 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1130 -> 863 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 9.02 -> 3.05 GB, longest task 45 -> 32 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -97,6 +97,13 @@ def ingest_to_archive(decoded: DataFrame, out: str, trigger: dict | None = None)
     rows = ingest.attach_provenance(decoded, "broker_time")
     archive_q = archive_append(rows, f"{out}/archive", f"{out}/_checkpoints/archive", trigger or AVAILABLE_NOW, ("broker_time",))
 
+    # All that the side outputs need of a message, which are kept in memory while they are written: bodies only of rejects.
+    is_rejected = F.col("reject_reason").isNotNull()
+    outcomes = decoded.select(
+        *ingest.ENVELOPE, "broker_time", F.when(is_rejected, F.col("body")).alias("body"), "reject_reason",
+        F.when(~is_rejected, seconds_between("broker_time", "event_time")).alias("lag_seconds"),
+    )
+
     def side_outputs(batch: DataFrame, batch_id: int) -> None:
         begun = time.monotonic()
         b = batch.persist()
@@ -106,16 +113,14 @@ def ingest_to_archive(decoded: DataFrame, out: str, trigger: dict | None = None)
         changelog.write_batch(offsets.offset_ranges(envelope), f"{out}/offset_ranges", batch_id)
         # One row per topic partition.
         seen = b.groupBy("topic", "kafka_partition").agg(
-            F.min("kafka_offset"), F.max("kafka_offset") + 1, F.count("*"), F.count("reject_reason"),
-            F.max(F.when(F.col("reject_reason").isNull(), seconds_between("broker_time", "event_time"))),
+            F.min("kafka_offset"), F.max("kafka_offset") + 1, F.count("*"), F.count("reject_reason"), F.max("lag_seconds")
         ).collect()
         b.unpersist()
         took = int((time.monotonic() - begun) * 1000)
         health = b.sparkSession.createDataFrame([(*row, took, took <= 1000 * INTERVAL_SECONDS) for row in seen], HEALTH)
         changelog.write_batch(health, f"{out}/health", batch_id)
 
-    side_q = start_query(decoded, "quarantine_and_offsets", f"{out}/_checkpoints/side", trigger,
-                    foreach_batch=side_outputs)
+    side_q = start_query(outcomes, "quarantine_and_offsets", f"{out}/_checkpoints/side", trigger, foreach_batch=side_outputs)
     return [archive_q, side_q]
 
 

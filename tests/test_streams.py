@@ -82,6 +82,17 @@ def test_archive_ingest_restart_loses_and_repeats_nothing(spark, scratch):
     assert quarantined.count() == quarantined.select("topic", "kafka_partition", "kafka_offset").distinct().count()
 
 
+def test_only_rejected_bodies_are_kept_for_the_quarantine(spark, scratch, monkeypatch):
+    kept = []
+    monkeypatch.setattr(S, "start_query", lambda rows, *args, **options: kept.append(rows))
+    starts = spark.createDataFrame([], ST.STARTS)
+    messages = spark.read.parquet(f"{data_root('sf0.001')}/sensor_messages.parquet")
+    S.ingest_to_archive(S.new_accepted_readings(messages, starts), f"{scratch}/job")
+    bodies = kept[0].groupBy(F.isnull("reject_reason").alias("accepted")).agg(F.count("body").alias("bodies")).collect()
+    assert {r.accepted: r.bodies > 0 for r in bodies} == {True: False, False: True}
+    assert "equipment_id" not in kept[0].columns
+
+
 def test_live_totals_restart_equals_one_shot(spark, scratch):
     src = data_root("sf0.001")
     data = f"{scratch}/data"
