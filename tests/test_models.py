@@ -167,6 +167,47 @@ def test_a_stuck_sensor_keeps_all_its_readings(spark):
     assert sorted(map(tuple, found.collect())) == [("a", "s", 3, 0.1, 0.0, 1), ("b", "s", 10, 0.7, 0.0, 1)]
 
 
+def test_robust_baseline_with_many_rounds_reads_the_values_a_few_times(spark):
+    from millstream.operators.quality import robust_baseline
+
+    # Made-up values: "a" sheds its long tail bit by bit, "b" one huge value after the other.
+    rng = np.random.default_rng(5)
+    made = {"a": np.exp(rng.normal(0, 1, 3000)), "b": np.append(rng.normal(50, 1, 200), [1e3, 1e5, 1e7, 1e7]), "c": np.array([4.0])}
+    rows = spark.createDataFrame(
+        [(key, "s", float(v)) for key, values in made.items() for v in values], "equipment_id string, sensor_type string, value double"
+    )
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    found = {r.equipment_id: r for r in robust_baseline(rows.mapInPandas(counted, rows.schema)).collect()}
+    for key, x in made.items():
+        rounds = 1
+        while len(kept := x[np.abs(x - x.mean()) <= 3 * x.std()]) < len(x):
+            x, rounds = kept, rounds + 1
+        r = found[key]
+        assert (r.kept_count, r.rounds) == (len(x), rounds)
+        assert (r.baseline_mean, r.baseline_stddev) == pytest.approx((x.mean(), x.std()), rel=1e-9)
+    assert found["a"].rounds >= 9
+    assert read.value <= 6 * sum(map(len, made.values()))
+
+
+def test_robust_baseline_without_names_or_values(spark):
+    from millstream.operators.quality import robust_baseline
+
+    rows = [("a", "s", 1.0), ("a", "s", None), ("a", "s", 3.0), ("b", "s", None), (None, "s", 1.0), (None, "s", 2.0),
+            ("n", "s", float("nan")), ("n", "s", 1.0)]
+    found = robust_baseline(spark.createDataFrame(rows, "equipment_id string, sensor_type string, value double"))
+    assert sorted(map(str, map(tuple, found.collect()))) == [
+        "('a', 's', 2, 2.0, 1.0, 2)", "('b', 's', None, None, None, 2)", "('n', 's', 2, nan, nan, 1)",
+        "(None, 's', None, None, None, 2)",
+    ]
+    assert robust_baseline(spark.createDataFrame([], "equipment_id string, sensor_type string, value double")).count() == 0
+
+
 @pytest.mark.parametrize("failures", [0, 1, 100])
 def test_remaining_life_with_any_number_of_failures(spark, failures):
     from millstream.functions.time import utc
